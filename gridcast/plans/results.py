@@ -198,11 +198,11 @@ VALID_CTE = """valid AS (
   FROM latest
   WHERE try_cast(trim(Position) AS DOUBLE) BETWEEN 1 AND 20)"""
 
-CLASSIFIED_BASE = f"WITH {latest_cte()},\n{VALID_CTE}\n"
+CLASSIFIED_BASE = f"WITH {latest_cte()},\n{VALID_CTE}"
 
 RESULTS_LATEST_FETCH_SQL = f"WITH {latest_cte()} SELECT * FROM latest"
 
-RACE_VALID_FINISHES_SQL = CLASSIFIED_BASE + "SELECT * FROM valid"
+RACE_VALID_FINISHES_SQL = CLASSIFIED_BASE + "\nSELECT * FROM valid"
 
 POINTS_FALLBACK_SQL = f"""WITH {latest_cte()},
 p AS (SELECT *, try_cast(trim(Position) AS DOUBLE) AS pos,
