@@ -82,7 +82,7 @@ def null_if_not_finite(col: str | Column) -> Column:
 
 def date_value(date_text: str | Column) -> Column:
     """``YYYY-MM-DD`` text as a date; other text -> null."""
-    return F.try_to_date(_c(date_text), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(_c(date_text), "yyyy-MM-dd")
 
 
 def utc_midnight(date_text: str | Column) -> Column:

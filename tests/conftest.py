@@ -50,6 +50,11 @@ def sf001() -> str:
     return tables_at("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return tables_at("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return tables_at("sf0.001")
