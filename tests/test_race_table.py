@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from gridcast.plans import race_table as RT
 from tests.oracle import assert_matches_sql
 
+from gridcast.plans import evaluation as EV
+
 CASES = [
+    (EV.error_metrics, EV.ERROR_METRICS_SQL),
     (RT.recency_weight, RT.RECENCY_WEIGHT_SQL),
     (RT.median_fill, RT.MEDIAN_FILL_SQL),
     (RT.standardise, RT.STANDARDISE_SQL),
