@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions import position_number
 from gridcast.operators import rolling_mean
-from gridcast.plans.results import CLASSIFIED_BASE, classified, latest_cte, latest_results
+from gridcast.plans.results import CLASSIFIED_BASE, classified, classified_from_latest, latest_cte, latest_results
 from gridcast.schemas import CURRENT_SEASON
 from gridcast.sources import load, read_back, run_dir
 
@@ -33,7 +33,12 @@ def result_order() -> list[Column]:
 
 def career_stats(results: DataFrame) -> DataFrame:
     """Career statistics per (Series, DriverName) over every stored race and sprint."""
-    latest = latest_results(results).withColumn("Position", position_number("Position"))
+    return career_stats_from_latest(latest_results(results))
+
+
+def career_stats_from_latest(latest: DataFrame) -> DataFrame:
+    """:func:`career_stats` of rows already reduced to the latest fetch."""
+    latest = latest.withColumn("Position", position_number("Position"))
     return latest.groupBy("Series", "DriverName").agg(
         F.avg("Position").alias("AvgFinishPosition"),
         F.median("Position").alias("MedianFinishPosition"),
@@ -113,8 +118,8 @@ def driver_career_stats(spark: SparkSession, root: str, out: str | None = None)
 
 def driver_stats_join(spark: SparkSession, root: str) -> DataFrame:
     """Every classified finish with the driver's career statistics."""
-    results = load(spark, root, "race_results")
-    return attach_career_stats(classified(results), career_stats(results))
+    latest = latest_results(load(spark, root, "race_results"))
+    return attach_career_stats(classified_from_latest(latest), career_stats_from_latest(latest))
 
 
 def driver_reference(spark: SparkSession, root: str, season: int = CURRENT_SEASON,

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from gridcast.functions import season_weight
 from gridcast.operators import expanding_past, fill_with_group_median, rolling_mean, standardise_columns
-from gridcast.plans.drivers import career_stats, result_order
+from gridcast.plans.drivers import career_stats_from_latest, result_order
 from gridcast.plans.qualifying import RACE_QUALI_JOIN_SQL, attach_quali
-from gridcast.plans.results import CLASSIFIED_BASE, classified
+from gridcast.plans.results import CLASSIFIED_BASE, classified, classified_from_latest, latest_results
 from gridcast.plans.venues import NO_HISTORY_BEST, spread
 from gridcast.schemas import RACE_DEFAULT_WEIGHT, RACE_FEATURES, YEAR_WEIGHTS
 from gridcast.sources import load
@@ -44,8 +44,14 @@ def weighted(finishes: DataFrame, weights: dict[int, float] = YEAR_WEIGHTS,
 def build_race_table(results: DataFrame, quali: DataFrame, teams: DataFrame,
                      weights: dict[int, float] = YEAR_WEIGHTS, default_weight: float = RACE_DEFAULT_WEIGHT,
                      fill: bool = True) -> DataFrame:
-    """Training table: identifiers, target ``Position`` and the 30 race inputs."""
-    base = attach_quali(classified(results), quali)
+    """Training table: identifiers, target ``Position`` and the 30 race inputs.
+
+    With ``fill``, the windowed table is checkpointed to the shared folder
+    before the per-series medians are taken, so the medians and the filled
+    rows read it once instead of recomputing every window.
+    """
+    latest = latest_results(results)
+    base = attach_quali(classified_from_latest(latest), quali)
     base = base.withColumn("IsSprint", F.coalesce(F.lower("RaceName").contains("sprint"), F.lit(False)))
     order = result_order()
 
@@ -63,7 +69,7 @@ def build_race_table(results: DataFrame, quali: DataFrame, teams: DataFrame,
         "CircuitBestPosition": F.min("Position").over(venue),
         "CircuitRacesCount": F.count(F.lit(1)).over(venue).cast("double"),
     })
-    stats = career_stats(results).select("Series", "DriverName", "AvgFinishPosition", "AvgGridPosition",
+    stats = career_stats_from_latest(latest).select("Series", "DriverName", "AvgFinishPosition", "AvgGridPosition",
                                          "TotalPoints", "BestFinish")
     drv = drv.join(stats, ["Series", "DriverName"], "left")
 
@@ -97,7 +103,7 @@ def build_race_table(results: DataFrame, quali: DataFrame, teams: DataFrame,
     table = tm.select(*ID_COLUMNS, *[F.col(c).cast("double").alias(c) for c in RACE_FEATURES])
     if not fill:
         return table
-    return fill_with_group_median(table, ["Series"], RACE_FEATURES)
+    return fill_with_group_median(table.checkpoint(), ["Series"], RACE_FEATURES)
 
 
 def recency_weight(spark: SparkSession, root: str) -> DataFrame:

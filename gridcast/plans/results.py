@@ -36,7 +36,11 @@ def latest_results(results: DataFrame) -> DataFrame:
 
 def classified(results: DataFrame, max_position: int = MAX_POSITION) -> DataFrame:
     """Latest fetch, typed, cut to numeric places 1..``max_position``, with the sprint flag."""
-    latest = latest_results(results)
+    return classified_from_latest(latest_results(results), max_position)
+
+
+def classified_from_latest(latest: DataFrame, max_position: int = MAX_POSITION) -> DataFrame:
+    """:func:`classified` of rows already reduced to the latest fetch."""
     pos = position_number("Position")
     return latest.where(pos.between(1, max_position)).select(
         "Series", "Year", "RaceName", "Round",

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from gridcast.functions import clip
 from gridcast.plans.drivers import career_stats
 from gridcast.plans.results import classified
-from gridcast.plans.venues import venue_ladder
+from gridcast.plans.venues import fold_results, venue_ladder
 from gridcast.schemas import CURRENT_SEASON, NON_TRACK_FEATURES, RACE_FEATURES
 from gridcast.sources import load
 
@@ -58,18 +58,22 @@ def _roster(drivers: DataFrame) -> DataFrame:
 
 
 def validate(requests: DataFrame, drivers: DataFrame, calendar: DataFrame,
-             season: int = CURRENT_SEASON) -> DataFrame:
-    """One row per request: matched calendar race name, number of entries, first failing check."""
+             season: int = CURRENT_SEASON, entries: DataFrame | None = None) -> DataFrame:
+    """One row per request: matched calendar race name, number of entries, first failing check.
+
+    ``entries`` may pass the :func:`grid_entries` of ``requests`` already built.
+    """
     parsed = _parsed(requests)
+    entries = entries if entries is not None else grid_entries(requests)
     roster = _roster(drivers)
     sizes = roster.groupBy("Series").agg(F.count(F.lit(1)).alias("__roster"))
     names = calendar.where(F.col("Year") == season).groupBy("Series", F.lower("name").alias("__key")) \
         .agg(F.min("name").alias("RaceName"))
-    entries = grid_entries(requests).join(
+    checked = entries.join(
         roster.select("Series", F.col("code").alias("DriverCode"), F.lit(True).alias("__known")),
         ["Series", "DriverCode"], "left",
     ).join(sizes, "Series", "left")
-    per_request = entries.groupBy("request_id").agg(
+    per_request = checked.groupBy("request_id").agg(
         F.count_if(F.col("__known").isNull()).alias("__unknown"),
         F.count("GridPosition").alias("__slots"),
         F.count_distinct("GridPosition").alias("__distinct"),
@@ -96,10 +100,12 @@ def validate(requests: DataFrame, drivers: DataFrame, calendar: DataFrame,
 def valid_entries(requests: DataFrame, drivers: DataFrame, calendar: DataFrame,
                   season: int = CURRENT_SEASON) -> DataFrame:
     """Entries of 'ok' requests with the matched race and the roster's name, team and number."""
-    ok = validate(requests, drivers, calendar, season).where(F.col("Reason") == "ok").select("request_id", "RaceName")
+    entries = grid_entries(requests)
+    ok = validate(requests, drivers, calendar, season, entries).where(F.col("Reason") == "ok") \
+        .select("request_id", "RaceName")
     roster = _roster(drivers).select("Series", F.col("code").alias("DriverCode"), F.col("name").alias("DriverName"),
                                      F.col("team").alias("Team"), F.col("number").alias("DriverNumber"))
-    return grid_entries(requests).join(ok, "request_id").join(roster, ["Series", "DriverCode"]).select(
+    return entries.join(ok, "request_id").join(roster, ["Series", "DriverCode"]).select(
         "request_id", "Series", "RaceName", "DriverCode", "DriverName", "Team", "DriverNumber",
         F.col("GridPosition").cast("double").alias("g"),
     )
@@ -127,11 +133,12 @@ def history_features(entries: DataFrame, drivers: DataFrame, calendar: DataFrame
     name. Without history, mean and best place and points follow the grid
     slot: up to 5 -> (5, 1, 100), up to 10 -> (8, 5, 50), else (14, 10, 10).
     """
-    by_code = finishes.groupBy("Series", "DriverCode").agg(
-        F.avg("Position").alias("__a_code"), F.min("Position").alias("__b_code"))
-    by_name = finishes.groupBy("Series", "DriverName").agg(
-        F.avg("Position").alias("__a_name"), F.min("Position").alias("__b_name"))
-    ladder = venue_ladder(drivers, calendar, finishes, season)
+    folded = fold_results(finishes)
+    by_code = folded.groupBy("Series", "DriverCode").agg(
+        (F.sum("s") / F.sum("n")).alias("__a_code"), F.min("lo").alias("__b_code"))
+    by_name = folded.groupBy("Series", "DriverName").agg(
+        (F.sum("s") / F.sum("n")).alias("__a_name"), F.min("lo").alias("__b_name"))
+    ladder = venue_ladder(drivers, calendar, finishes, season, folded)
     e = entries.join(by_code, ["Series", "DriverCode"], "left").join(by_name, ["Series", "DriverName"], "left") \
         .join(ladder, ["Series", "DriverCode", "RaceName"], "left")
     has_code = F.col("__a_code").isNotNull()

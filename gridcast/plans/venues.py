@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import expanding_past
-from gridcast.plans.drivers import CAREER_STATS_CTE, RESULT_ORDER_SQL, career_stats, result_order
-from gridcast.plans.results import CLASSIFIED_BASE, classified
+from gridcast.plans.drivers import CAREER_STATS_CTE, RESULT_ORDER_SQL, career_stats_from_latest, result_order
+from gridcast.plans.results import CLASSIFIED_BASE, classified, classified_from_latest, latest_results
 from gridcast.schemas import CURRENT_SEASON
 from gridcast.sources import load
 
@@ -65,34 +65,59 @@ def driver_venue_past(finishes: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def _venue_sums(finishes: DataFrame, who: str) -> DataFrame:
-    return finishes.groupBy("Series", who, "RaceName").agg(
+def fold_results(finishes: DataFrame) -> DataFrame:
+    """Classified finishes folded to one row per (Series, code, name, team, venue).
+
+    Count, sum, sum of squares and best place are additive, so every
+    driver, team and venue record the ladder needs is a re-aggregation of
+    this much smaller table. It is checkpointed to the shared folder: its
+    consumers push different filters into their plans, which would otherwise
+    stop Spark from sharing one computation of it, so the finishes would be
+    read and shuffled once per consumer.
+    """
+    return finishes.groupBy("Series", "DriverCode", "DriverName", "Team", "RaceName").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("Position").alias("s"),
         F.sum(F.col("Position") * F.col("Position")).alias("ss"),
         F.min("Position").alias("lo"),
-    )
+    ).checkpoint()
 
 
-def _ladder_match(races: DataFrame, finishes: DataFrame, who: str) -> DataFrame:
-    """Venue sums for each (competitor, race): exact name, else a loose name match."""
-    sums = _venue_sums(finishes, who)
-    exact = races.join(sums, ["Series", who, "RaceName"], "inner").select(
-        "Series", who, "RaceName", "n", "s", "ss", "lo"
-    )
-    hist = sums.withColumnRenamed("RaceName", "__hist_name")
-    loose = races.join(hist, ["Series", who], "inner").where(
-        F.lower("__hist_name").contains(F.lower("__key"))
-    ).groupBy("Series", who, "RaceName").agg(
-        F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss"), F.min("lo").alias("lo")
-    )
-    loose_only = loose.join(exact.select("Series", who, "RaceName"), ["Series", who, "RaceName"], "left_anti")
-    return exact.unionByName(loose_only)
+def _sums(folded: DataFrame, keys: list[str]) -> DataFrame:
+    return folded.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("s").alias("s"),
+                                     F.sum("ss").alias("ss"), F.min("lo").alias("lo"))
+
+
+def _ladder_match(races: DataFrame, sums: DataFrame, who: str) -> DataFrame:
+    """Per (competitor, race): venue sums by exact name, by loose name, and over all venues.
+
+    Each race is paired with every venue the competitor has a record at (a
+    few dozen per competitor) and one aggregation picks the three views.
+    """
+    hist = sums.withColumnRenamed("RaceName", "__venue")
+    exact = F.col("__venue") == F.col("RaceName")
+    loose = F.lower("__venue").contains(F.lower("__key"))
+
+    def agg(cond, prefix):
+        return [F.sum(F.when(cond, F.col("n"))).alias(f"{prefix}n"), F.sum(F.when(cond, F.col("s"))).alias(f"{prefix}s"),
+                F.sum(F.when(cond, F.col("ss"))).alias(f"{prefix}ss"), F.min(F.when(cond, F.col("lo"))).alias(f"{prefix}lo")]
+
+    return races.join(hist, ["Series", who], "left").groupBy("Series", who, "RaceName").agg(
+        *agg(exact, "e_"), *agg(loose, "l_"), *agg(F.lit(True), "a_"))
+
+
+def _pick(prefix_exact: str, prefix_loose: str, field: str):
+    has_exact = F.coalesce(F.col(f"{prefix_exact}n"), F.lit(0)) > 0
+    return F.when(has_exact, F.col(f"{prefix_exact}{field}")).otherwise(F.col(f"{prefix_loose}{field}"))
 
 
 def venue_ladder(drivers: DataFrame, calendar: DataFrame, finishes: DataFrame,
-                 season: int = CURRENT_SEASON) -> DataFrame:
-    """Driver and team venue record for every roster driver and race of ``season``."""
+                 season: int = CURRENT_SEASON, folded: DataFrame | None = None) -> DataFrame:
+    """Driver and team venue record for every roster driver and race of ``season``.
+
+    ``folded`` may pass a :func:`fold_results` table already computed.
+    """
+    folded = folded if folded is not None else fold_results(finishes)
     roster = drivers.select("Series", F.col("code").alias("DriverCode"), F.col("team").alias("Team")) \
         .dropDuplicates(["Series", "DriverCode"])
     races = calendar.where(F.col("Year") == season).select(
@@ -100,29 +125,26 @@ def venue_ladder(drivers: DataFrame, calendar: DataFrame, finishes: DataFrame,
     ).distinct().withColumn("__key", F.trim(F.replace(F.col("RaceName"), F.lit(" Grand Prix"), F.lit(""))))
     pairs = roster.join(races, "Series", "inner")
 
-    drv = _ladder_match(pairs.select("Series", "DriverCode", "RaceName", "__key"), finishes, "DriverCode")
-    team_races = pairs.select("Series", "Team", "RaceName", "__key").distinct()
-    team = _ladder_match(team_races, finishes, "Team")
-    drv_all = finishes.groupBy("Series", "DriverCode").agg(
-        F.avg("Position").alias("__d_avg"), F.min("Position").alias("__d_lo"))
-    team_all = finishes.groupBy("Series", "Team").agg(F.avg("Position").alias("__t_avg"))
-
-    out = (pairs
-           .join(drv, ["Series", "DriverCode", "RaceName"], "left")
-           .join(drv_all, ["Series", "DriverCode"], "left")
-           .join(team.select("Series", "Team", "RaceName", (F.col("s") / F.col("n")).alias("__t_venue")),
-                 ["Series", "Team", "RaceName"], "left")
-           .join(team_all, ["Series", "Team"], "left"))
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-    var = (F.col("ss") - F.col("s") * F.col("s") / F.col("n")) / (F.col("n") - 1)
+    drv = _ladder_match(pairs.select("Series", "DriverCode", "RaceName", "__key"),
+                        _sums(folded, ["Series", "DriverCode", "RaceName"]), "DriverCode")
+    team = _ladder_match(pairs.select("Series", "Team", "RaceName", "__key").distinct(),
+                         _sums(folded, ["Series", "Team", "RaceName"]), "Team")
+    out = pairs.join(drv, ["Series", "DriverCode", "RaceName"], "left").join(
+        team.select("Series", "Team", "RaceName",
+                    (_pick("e_", "l_", "s") / _pick("e_", "l_", "n")).alias("__t_venue"),
+                    (F.col("a_s") / F.col("a_n")).alias("__t_all")),
+        ["Series", "Team", "RaceName"], "left")
+    n = F.coalesce(_pick("e_", "l_", "n"), F.lit(0)).cast("bigint")
+    s, ss = _pick("e_", "l_", "s"), _pick("e_", "l_", "ss")
+    var = (ss - s * s / n) / (n - 1)
     sd = F.sqrt(F.greatest(var, F.lit(0.0)))
     return out.select(
         "Series", "DriverCode", "RaceName",
-        F.coalesce(F.col("s") / F.col("n"), F.col("__d_avg"), F.lit(NEUTRAL_PLACE)).alias("DriverTrackAvg"),
-        F.coalesce(F.col("lo"), F.col("__d_lo"), F.lit(NO_HISTORY_BEST)).alias("DriverTrackBest"),
+        F.coalesce(s / n, F.col("a_s") / F.col("a_n"), F.lit(NEUTRAL_PLACE)).alias("DriverTrackAvg"),
+        F.coalesce(_pick("e_", "l_", "lo"), F.col("a_lo"), F.lit(NO_HISTORY_BEST)).alias("DriverTrackBest"),
         n.alias("DriverTrackRaces"),
         spread(n, sd).alias("DriverTrackConsistency"),
-        F.coalesce(F.col("__t_venue"), F.col("__t_avg"), F.lit(NEUTRAL_PLACE)).alias("TeamTrackAvg"),
+        F.coalesce(F.col("__t_venue"), F.col("__t_all"), F.lit(NEUTRAL_PLACE)).alias("TeamTrackAvg"),
     )
 
 
@@ -133,8 +155,8 @@ def circuit_driver(spark: SparkSession, root: str) -> DataFrame:
 
 def driver_track_past(spark: SparkSession, root: str) -> DataFrame:
     """Each result with the driver's record at the venue from strictly earlier results."""
-    results = load(spark, root, "race_results")
-    return driver_venue_past(classified(results), career_stats(results))
+    latest = latest_results(load(spark, root, "race_results"))
+    return driver_venue_past(classified_from_latest(latest), career_stats_from_latest(latest))
 
 
 def track_profile_ladder(spark: SparkSession, root: str, season: int = CURRENT_SEASON) -> DataFrame:

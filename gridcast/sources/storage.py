@@ -43,6 +43,10 @@ def write_table(
     ``df`` holds are replaced (dynamic partition overwrite), so rewriting one
     round leaves every other season folder untouched.
     """
+    if partition_by:
+        # Rebalance groups each folder's rows into few, right-sized files and
+        # lets adaptive execution split a folder that holds a hot key.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
