@@ -14,6 +14,7 @@ from gridcast.plans import (
     results,
     scenarios,
     sprint_table,
+    standings,
     teams,
     testing,
     venues,
@@ -30,6 +31,8 @@ JOBS = {
     "code_name_fanout": results.code_name_fanout,
     "race_winners": results.race_winners,
     "results_with_feed": results.results_with_feed,
+    "season_standings": standings.season_standings,
+    "team_season_standings": standings.team_season_standings,
     # qualifying and laps
     "race_quali_join": qualifying.race_quali_join,
     "race_quali_join_by_name": qualifying.race_quali_join_by_name,

@@ -13,7 +13,9 @@ are held out, chosen by a seeded hash of each row's key (see
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from gridcast.models.stacking import (
     SPRINT_STACK,
     StackedModel,
     StackSpec,
-    _tree_learner,
+    tree_learner,
     fit_stack,
     out_of_fold,
     standardised,
@@ -155,25 +157,32 @@ def lasso_fit(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
 
 
 def _tree_fits(spark: SparkSession, root: str, bases: list[str]) -> DataFrame:
-    rows = []
+    """Fit tree bases on the race and sprint tables' training rows, side by side."""
+    prepared = []
     for table_name, table, features, spec in [
         ("race", race_training_table(spark, root), RACE_FEATURES, RACE_STACK),
         ("sprint", sprint_training_table(spark, root), SPRINT_FEATURES, SPRINT_STACK),
     ]:
-        train = table.where(F.col("Split") == "train")
-        scale = column_moments(train, features)
-        data = standardised(table, features, scale)
-        for base in bases:
-            learner = _tree_learner(base, spec, LABEL)
-            model = learner.fit(data.where(F.col("Split") == "train"))
-            err = model.transform(data).withColumn("err", F.abs(clip(base) - F.col(LABEL)))
-            m = err.groupBy().agg(
-                F.count_if(F.col("Split") == "train").alias("train_rows"),
-                F.avg(F.when(F.col("Split") == "train", F.col("err"))).alias("train_mae"),
-                F.avg(F.when(F.col("Split") == "test", F.col("err"))).alias("test_mae")).first()
-            trees = model.getNumTrees
-            rows.append((table_name, base, int(trees), int(learner.getMaxDepth()), int(m["train_rows"]),
-                         m["train_mae"], m["test_mae"]))
+        scale = column_moments(table.where(F.col("Split") == "train"), features)
+        data = standardised(table, features, scale).persist(StorageLevel.MEMORY_AND_DISK)
+        prepared += [(table_name, data, spec, base) for base in bases]
+
+    def fit(job):
+        table_name, data, spec, base = job
+        learner = tree_learner(base, spec, LABEL)
+        model = learner.fit(data.where(F.col("Split") == "train"))
+        err = model.transform(data).withColumn("err", F.abs(clip(base) - F.col(LABEL)))
+        m = err.groupBy().agg(
+            F.count_if(F.col("Split") == "train").alias("train_rows"),
+            F.avg(F.when(F.col("Split") == "train", F.col("err"))).alias("train_mae"),
+            F.avg(F.when(F.col("Split") == "test", F.col("err"))).alias("test_mae")).first()
+        return (table_name, base, int(model.getNumTrees), int(learner.getMaxDepth()), int(m["train_rows"]),
+                m["train_mae"], m["test_mae"])
+
+    with ThreadPoolExecutor(max_workers=len(prepared)) as pool:
+        rows = list(pool.map(fit, prepared))
+    for _, data, _, _ in prepared:
+        data.unpersist()
     return spark.createDataFrame(rows, "Table string, Model string, Trees int, MaxDepth int, TrainRows bigint, "
                                        "TrainMAE double, TestMAE double")
 
@@ -234,7 +243,7 @@ def score_scenarios(spark: SparkSession, root: str, model_path: str | None = Non
     """
     path = model_path or trained_race_model(spark, root)[0]
     model = StackedModel.load(spark, path)
-    req, drv, cal = SC._inputs(spark, root)
+    req, drv, cal = SC.request_inputs(spark, root)
     out = run_dir(spark, "scenario_scores")
     write_table(SC.validate(req, drv, cal).where(F.col("Reason") != "ok"), f"{out}/rejected")
     entries, feats = SC.scenario_history_inputs(spark, root)

@@ -53,24 +53,28 @@ def classified_from_latest(latest: DataFrame, max_position: int = MAX_POSITION)
     )
 
 
-def fill_missing_points(results: DataFrame) -> DataFrame:
-    """Give sessions stored without any points the points their places earn.
+def scored_rows(results: DataFrame) -> DataFrame:
+    """Latest fetch of every row with numeric place, sprint flag and filled points.
 
     A session (Series, Year, Round, RaceName) whose non-null points sum to 0
-    gets 25..1 for places 1..10 and 0 otherwise; other sessions keep their
-    points, null as 0.
+    gets 25..1 for places 1..10 and 0 otherwise, and ``PointsDerived``;
+    other sessions keep their points, null as 0.
     """
-    latest = latest_results(results).withColumn("Position", position_number("Position"))
+    latest = latest_results(results).withColumns({
+        "Position": position_number("Position"), "IsSprint": is_sprint_name("RaceName")})
     session = ["Series", "Year", "Round", "RaceName"]
     totals = latest.groupBy(*session).agg(F.coalesce(F.sum("Points"), F.lit(0.0)).alias("__total"))
-    joined = latest.join(totals, session, "left")
     derived = F.col("__total") == 0
-    return joined.select(
-        "Series", "Year", "Round", "RaceName", "DriverCode", "Position",
-        F.when(derived, points_for_place("Position"))
-        .otherwise(F.coalesce(F.col("Points"), F.lit(0.0))).alias("Points"),
-        derived.alias("PointsDerived"),
-    )
+    return latest.join(totals, session, "left").withColumns({
+        "Points": F.when(derived, points_for_place("Position")).otherwise(F.coalesce(F.col("Points"), F.lit(0.0))),
+        "PointsDerived": derived,
+    }).drop("__total")
+
+
+def fill_missing_points(results: DataFrame) -> DataFrame:
+    """Give sessions stored without any points the points their places earn."""
+    return scored_rows(results).select(
+        "Series", "Year", "Round", "RaceName", "DriverCode", "Position", "Points", "PointsDerived")
 
 
 def sprint_counts(results: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from gridcast.schemas import CURRENT_SEASON, NON_TRACK_FEATURES, RACE_FEATURES
 from gridcast.sources import load
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+# Rejection reasons, in the order they are checked.
 REASONS = ["malformed", "race", "empty", "code", "count", "duplicate", "range"]
 
 
@@ -236,7 +237,8 @@ def responses(ranked: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _inputs(spark: SparkSession, root: str):
+def request_inputs(spark: SparkSession, root: str):
+    """Requests, roster and calendar tables under ``root``."""
     return (load(spark, root, "scenario_requests"), load(spark, root, "drivers"), load(spark, root, "calendar"))
 
 
@@ -247,7 +249,7 @@ def scenario_from_json(spark: SparkSession, root: str) -> DataFrame:
 
 def scenario_validation(spark: SparkSession, root: str, season: int = CURRENT_SEASON) -> DataFrame:
     """One reason per what-if request, 'ok' for valid ones."""
-    req, drv, cal = _inputs(spark, root)
+    req, drv, cal = request_inputs(spark, root)
     return validate(req, drv, cal, season)
 
 
@@ -257,7 +259,7 @@ def default_grid(spark: SparkSession, root: str, season: int = CURRENT_SEASON) -
 
 
 def scenario_history_inputs(spark: SparkSession, root: str, season: int = CURRENT_SEASON):
-    req, drv, cal = _inputs(spark, root)
+    req, drv, cal = request_inputs(spark, root)
     entries = valid_entries(req, drv, cal, season)
     feats = history_features(entries, drv, cal, classified(load(spark, root, "race_results")), season)
     return entries, feats
@@ -270,7 +272,7 @@ def scenario_features_history(spark: SparkSession, root: str, season: int = CURR
 
 def scenario_features_stats(spark: SparkSession, root: str, season: int = CURRENT_SEASON) -> DataFrame:
     """25 non-track model inputs for every driver of every valid what-if grid, from statistics."""
-    req, drv, cal = _inputs(spark, root)
+    req, drv, cal = request_inputs(spark, root)
     entries = valid_entries(req, drv, cal, season)
     return stats_features(entries, career_stats(load(spark, root, "race_results")), load(spark, root, "teams"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from gridcast.plans import results as R
+from gridcast.plans import standings as ST
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -16,6 +17,8 @@ CASES = [
     (R.code_name_fanout, R.CODE_NAME_FANOUT_SQL),
     (R.race_winners, R.RACE_WINNERS_SQL),
     (R.results_with_feed, R.RESULTS_WITH_FEED_SQL),
+    (ST.season_standings, ST.SEASON_STANDINGS_SQL),
+    (ST.team_season_standings, ST.TEAM_SEASON_STANDINGS_SQL),
 ]
 
 
@@ -64,3 +67,11 @@ def test_lenient_place_text(spark):
     out = R.classified(spark.createDataFrame(rows, RESULTS)).orderBy("Position").collect()
     assert [r["Position"] for r in out] == [3.0, 4.0, 5.0]
     assert all(r["Points"] == 0.0 for r in out)
+
+
+def test_standings_are_gapless(spark, sf001):
+    from pyspark.sql import functions as F
+
+    for df in (ST.season_standings(spark, sf001), ST.team_season_standings(spark, sf001)):
+        bad = df.groupBy("Series", "Year").agg(F.count("*").alias("n"), F.max("Standing").alias("m")).where("n <> m")
+        assert df.count() > 0 and bad.count() == 0
