@@ -19,6 +19,19 @@ from gridcast.sources import load, read_back, run_dir
 # ---------------------------------------------------------------------------
 
 
+def attach_quali_numbers(rows: DataFrame, quali: DataFrame) -> DataFrame:
+    """``rows`` (with a numeric DriverNumber) plus QualifyingPosition, grid position as fallback.
+
+    The qualifying side is first reduced to one row per car and round, so
+    the join is many-to-one and adaptive execution can broadcast it.
+    """
+    best = quali.groupBy(
+        "Series", "Year", "Round", int_text("DriverNumber").alias("DriverNumber")
+    ).agg(F.min("QualifyingPosition").alias("__qp"))
+    joined = rows.join(best, ["Series", "Year", "Round", "DriverNumber"], "left")
+    return joined.withColumn("QualifyingPosition", F.coalesce(F.col("__qp"), F.col("GridPosition"))).drop("__qp")
+
+
 def attach_quali(finishes: DataFrame, quali: DataFrame) -> DataFrame:
     """Classified finishes with the qualifying place of the same car and round.
 
@@ -26,14 +39,9 @@ def attach_quali(finishes: DataFrame, quali: DataFrame) -> DataFrame:
     number, so a sprint finds the qualifying of its weekend. Several
     qualifying rows: the smallest place. No match: the grid position.
     """
-    best = quali.groupBy(
-        "Series", "Year", "Round", int_text("DriverNumber").alias("DriverNumber")
-    ).agg(F.min("QualifyingPosition").alias("__qp"))
-    joined = finishes.join(best, ["Series", "Year", "Round", "DriverNumber"], "left")
-    return joined.select(
+    return attach_quali_numbers(finishes, quali).select(
         "Series", "Year", "Round", "RaceName", "DriverCode", "DriverNumber", "DriverName", "Team",
-        "GridPosition", "Position", "Points",
-        F.coalesce(F.col("__qp"), F.col("GridPosition")).alias("QualifyingPosition"),
+        "GridPosition", "Position", "Points", "QualifyingPosition",
     )
 
 

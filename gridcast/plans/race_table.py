@@ -8,9 +8,9 @@ others with the median of their championship.
 
 The table is composed to shuffle as little as possible:
 
-* rows are shuffled once by (Series, DriverName); every driver window and
-  the per-venue driver window (Series, DriverName, RaceName) reuse it, and
-  the career statistics join on the same key;
+* rows are shuffled once by (Series, DriverName); the career statistics,
+  every driver window and the per-venue driver window (Series, DriverName,
+  RaceName) reuse it;
 * once by (Series, Team) for the team season, round and venue windows and
   the team-records join;
 * once by (Series, DriverCode, RaceName) for the past-only venue history.
@@ -21,13 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions import season_weight
+from gridcast.functions import int_text, is_sprint_name, position_number, season_weight
 from gridcast.operators import expanding_past, fill_with_group_median, rolling_mean, standardise_columns
-from gridcast.plans.drivers import career_stats_from_latest, result_order
-from gridcast.plans.qualifying import RACE_QUALI_JOIN_SQL, attach_quali
+from gridcast.plans.drivers import result_order
+from gridcast.plans.qualifying import RACE_QUALI_JOIN_SQL, attach_quali, attach_quali_numbers
 from gridcast.plans.results import CLASSIFIED_BASE, classified, classified_from_latest, latest_results
 from gridcast.plans.venues import NO_HISTORY_BEST, spread
-from gridcast.schemas import RACE_DEFAULT_WEIGHT, RACE_FEATURES, YEAR_WEIGHTS
+from gridcast.schemas import MAX_POSITION, RACE_DEFAULT_WEIGHT, RACE_FEATURES, YEAR_WEIGHTS
 from gridcast.sources import load
 
 ID_COLUMNS = ["Series", "Year", "Round", "RaceName", "DriverName", "DriverCode", "Team", "Position"]
@@ -46,32 +46,43 @@ def build_race_table(results: DataFrame, quali: DataFrame, teams: DataFrame,
                      fill: bool = True) -> DataFrame:
     """Training table: identifiers, target ``Position`` and the 30 race inputs.
 
-    With ``fill``, the windowed table is checkpointed to the shared folder
-    before the per-series medians are taken, so the medians and the filled
-    rows read it once instead of recomputing every window.
+    Career statistics cover every stored row of a driver (whatever its
+    place), so they are unframed windows over the latest rows, taken before
+    the cut to classified finishes and on the same partitioning as the
+    rolling windows. With ``fill``, the windowed table is checkpointed to the
+    shared folder before the per-series medians are taken, so the medians and
+    the filled rows read it once instead of recomputing every window.
     """
     latest = latest_results(results)
-    base = attach_quali(classified_from_latest(latest), quali)
-    base = base.withColumn("IsSprint", F.coalesce(F.lower("RaceName").contains("sprint"), F.lit(False)))
+    pos = position_number("Position")
+    typed = latest.select(
+        "Series", "Year", "RaceName", "Round", int_text("DriverNumber").alias("DriverNumber"), "DriverCode",
+        "DriverName", "Team", "GridPosition", pos.alias("Position"), F.col("Points").alias("__raw_points"),
+        F.coalesce(F.col("Points"), F.lit(0.0)).alias("Points"), is_sprint_name("RaceName").alias("IsSprint"))
+    with_quali = attach_quali_numbers(typed, quali)
     order = result_order()
 
     # Driver windows, one shuffle on (Series, DriverName).
-    by_name = base.repartition("Series", "DriverName").withColumn(
-        "PositionsGained", F.col("GridPosition") - F.col("Position"))
     part = ["Series", "DriverName"]
+    career = Window.partitionBy(*part)
+    by_name = with_quali.repartition(*part).withColumns({
+        "AvgFinishPosition": F.avg("Position").over(career),
+        "AvgGridPosition": F.avg("GridPosition").over(career),
+        "TotalPoints": F.coalesce(F.sum("__raw_points").over(career), F.lit(0.0)),
+        "BestFinish": F.min("Position").over(career),
+    })
+    finishes = by_name.where(F.col("Position").between(1, MAX_POSITION)).withColumn(
+        "PositionsGained", F.col("GridPosition") - F.col("Position"))
     specs = [("Position", 3), ("Position", 5), ("Position", 10), ("GridPosition", 3), ("GridPosition", 5),
              ("Points", 3), ("Points", 5), ("PositionsGained", 3), ("PositionsGained", 5)]
     venue = Window.partitionBy("Series", "DriverName", "RaceName")
-    drv = by_name.withColumns({f"{c}_Rolling_{w}": rolling_mean(c, part, order, w) for c, w in specs})
+    drv = finishes.withColumns({f"{c}_Rolling_{w}": rolling_mean(c, part, order, w) for c, w in specs})
     drv = drv.withColumns({
         "RecentForm": F.col("Position_Rolling_3"),
         "CircuitAvgPosition": F.avg("Position").over(venue),
         "CircuitBestPosition": F.min("Position").over(venue),
         "CircuitRacesCount": F.count(F.lit(1)).over(venue).cast("double"),
     })
-    stats = career_stats_from_latest(latest).select("Series", "DriverName", "AvgFinishPosition", "AvgGridPosition",
-                                         "TotalPoints", "BestFinish")
-    drv = drv.join(stats, ["Series", "DriverName"], "left")
 
     # Past-only venue history, one shuffle on (Series, DriverCode, RaceName).
     past = expanding_past(["Series", "DriverCode", "RaceName"], order)
