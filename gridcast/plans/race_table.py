@@ -25,7 +25,7 @@ from gridcast.functions import int_text, is_sprint_name, position_number, season
 from gridcast.operators import expanding_past, fill_with_group_median, rolling_mean, standardise_columns
 from gridcast.plans.drivers import result_order
 from gridcast.plans.qualifying import RACE_QUALI_JOIN_SQL, attach_quali, attach_quali_numbers
-from gridcast.plans.results import CLASSIFIED_BASE, classified, classified_from_latest, latest_results
+from gridcast.plans.results import CLASSIFIED_BASE, classified, latest_results
 from gridcast.plans.venues import NO_HISTORY_BEST, spread
 from gridcast.schemas import MAX_POSITION, RACE_DEFAULT_WEIGHT, RACE_FEATURES, YEAR_WEIGHTS
 from gridcast.sources import load
