@@ -101,5 +101,6 @@ JOBS = {
     "feature_importance_top15": training.feature_importance_top15,
     "model_comparison": training.model_comparison,
     "score_scenarios": training.score_scenarios,
+    "predicted_podium": training.predicted_podium,
     "retrain_after_ingest": training.retrain_after_ingest,
 }

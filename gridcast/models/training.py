@@ -256,6 +256,13 @@ def score_scenarios(spark: SparkSession, root: str, model_path: str | None = Non
     return read_back(spark, table, f"{out}/ranked")
 
 
+def predicted_podium(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted top three of every valid what-if grid, scored with the saved race model."""
+    return score_scenarios(spark, root).where(F.col("FinalPosition") <= 3).select(
+        "request_id", "Series", "FinalPosition", "DriverCode", "DriverName", "Team", "GridPosition",
+        "PredictedPosition")
+
+
 def retrain_after_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest newly available rounds, rebuild the race table over all stored results and retrain."""
     updated = read_back(spark, ingest(load(spark, root, "race_results"), load(spark, root, "round_feed"),
@@ -268,6 +275,6 @@ def retrain_after_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [
     "boosted_trees_fit", "feature_importance_top15", "lasso_fit", "model_comparison", "random_forest_fit",
-    "retrain_after_ingest", "ridge_fit", "score_scenarios", "stacked_predictions", "stratified_split_job",
+    "predicted_podium", "retrain_after_ingest", "ridge_fit", "score_scenarios", "stacked_predictions", "stratified_split_job",
     "train_race_model", "train_sprint_model", "grid_baseline_mae",
 ]

@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 
 
 def rolling_mean(col: str | Column, partition: Sequence[str], order: Sequence[Column | str],
-                 rows: int) -> Column:
-    """Mean of the non-null values over the current row and the ``rows - 1`` before it."""
-    w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(-(rows - 1), 0)
+                 rows: int, past_only: bool = False) -> Column:
+    """Mean of the non-null values over the current row and the ``rows - 1`` before it.
+
+    With ``past_only`` the window is the ``rows`` rows before the current one.
+    """
+    start, end = (-rows, -1) if past_only else (-(rows - 1), 0)
+    w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(start, end)
     return F.avg(col).over(w)
 
 

@@ -89,13 +89,18 @@ def roster_listing(drivers: DataFrame) -> DataFrame:
     )
 
 
-def rolling_form(finishes: DataFrame) -> DataFrame:
-    """Trailing means of place, grid, points and places gained over 3, 5 and 10 results."""
+def rolling_form(finishes: DataFrame, past_only: bool = False) -> DataFrame:
+    """Trailing means of place, grid, points and places gained over 3, 5 and 10 results.
+
+    The current result is part of its own window, as the model was trained;
+    ``past_only`` ends every window at the previous result instead, so a
+    feature never sees the result it is used to predict.
+    """
     part, order = ["Series", "DriverName"], result_order()
     base = finishes.withColumn("PositionsGained", F.col("GridPosition") - F.col("Position"))
     specs = [("Position", 3), ("Position", 5), ("Position", 10), ("GridPosition", 3), ("GridPosition", 5),
              ("Points", 3), ("Points", 5), ("PositionsGained", 3), ("PositionsGained", 5)]
-    rolled = base.withColumns({f"{c}_Rolling_{w}": rolling_mean(c, part, order, w) for c, w in specs})
+    rolled = base.withColumns({f"{c}_Rolling_{w}": rolling_mean(c, part, order, w, past_only) for c, w in specs})
     return rolled.select(
         "Series", "Year", "Round", "RaceName", "DriverCode", "DriverName",
         "Position_Rolling_3", "Position_Rolling_5", "Position_Rolling_10",

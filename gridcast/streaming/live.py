@@ -29,6 +29,8 @@ from gridcast.sources import run_dir
 from gridcast.sources.tables import table_path
 
 SESSION = ["Series", "Year", "Round", "Session"]
+# Timestamps in JSON recordings keep their microseconds and UTC offset.
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Declared schema of a timing message payload.
 TIMING_PAYLOAD = T.StructType([
@@ -130,14 +132,26 @@ def message_counts(messages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def record(messages: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Append every message, unchanged, to the recording table (exactly once per message)."""
-    writer = messages.writeStream.format("parquet").option("checkpointLocation", checkpoint) \
-        .partitionBy("Series", "Year").outputMode("append")
+def record(messages: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+           file_format: str = "parquet"):
+    """Append every message, unchanged, to the recording table (exactly once per message).
+
+    ``file_format`` is ``"parquet"`` or ``"json"`` (one JSON object per line,
+    readable back with :func:`read_recording`).
+    """
+    writer = messages.writeStream.format(file_format).option("checkpointLocation", checkpoint) \
+        .option("timestampFormat", JSON_TIMESTAMP).partitionBy("Series", "Year").outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(table)
 
 
+def read_recording(spark: SparkSession, table: str, file_format: str = "parquet") -> DataFrame:
+    """A recording table read back with the declared message schema."""
+    reader = spark.read.schema(LIVE_MESSAGES).option("timestampFormat", JSON_TIMESTAMP)
+    df = reader.json(table) if file_format == "json" else reader.parquet(table)
+    return df.select(*LIVE_MESSAGES.fieldNames())
+
+
 def parse_to_tables(messages: DataFrame, parsed_table: str, quarantine_table: str, checkpoint: str,
                     available_now: bool = True):
     """Write readable timing rows and unreadable payloads to two tables, exactly once each."""
@@ -205,7 +219,7 @@ def live_recording(spark: SparkSession, root: str, out: str | None = None) -> Da
     """The durable recording of the whole feed."""
     base = out or run_dir(spark, "live_recording")
     _await(record(message_stream(spark, root), f"{base}/table", f"{base}/_checkpoint"))
-    return spark.read.schema(LIVE_MESSAGES).parquet(f"{base}/table").select(*LIVE_MESSAGES.fieldNames())
+    return read_recording(spark, f"{base}/table")
 
 
 def live_message_parse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

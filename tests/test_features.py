@@ -94,3 +94,12 @@ def test_team_mate_ahead_counts_as_history(spark):
             (2020, 1, "A Grand Prix", "9", "BBB", "T", 2.0, "5", 10.0)]
     out = {r["DriverCode"]: r["TeamTrackAvg"] for r in T.team_venue_past(classified(_results(spark, rows))).collect()}
     assert out == {"AAA": 3.5, "BBB": 2.0}
+
+
+def test_past_only_form_never_sees_the_current_result(spark):
+    from gridcast.plans.drivers import rolling_form
+    from gridcast.plans.results import classified
+
+    rows = [(2020, r + 1, "A Grand Prix", "7", "AAA", "T", 1.0, str(p), 0.0) for r, p in enumerate([4, 8, 6])]
+    out = rolling_form(classified(_results(spark, rows)), past_only=True).orderBy("Round").collect()
+    assert [r["Position_Rolling_3"] for r in out] == [None, 4.0, 6.0]

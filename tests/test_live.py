@@ -61,3 +61,10 @@ def test_places_are_gapless(spark, sf001):
     board = LV.live_leaderboard(spark, sf001)
     bad = board.groupBy(*LV.SESSION).agg(F.count("*").alias("n"), F.max("Place").alias("m")).where("n <> m")
     assert board.count() > 0 and bad.count() == 0
+
+
+def test_json_lines_recording_round_trip(spark, sf0001, scratch):
+    msgs = load(spark, sf0001, "live_messages")
+    LV.record(LV.message_stream(spark, sf0001), f"{scratch}/rec", f"{scratch}/ck", file_format="json").awaitTermination()
+    back = LV.read_recording(spark, f"{scratch}/rec", "json")
+    assert back.exceptAll(msgs).count() == 0 and msgs.exceptAll(back).count() == 0
