@@ -28,7 +28,7 @@ from gridcast.plans.qualifying import RACE_QUALI_JOIN_SQL, attach_quali, attach_
 from gridcast.plans.results import CLASSIFIED_BASE, classified, latest_results
 from gridcast.plans.venues import NO_HISTORY_BEST, spread
 from gridcast.schemas import MAX_POSITION, RACE_DEFAULT_WEIGHT, RACE_FEATURES, YEAR_WEIGHTS
-from gridcast.sources import load
+from gridcast.sources import checkpointed, load
 
 ID_COLUMNS = ["Series", "Year", "Round", "RaceName", "DriverName", "DriverCode", "Team", "Position"]
 FILL_COLUMNS = ["GridPosition", "Position", "Points", "QualifyingPosition"]
@@ -114,7 +114,7 @@ def build_race_table(results: DataFrame, quali: DataFrame, teams: DataFrame,
     table = tm.select(*ID_COLUMNS, *[F.col(c).cast("double").alias(c) for c in RACE_FEATURES])
     if not fill:
         return table
-    return fill_with_group_median(table.checkpoint(), ["Series"], RACE_FEATURES)
+    return fill_with_group_median(checkpointed(table), ["Series"], RACE_FEATURES)
 
 
 def recency_weight(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from gridcast.operators import expanding_past
 from gridcast.plans.drivers import CAREER_STATS_CTE, RESULT_ORDER_SQL, career_stats_from_latest, result_order
 from gridcast.plans.results import CLASSIFIED_BASE, classified, classified_from_latest, latest_results
 from gridcast.schemas import CURRENT_SEASON
-from gridcast.sources import load
+from gridcast.sources import checkpointed, load
 
 NO_HISTORY_BEST = 20.0
 NO_HISTORY_SPREAD = 5.0
@@ -75,12 +75,12 @@ def fold_results(finishes: DataFrame) -> DataFrame:
     stop Spark from sharing one computation of it, so the finishes would be
     read and shuffled once per consumer.
     """
-    return finishes.groupBy("Series", "DriverCode", "DriverName", "Team", "RaceName").agg(
+    return checkpointed(finishes.groupBy("Series", "DriverCode", "DriverName", "Team", "RaceName").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("Position").alias("s"),
         F.sum(F.col("Position") * F.col("Position")).alias("ss"),
         F.min("Position").alias("lo"),
-    ).checkpoint()
+    ))
 
 
 def _sums(folded: DataFrame, keys: list[str]) -> DataFrame:
