@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from gridcast.functions import clip
 from gridcast.models.linear import coefficient_table, moments_by, solve_lasso, solve_ridge
 from gridcast.models.stacking import (
+    BASES,
     RACE_STACK,
     SPRINT_STACK,
     StackedModel,
@@ -92,8 +93,9 @@ def sprint_training_table(spark: SparkSession, root: str) -> DataFrame:
 def train_stack(spark: SparkSession, table: DataFrame, features: list[str], spec: StackSpec,
                 name: str) -> tuple[StackedModel, str]:
     """Fit the stack on the table's training rows and save model, scaler and feature list together."""
-    model, _ = fit_stack(table.where(F.col("Split") == "train"), features, LABEL, RESULT_KEY, spec)
+    model, oof = fit_stack(table.where(F.col("Split") == "train"), features, LABEL, RESULT_KEY, spec)
     path = model.save(spark, run_dir(spark, name))
+    write_table(oof.select(*RESULT_KEY, "Fold", *BASES), f"{path}/out_of_fold")
     imp = spark.createDataFrame(model.importances(), "Feature string, Importance double")
     write_table(imp.coalesce(1), f"{path}/importances")
     return model, path
@@ -198,7 +200,15 @@ def random_forest_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stacked_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Out-of-fold predictions of the five bases over the race table's training rows."""
+    """Out-of-fold predictions of the five bases over the race table's training rows.
+
+    When the race model of the same tables was trained in this process, the
+    predictions saved with it are returned; otherwise only the fold fits run.
+    """
+    saved = _trained.get((root, "race"))
+    if saved:
+        return spark.read.parquet(f"{saved}/out_of_fold").select(
+            "Series", "Year", "Round", "RaceName", "DriverCode", "Fold", *BASES)
     table = race_training_table(spark, root)
     oof = out_of_fold(table.where(F.col("Split") == "train"), RACE_FEATURES, LABEL, RESULT_KEY, RACE_STACK)
     return oof.select("Series", "Year", "Round", "RaceName", "DriverCode", "Fold",
