@@ -43,11 +43,15 @@ _DURATION = r"^(\d+) days (\d{1,2}):(\d{2}):(\d{2}(?:\.\d+)?)$"
 
 
 def duration_seconds(col: str | Column) -> Column:
-    """Duration text ``'0 days 00:01:29.708000'`` in seconds; null, 'NaT' or other text -> null."""
+    """Duration text ``'0 days 00:01:29.708000'`` in seconds; null, 'NaT' or other text -> null.
+
+    One pattern test decides validity; the parts then come from a single
+    split on blanks and colons: [days, 'days', hours, minutes, seconds].
+    """
     c = _c(col)
-    parts = [F.regexp_extract(c, _DURATION, i).try_cast("double") for i in (1, 2, 3, 4)]
-    seconds = parts[0] * 86400 + parts[1] * 3600 + parts[2] * 60 + parts[3]
-    return F.when(c.rlike(_DURATION), seconds)
+    parts = F.split(c, "[ :]")
+    days, hours, minutes, secs = (F.element_at(parts, i).try_cast("double") for i in (1, 3, 4, 5))
+    return F.when(c.rlike(_DURATION), days * 86400 + hours * 3600 + minutes * 60 + secs)
 
 
 def points_for_place(place: str | Column) -> Column:

@@ -237,7 +237,7 @@ def responses(ranked: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def request_inputs(spark: SparkSession, root: str):
+def request_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Requests, roster and calendar tables under ``root``."""
     return (load(spark, root, "scenario_requests"), load(spark, root, "drivers"), load(spark, root, "calendar"))
 
@@ -258,7 +258,9 @@ def default_grid(spark: SparkSession, root: str, season: int = CURRENT_SEASON) -
     return default_grids(load(spark, root, "drivers"), load(spark, root, "calendar"), season)
 
 
-def scenario_history_inputs(spark: SparkSession, root: str, season: int = CURRENT_SEASON):
+def scenario_history_inputs(spark: SparkSession, root: str, season: int = CURRENT_SEASON
+                            ) -> tuple[DataFrame, DataFrame]:
+    """Entries of the valid requests under ``root`` and their 30 history-based model inputs."""
     req, drv, cal = request_inputs(spark, root)
     entries = valid_entries(req, drv, cal, season)
     feats = history_features(entries, drv, cal, classified(load(spark, root, "race_results")), season)

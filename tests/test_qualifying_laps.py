@@ -65,3 +65,13 @@ def test_last_non_null_values_and_first_position(spark):
     assert out["AAA"]["DriverNumber"] == "7" and out["AAA"]["GridPosition"] == 2.0
     assert out["AAA"]["Position"] == 1 and out["AAA"]["Points"] == 25.0
     assert out["BBB"]["LapsCompleted"] == 1 and out["BBB"]["Position"] == 2
+
+
+def test_duration_text_to_seconds(spark):
+    from gridcast.functions import duration_seconds
+
+    texts = ["0 days 00:01:29.708000", "1 days 00:00:01.5", "NaT", None, "0 days 00:01:29", "1:29.708", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(duration_seconds("t")).collect()]
+    assert got[0] == pytest.approx(89.708) and got[1] == pytest.approx(86401.5)
+    assert got[2:] == [None, None, 89.0, None, None]
