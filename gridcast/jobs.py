@@ -41,6 +41,7 @@ JOBS = {
     "quali_with_fallback": qualifying.quali_with_fallback,
     "lap_race_results": laps.lap_race_results,
     "sprint_replace": laps.sprint_replace,
+    "sprint_append": laps.sprint_append,
     # drivers, teams, venues
     "driver_career_stats": drivers.driver_career_stats,
     "driver_stats_join": drivers.driver_stats_join,

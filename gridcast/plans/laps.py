@@ -55,6 +55,15 @@ def classify_from_laps(laps: DataFrame, sessions: tuple[str, ...] = ("R", "S"))
     )
 
 
+def _as_stored_rows(derived: DataFrame) -> DataFrame:
+    """Lap-derived classification rows in the stored-results layout (place as text, no time, no fetch)."""
+    return derived.select(
+        "Series", "Year", "RaceName", "Round", "DriverNumber", "DriverCode", "DriverName", "Team",
+        "GridPosition", F.col("Position").cast("string").alias("Position"), "Points", "Status",
+        F.lit(None).cast("string").alias("Time"), F.lit(None).cast("timestamp").alias("FetchedAt"),
+    )
+
+
 def replace_sprints(results: DataFrame, laps: DataFrame) -> DataFrame:
     """Stored non-sprint rows unchanged plus sprint rows rebuilt from sprint laps.
 
@@ -64,12 +73,28 @@ def replace_sprints(results: DataFrame, laps: DataFrame) -> DataFrame:
     kept = results.where(~is_sprint_name("RaceName"))
     names = kept.groupBy("Series", "Year", "Round", "DriverCode").agg(F.min("DriverName").alias("DriverName"))
     sprints = classify_from_laps(laps, ("S",)).join(names, ["Series", "Year", "Round", "DriverCode"], "left")
-    rebuilt = sprints.select(
-        "Series", "Year", "RaceName", "Round", "DriverNumber", "DriverCode", "DriverName", "Team",
-        "GridPosition", F.col("Position").cast("string").alias("Position"), "Points", "Status",
-        F.lit(None).cast("string").alias("Time"), F.lit(None).cast("timestamp").alias("FetchedAt"),
-    )
-    return kept.select(*RESULTS.fieldNames()).unionByName(rebuilt)
+    return kept.select(*RESULTS.fieldNames()).unionByName(_as_stored_rows(sprints))
+
+
+def append_missing_sprints(results: DataFrame, laps: DataFrame) -> DataFrame:
+    """Stored rows unchanged plus lap-derived sprint rows for rounds whose sprint is not stored.
+
+    A round's sprint counts as stored when any stored row of the same Series,
+    Year and Round is a sprint row. Applied again to its own output, it adds
+    nothing.
+    """
+    stored = results.where(is_sprint_name("RaceName")).select("Series", "Year", "Round").distinct()
+    names = results.where(~is_sprint_name("RaceName")).groupBy("Series", "Year", "Round", "DriverCode") \
+        .agg(F.min("DriverName").alias("DriverName"))
+    derived = classify_from_laps(laps, ("S",)).join(stored, ["Series", "Year", "Round"], "left_anti") \
+        .join(names, ["Series", "Year", "Round", "DriverCode"], "left")
+    return results.select(*RESULTS.fieldNames()).unionByName(_as_stored_rows(derived))
+
+
+def sprint_append(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stored results plus the lap-derived sprints of rounds with no stored sprint, written as the new table."""
+    table = append_missing_sprints(load(spark, root, "race_results"), load(spark, root, "laps"))
+    return read_back(spark, table, out or run_dir(spark, "race_results"), ["Series", "Year"])
 
 
 def lap_race_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -117,3 +142,17 @@ SELECT cls.Series, cls.Year, cls.RaceName, cls.Round, cls.DriverNumber, cls.Driv
        NULL::VARCHAR, NULL::TIMESTAMPTZ
 FROM cls LEFT JOIN names ON cls.Series = names.Series AND cls.Year = names.Year
                         AND cls.Round = names.Round AND cls.DriverCode = names.DriverCode"""
+
+SPRINT_APPEND_SQL = "WITH " + _CLASSIFY_CTE.format(sessions="'S'") + """,
+stored AS (SELECT DISTINCT Series, Year, Round FROM race_results
+           WHERE coalesce(contains(lower(RaceName), 'sprint'), false)),
+names AS (SELECT Series, Year, Round, DriverCode, min(DriverName) AS DriverName FROM race_results
+          WHERE NOT coalesce(contains(lower(RaceName), 'sprint'), false) GROUP BY ALL)
+SELECT * FROM race_results
+UNION ALL
+SELECT cls.Series, cls.Year, cls.RaceName, cls.Round, cls.DriverNumber, cls.DriverCode, names.DriverName,
+       cls.Team, cls.GridPosition, CAST(cls.Position AS VARCHAR), cls.Points, cls.Status,
+       NULL::VARCHAR, NULL::TIMESTAMPTZ
+FROM cls ANTI JOIN stored ON cls.Series = stored.Series AND cls.Year = stored.Year AND cls.Round = stored.Round
+LEFT JOIN names ON cls.Series = names.Series AND cls.Year = names.Year
+               AND cls.Round = names.Round AND cls.DriverCode = names.DriverCode"""

@@ -36,3 +36,8 @@ def load_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return empty_table(spark, schema)
         raise
+
+
+def load_paths(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """One table from several stored parts (rounds into a season, seasons into a history)."""
+    return spark.read.schema(schema).parquet(*paths)

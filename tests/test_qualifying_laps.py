@@ -16,6 +16,7 @@ CASES = [
     (Q.quali_with_fallback, Q.QUALI_WITH_FALLBACK_SQL),
     (L.lap_race_results, L.LAP_RACE_RESULTS_SQL),
     (L.sprint_replace, L.SPRINT_REPLACE_SQL),
+    (L.sprint_append, L.SPRINT_APPEND_SQL),
 ]
 
 
@@ -75,3 +76,12 @@ def test_duration_text_to_seconds(spark):
     got = [r[0] for r in df.select(duration_seconds("t")).collect()]
     assert got[0] == pytest.approx(89.708) and got[1] == pytest.approx(86401.5)
     assert got[2:] == [None, None, 89.0, None, None]
+
+
+def test_sprint_append_is_idempotent(spark, sf001):
+    from gridcast.sources import load
+
+    results, laps = load(spark, sf001, "race_results"), load(spark, sf001, "laps")
+    once = L.append_missing_sprints(results, laps)
+    twice = L.append_missing_sprints(once, laps)
+    assert once.count() == twice.count() and once.count() >= results.count()
