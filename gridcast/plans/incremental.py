@@ -118,10 +118,18 @@ def replace_store(spark: SparkSession, path: str, feed: DataFrame) -> DataFrame:
 
 def round_ingest(spark: SparkSession, root: str, season: int = CURRENT_SEASON,
                  now: dt.datetime = DEFAULT_NOW, out: str | None = None) -> DataFrame:
-    """Stored results plus newly available current-season rounds from the feed, added once."""
-    updated = ingest(load(spark, root, "race_results"), load(spark, root, "round_feed"),
-                     load(spark, root, "calendar"), season, now)
-    return read_back(spark, updated, out or run_dir(spark, "race_results"), ["Series", "Year"])
+    """Stored results plus newly available current-season rounds from the feed, added once.
+
+    The feed is read with its declared schema. The updated table is written
+    to ``<out>/results`` and the rounds it added, with their row counts, to
+    ``<out>/added_rounds``.
+    """
+    store, feed, cal = load(spark, root, "race_results"), load(spark, root, "round_feed"), load(spark, root, "calendar")
+    base = out or run_dir(spark, "round_ingest")
+    added = due_new_rows(store, feed, cal, season, now)
+    write_table(added_rounds(added).coalesce(1), f"{base}/added_rounds")
+    updated = store.select(*COLUMNS).unionByName(added)
+    return read_back(spark, updated, f"{base}/results", ["Series", "Year"])
 
 
 def idempotent_append(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

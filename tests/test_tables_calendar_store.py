@@ -103,3 +103,11 @@ def test_in_place_store_updates(spark, sf01, scratch):
     I.replace_store(spark, by_round, feed)
     assert sorted(os.listdir(untouched)) == before
     assert _rows(I.read_store(spark, by_round)) == _rows(I.replace(load(spark, sf01, "race_results"), feed))
+
+
+def test_ingest_reports_added_rounds(spark, sf01, scratch):
+    out = os.path.join(scratch, "ingest")
+    table = I.round_ingest(spark, sf01, out=out)
+    report = spark.read.parquet(os.path.join(out, "added_rounds"))
+    added = table.count() - load(spark, sf01, "race_results").count()
+    assert report.count() > 0 and report.agg(F.sum("Rows")).first()[0] == added
