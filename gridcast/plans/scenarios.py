@@ -26,32 +26,45 @@ from gridcast.plans.drivers import career_stats
 from gridcast.plans.results import classified
 from gridcast.plans.venues import fold_results, venue_ladder
 from gridcast.schemas import CURRENT_SEASON, NON_TRACK_FEATURES, RACE_FEATURES
-from gridcast.sources import load
+from gridcast.sources import checkpointed, load
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 # Rejection reasons, in the order they are checked.
 REASONS = ["malformed", "race", "empty", "code", "count", "duplicate", "range"]
 
 
-def _parsed(requests: DataFrame) -> DataFrame:
-    v = F.try_parse_json("Body")
-    return requests.select(
+def parse_requests(requests: DataFrame) -> DataFrame:
+    """One typed row per request: object flag, race text and its grid entries.
+
+    Each body is parsed once into VARIANT; the grid becomes an array of
+    (DriverCode, GridPosition) with GridPosition null for a value that is
+    not an integer. Entries keep the body's keys as given.
+    """
+    with_v = requests.select("request_id", "Series", F.try_parse_json("Body").alias("__v"))
+    grid = F.try_variant_get("__v", "$.grid_positions", "map<string,variant>")
+
+    def entry(e):
+        value = e["value"]
+        slot = F.when(F.schema_of_variant(value).isin(*INTEGER_TYPES), F.try_variant_get(value, "$", "int"))
+        return F.struct(e["key"].alias("DriverCode"), slot.alias("GridPosition"))
+
+    return with_v.select(
         "request_id", "Series",
-        F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias("__is_object"),
-        F.try_variant_get(v, "$.race", "string").alias("Race"),
-        F.try_variant_get(v, "$.grid_positions", "map<string,variant>").alias("__grid"),
+        F.coalesce(F.schema_of_variant("__v").startswith("OBJECT"), F.lit(False)).alias("IsObject"),
+        F.try_variant_get("__v", "$.race", "string").alias("Race"),
+        F.transform(F.map_entries(grid), entry).alias("Grid"),
     )
 
 
+def entries_of(parsed: DataFrame) -> DataFrame:
+    """One row per grid entry of each well-formed request."""
+    return parsed.where("IsObject").select("request_id", "Series", "Race", F.explode("Grid").alias("e")).select(
+        "request_id", "Series", "Race", "e.DriverCode", "e.GridPosition")
+
+
 def grid_entries(requests: DataFrame) -> DataFrame:
     """One row per grid entry of each well-formed request: race text, code, slot (null if not an integer)."""
-    parsed = _parsed(requests).where("__is_object")
-    exploded = parsed.select("request_id", "Series", "Race", F.explode("__grid").alias("DriverCode", "__v"))
-    is_int = F.schema_of_variant("__v").isin(*INTEGER_TYPES)
-    return exploded.select(
-        "request_id", "Series", "Race", "DriverCode",
-        F.when(is_int, F.try_variant_get("__v", "$", "int")).alias("GridPosition"),
-    )
+    return entries_of(parse_requests(requests))
 
 
 def _roster(drivers: DataFrame) -> DataFrame:
@@ -59,13 +72,13 @@ def _roster(drivers: DataFrame) -> DataFrame:
 
 
 def validate(requests: DataFrame, drivers: DataFrame, calendar: DataFrame,
-             season: int = CURRENT_SEASON, entries: DataFrame | None = None) -> DataFrame:
+             season: int = CURRENT_SEASON, parsed: DataFrame | None = None) -> DataFrame:
     """One row per request: matched calendar race name, number of entries, first failing check.
 
-    ``entries`` may pass the :func:`grid_entries` of ``requests`` already built.
+    ``parsed`` may pass the :func:`parse_requests` of ``requests`` already built.
     """
-    parsed = _parsed(requests)
-    entries = entries if entries is not None else grid_entries(requests)
+    parsed = parsed if parsed is not None else parse_requests(requests)
+    entries = entries_of(parsed)
     roster = _roster(drivers)
     sizes = roster.groupBy("Series").agg(F.count(F.lit(1)).alias("__roster"))
     names = calendar.where(F.col("Year") == season).groupBy("Series", F.lower("name").alias("__key")) \
@@ -85,9 +98,9 @@ def validate(requests: DataFrame, drivers: DataFrame, calendar: DataFrame,
         .join(names, ["Series", "__key"], "left") \
         .join(sizes, "Series", "left") \
         .join(per_request, "request_id", "left")
-    n = F.coalesce(F.size("__grid"), F.lit(0))
+    n = F.coalesce(F.size("Grid"), F.lit(0))
     n = F.when(n < 0, 0).otherwise(n)
-    reason = (F.when(~F.col("__is_object"), "malformed")
+    reason = (F.when(~F.col("IsObject"), "malformed")
               .when(F.col("RaceName").isNull(), "race")
               .when(n == 0, "empty")
               .when(F.col("__unknown") > 0, "code")
@@ -100,9 +113,14 @@ def validate(requests: DataFrame, drivers: DataFrame, calendar: DataFrame,
 
 def valid_entries(requests: DataFrame, drivers: DataFrame, calendar: DataFrame,
                   season: int = CURRENT_SEASON) -> DataFrame:
-    """Entries of 'ok' requests with the matched race and the roster's name, team and number."""
-    entries = grid_entries(requests)
-    ok = validate(requests, drivers, calendar, season, entries).where(F.col("Reason") == "ok") \
+    """Entries of 'ok' requests with the matched race and the roster's name, team and number.
+
+    The bodies are parsed once and checkpointed; validation and the entries
+    both read that copy.
+    """
+    parsed = checkpointed(parse_requests(requests))
+    entries = entries_of(parsed)
+    ok = validate(requests, drivers, calendar, season, parsed).where(F.col("Reason") == "ok") \
         .select("request_id", "RaceName")
     roster = _roster(drivers).select("Series", F.col("code").alias("DriverCode"), F.col("name").alias("DriverName"),
                                      F.col("team").alias("Team"), F.col("number").alias("DriverNumber"))
