@@ -268,7 +268,7 @@ def scenario_from_json(spark: SparkSession, root: str) -> DataFrame:
 def scenario_validation(spark: SparkSession, root: str, season: int = CURRENT_SEASON) -> DataFrame:
     """One reason per what-if request, 'ok' for valid ones."""
     req, drv, cal = request_inputs(spark, root)
-    return validate(req, drv, cal, season)
+    return validate(req, drv, cal, season, checkpointed(parse_requests(req)))
 
 
 def default_grid(spark: SparkSession, root: str, season: int = CURRENT_SEASON) -> DataFrame:
