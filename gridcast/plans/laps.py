@@ -3,9 +3,9 @@
 A timing export has one row per car and lap. The classification of a race
 or sprint follows from it: laps completed (more is better), then the session
 clock at the last lap (earlier is better). Every per-car measure is an
-aggregate (``max``, ``max_by``, ``min_by``), so each map task folds its laps
-into one row per car before the shuffle, and repeated lap rows cannot change
-any result.
+aggregate (``max``, ``max_by``, ``min_by``) with numeric buffers, so each map
+task folds its laps into one row per car by hash aggregation before the
+shuffle, and repeated lap rows cannot change any result.
 """
 
 from __future__ import annotations
@@ -20,8 +20,33 @@ from gridcast.sources import load, read_back, run_dir
 SESSION_KEY = ["Series", "Year", "Round", "Session"]
 
 
-def _last_non_null(col: str) -> F.Column:
-    return F.max_by(col, F.when(F.col(col).isNotNull(), F.col("LapNumber")))
+def _car_measures(laps: DataFrame) -> DataFrame:
+    """Per car and session: laps completed, total time, start position, last non-null number and team.
+
+    Two steps keep the large input on hash aggregation. Step one groups laps
+    by car, session and the car's text attributes (number, team, venue
+    name) with numeric buffers only, so each map task folds its laps without
+    sorting them. Step two works on those few rows per car and picks, for
+    each text attribute, the value whose last lap is the highest.
+    """
+    per_value = laps.groupBy(*SESSION_KEY, "Driver", "RaceName", "DriverNumber", "Team").agg(
+        F.max("LapNumber").alias("last_lap"),
+        F.max_by("Time", "LapNumber").alias("last_time"),
+        F.min(F.when(F.col("Position").isNotNull(), F.col("LapNumber"))).alias("first_pos_lap"),
+        F.min_by("Position", F.when(F.col("Position").isNotNull(), F.col("LapNumber"))).alias("first_pos"),
+    )
+
+    def last_non_null(col: str) -> F.Column:
+        return F.max_by(col, F.when(F.col(col).isNotNull(), F.col("last_lap")))
+
+    return per_value.groupBy(*SESSION_KEY, "Driver").agg(
+        F.max("RaceName").alias("RaceName"),
+        F.max("last_lap").alias("LapsCompleted"),
+        F.max_by("last_time", "last_lap").alias("TotalTime"),
+        last_non_null("DriverNumber").alias("DriverNumber"),
+        last_non_null("Team").alias("Team"),
+        F.min_by("first_pos", "first_pos_lap").alias("GridPosition"),
+    )
 
 
 def classify_from_laps(laps: DataFrame, sessions: tuple[str, ...] = ("R", "S")) -> DataFrame:
@@ -31,15 +56,7 @@ def classify_from_laps(laps: DataFrame, sessions: tuple[str, ...] = ("R", "S"))
     then driver code. GridPosition is the running order on the first lap
     that has one. DriverNumber and Team are the last non-null values.
     """
-    race_laps = laps.where(F.col("Session").isin(*sessions))
-    per_car = race_laps.groupBy(*SESSION_KEY, "Driver").agg(
-        F.max("RaceName").alias("RaceName"),
-        F.max("LapNumber").alias("LapsCompleted"),
-        F.max_by("Time", "LapNumber").alias("TotalTime"),
-        _last_non_null("DriverNumber").alias("DriverNumber"),
-        _last_non_null("Team").alias("Team"),
-        F.min_by("Position", F.when(F.col("Position").isNotNull(), F.col("LapNumber"))).alias("GridPosition"),
-    )
+    per_car = _car_measures(laps.where(F.col("Session").isin(*sessions)))
     order = Window.partitionBy(*SESSION_KEY).orderBy(
         F.col("LapsCompleted").desc(), F.col("TotalTime").asc_nulls_last(), F.col("Driver")
     )
