@@ -19,6 +19,7 @@ Round) folders of the replaced rounds.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,16 +91,16 @@ def ingest_store(spark: SparkSession, path: str, feed: DataFrame, calendar: Data
                  season: int = CURRENT_SEASON, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Append the due new rounds to the store at ``path``; returns the rounds added.
 
-    The report (one row per added round, bounded by the feed) is taken before
-    the append; the rows are then written as new files of their (Series,
-    Year) folders. Run again, the store already holds those rounds and
-    nothing is added.
+    The report (one row per added round) is written first, to a folder of
+    the store whose name starts with an underscore, which table scans skip;
+    the rows are then appended as new files of their (Series, Year) folders.
+    Run again, the store already holds those rounds and nothing is added.
     """
     new_rows = due_new_rows(read_store(spark, path), feed, calendar, season, now)
-    report = added_rounds(new_rows)
-    added = spark.createDataFrame(report.collect(), report.schema)
+    report_path = f"{path}/_ingest_reports/{uuid.uuid4().hex}"
+    write_table(added_rounds(new_rows), report_path)
     write_table(new_rows, path, ["Series", "Year"], mode="append")
-    return added
+    return spark.read.parquet(report_path)
 
 
 def replace_store(spark: SparkSession, path: str, feed: DataFrame) -> DataFrame:

@@ -105,8 +105,11 @@ def quali_or_laps(quali: DataFrame, laps: DataFrame) -> DataFrame:
     )
     covered = stored.select("Series", "Year", "Round").distinct()
     q_laps = laps.where(F.col("Session") == "Q").join(covered, ["Series", "Year", "Round"], "left_anti")
-    per_car = q_laps.groupBy("Series", "Year", "Round", "Driver").agg(
-        F.min("LapTime").alias("BestLap"),
+    # Hash-aggregate the laps with the text attributes as keys, then fold the few rows per car.
+    per_value = q_laps.groupBy("Series", "Year", "Round", "Driver", "DriverNumber", "RaceName").agg(
+        F.min("LapTime").alias("BestLap"))
+    per_car = per_value.groupBy("Series", "Year", "Round", "Driver").agg(
+        F.min("BestLap").alias("BestLap"),
         F.max("DriverNumber").alias("DriverNumber"),
         F.max("RaceName").alias("RaceName"),
     ).where(F.col("BestLap").isNotNull())

@@ -15,10 +15,13 @@ from gridcast.sources import load, read_back, run_dir
 
 def testing_measures(laps: DataFrame) -> DataFrame:
     """One row per (Series, Year, Driver) with pace rank, normalised pace and reliability."""
-    per_driver = laps.groupBy("Series", "Year", "Driver").agg(
+    # Hash-aggregate the laps with the team as a key, then fold the few rows per driver.
+    per_team = laps.groupBy("Series", "Year", "Driver", "Team").agg(
+        F.min("LapTime").alias("BestLapTime"), F.count(F.lit(1)).alias("LapsCompleted"))
+    per_driver = per_team.groupBy("Series", "Year", "Driver").agg(
         F.min("Team").alias("Team"),
-        F.min("LapTime").alias("BestLapTime"),
-        F.count(F.lit(1)).alias("LapsCompleted"),
+        F.min("BestLapTime").alias("BestLapTime"),
+        F.sum("LapsCompleted").alias("LapsCompleted"),
     )
     field = Window.partitionBy("Series", "Year")
     rank = Window.partitionBy("Series", "Year").orderBy(F.col("BestLapTime").asc_nulls_last(), "Driver")
