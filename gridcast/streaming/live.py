@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.schemas import LIVE_MESSAGES
-from gridcast.sources import run_dir
+from gridcast.sources import run_dir, write_table
 from gridcast.sources.tables import table_path
 
 SESSION = ["Series", "Year", "Round", "Session"]
@@ -206,6 +206,25 @@ def read_counts(spark: SparkSession, log: str) -> DataFrame:
     return _read_log(spark, log).groupBy(*SESSION, "Topic").agg(F.max("Messages").alias("Messages"))
 
 
+def compact_updates(spark: SparkSession, log: str, out: str, kind: str = "leaderboard") -> str:
+    """Rewrite an update log as one row per key (its current view) at ``out``.
+
+    The logs only grow; a compacted copy reads in time proportional to the
+    number of keys. Streams keep appending to their own log; readers can
+    switch to the compacted copy and read later updates from the log's new
+    batches (batch ids above the compacted ones), since taking the newest
+    row per key is unaffected by rows seen twice.
+    """
+    updates = _read_log(spark, log)
+    if kind == "leaderboard":
+        current = updates.groupBy(*SESSION, "Code").agg(F.max("latest").alias("latest"))
+    else:
+        current = updates.groupBy(*SESSION, "Topic").agg(F.max("Messages").alias("Messages"))
+    batch = updates.agg(F.max("batch_id")).first()[0]
+    write_table(current.withColumn("batch_id", F.lit(batch)), out, ["Series", "Year"])
+    return out
+
+
 def _await(queries) -> None:
     for q in queries if isinstance(queries, list) else [queries]:
         q.awaitTermination()

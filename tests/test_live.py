@@ -68,3 +68,11 @@ def test_json_lines_recording_round_trip(spark, sf0001, scratch):
     LV.record(LV.message_stream(spark, sf0001), f"{scratch}/rec", f"{scratch}/ck", file_format="json").awaitTermination()
     back = LV.read_recording(spark, f"{scratch}/rec", "json")
     assert back.exceptAll(msgs).count() == 0 and msgs.exceptAll(back).count() == 0
+
+
+def test_compacted_log_keeps_the_current_view(spark, sf001, scratch):
+    LV.live_leaderboard(spark, sf001, scratch)
+    compact = LV.compact_updates(spark, f"{scratch}/updates", f"{scratch}/compact")
+    a = LV.read_leaderboard(spark, f"{scratch}/updates")
+    b = LV.read_leaderboard(spark, compact)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
