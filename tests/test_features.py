@@ -36,6 +36,7 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def _results(spark, rows):
+    # Made-up result rows for the test, one driver or team at a time.
     t = dt.datetime(2026, 1, 1)
     full = [(1, y, name, rnd, num, code, code.lower(), team, grid, pos, pts, "Finished", None, t)
             for (y, rnd, name, num, code, team, grid, pos, pts) in rows]

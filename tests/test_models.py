@@ -76,6 +76,7 @@ def test_lasso_reaches_the_minimum(spark, sf001):
 
 
 def test_linear_solvers_on_a_planted_signal():
+    # Made-up data with a known linear signal.
     rng = np.random.default_rng(0)
     x = rng.normal(size=(500, 3))
     y = 3 + x @ np.array([2.0, 0.0, -1.0]) + rng.normal(scale=0.01, size=500)

@@ -40,6 +40,7 @@ def test_valid_finishes_schema(spark, sf0001):
 
 
 def test_latest_fetch_picks_newest_and_breaks_ties(spark):
+    # Made-up fetches of one car in one race, including an exact copy.
     from gridcast.schemas import RESULTS
     import datetime as dt
 
@@ -57,6 +58,7 @@ def test_latest_fetch_picks_newest_and_breaks_ties(spark):
 
 
 def test_lenient_place_text(spark):
+    # Made-up place texts, deliberately dirty.
     from gridcast.schemas import RESULTS
     import datetime as dt
 

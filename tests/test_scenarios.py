@@ -75,6 +75,7 @@ def test_final_positions_are_permutations(spark, sf01):
 
 
 def test_new_driver_tiers(spark):
+    # Made-up entries of three drivers without any race history.
     from gridcast.schemas import CALENDAR, DRIVERS, RESULTS
 
     entries = spark.createDataFrame(

@@ -10,6 +10,7 @@ from gridcast.schemas import LAPS, RESULT_KEY
 
 
 def test_hot_copy_group_is_combined_map_side(spark):
+    # Made-up results: one key fetched 150,000 times among 200,000 rows.
     n = 200_000
     ids = spark.range(n)
     hot = F.col("id") < 150_000
@@ -36,6 +37,7 @@ def test_hot_copy_group_is_combined_map_side(spark):
 
 
 def test_hot_driver_laps_are_reduced_before_the_shuffle(spark):
+    # Made-up laps: one car holds 90 % of all laps of a session.
     n = 100_000
     laps = spark.range(n).select(
         F.lit(1).cast("bigint").alias("Series"), F.lit(2026).alias("Year"), F.lit(1).alias("Round"),

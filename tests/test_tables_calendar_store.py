@@ -49,6 +49,7 @@ def test_sprint_table_shape(spark, sf001):
 
 
 def test_pace_normalisation_edges(spark):
+    # Made-up testing laps: a spread field and a field with equal times and one untimed driver.
     rows = [(1, 2026, 1, d, "T", 1, t, "S") for d, t in [("A", 80.0), ("B", 90.0), ("C", 100.0)]]
     rows += [(2, 2026, 1, d, "T", 1, 90.0, "S") for d in ["A", "B"]] + [(2, 2026, 1, "C", "T", 1, None, "S")]
     from gridcast.schemas import TESTING_LAPS
