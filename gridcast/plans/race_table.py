@@ -25,7 +25,7 @@ from gridcast.functions import int_text, is_sprint_name, position_number, season
 from gridcast.operators import expanding_past, fill_with_group_median, rolling_mean, standardise_columns
 from gridcast.plans.drivers import result_order
 from gridcast.plans.qualifying import RACE_QUALI_JOIN_SQL, attach_quali, attach_quali_numbers
-from gridcast.plans.results import CLASSIFIED_BASE, classified, latest_results
+from gridcast.plans.results import CLASSIFIED_BASE, classified, latest_cte, latest_results
 from gridcast.plans.venues import NO_HISTORY_BEST, spread
 from gridcast.schemas import MAX_POSITION, RACE_DEFAULT_WEIGHT, RACE_FEATURES, YEAR_WEIGHTS
 from gridcast.sources import checkpointed, load
@@ -189,3 +189,71 @@ SELECT Series, Year, Round, RaceName, DriverCode, Position,
        CASE WHEN sq > 0 THEN (QualifyingPosition - mq) / sq ELSE 0 END AS QualifyingPosition_z,
        CASE WHEN sp > 0 THEN (Points - mp) / sp ELSE 0 END AS Points_z
 FROM f, s"""
+
+
+def _race_table_sql() -> str:
+    from gridcast.plans.drivers import CAREER_STATS_CTE, RESULT_ORDER_SQL
+
+    def roll(col: str, rows: int) -> str:
+        return (f"avg({col}) OVER (PARTITION BY Series, DriverName ORDER BY {RESULT_ORDER_SQL} "
+                f"ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW)")
+
+    def past(expr: str, part: str) -> str:
+        return (f"{expr} OVER (PARTITION BY {part}, RaceName ORDER BY {RESULT_ORDER_SQL} "
+                "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+
+    def whole(expr: str, part: str) -> str:
+        return f"{expr} OVER (PARTITION BY {part})"
+
+    points_like = [c for c in RACE_FEATURES if "Points" in c]
+    filled = ",\n       ".join(
+        f"coalesce({c}, 0) AS {c}" if c in points_like
+        else f"coalesce({c}, median({c}) OVER (PARTITION BY Series)) AS {c}"
+        for c in RACE_FEATURES)
+    base = RACE_QUALI_JOIN_SQL.replace(
+        "SELECT v.Series, v.Year, v.Round, v.RaceName", "SELECT v.IsSprint, v.Series, v.Year, v.Round, v.RaceName", 1)
+    windows = {
+        "Position_Rolling_3": roll("Position", 3), "Position_Rolling_5": roll("Position", 5),
+        "Position_Rolling_10": roll("Position", 10), "GridPosition_Rolling_3": roll("GridPosition", 3),
+        "GridPosition_Rolling_5": roll("GridPosition", 5), "Points_Rolling_3": roll("Points", 3),
+        "Points_Rolling_5": roll("Points", 5), "PositionsGained_Rolling_3": roll("PositionsGained", 3),
+        "PositionsGained_Rolling_5": roll("PositionsGained", 5), "RecentForm": roll("Position", 3),
+        "TeamYearPoints": whole("sum(Points)", "Series, Year, Team"),
+        "TeamYearAvgPosition": whole("avg(Position)", "Series, Year, Team"),
+        "TeamRaceAvgPosition": whole("avg(Position)", "Series, Year, Round, Team"),
+        "CircuitAvgPosition": whole("avg(Position)", "Series, DriverName, RaceName"),
+        "CircuitBestPosition": whole("min(Position)", "Series, DriverName, RaceName"),
+        "CircuitRacesCount": whole("count(*)", "Series, DriverName, RaceName"),
+        "past_avg": past("avg(Position)", "Series, DriverCode"),
+        "past_best": past("min(Position)", "Series, DriverCode"),
+        "DriverTrackRaces": past("count(Position)", "Series, DriverCode"),
+        "past_sd": past("stddev_samp(Position)", "Series, DriverCode"),
+        "team_past": past("avg(Position)", "Series, Team"),
+    }
+    window_sql = ",\n         ".join(f"{expr} AS {name}" for name, expr in windows.items())
+    return ("WITH base AS (" + base + "),\n" + latest_cte() + ",\n" + CAREER_STATS_CTE + """,
+t AS (SELECT DISTINCT ON (Series, Team) Series, Team, ChampionshipsWon, YearsInSeries FROM teams),
+w AS (SELECT *, GridPosition - Position AS PositionsGained FROM base),
+x AS (SELECT *, """ + window_sql + """ FROM w),
+f AS (
+  SELECT x.Series, x.Year, x.Round, x.RaceName, x.DriverName, x.DriverCode, x.Team, x.Position,
+         x.GridPosition, x.QualifyingPosition, x.Position_Rolling_3, x.Position_Rolling_5, x.Position_Rolling_10,
+         x.GridPosition_Rolling_3, x.GridPosition_Rolling_5, x.Points_Rolling_3, x.Points_Rolling_5,
+         x.PositionsGained_Rolling_3, x.PositionsGained_Rolling_5, x.RecentForm,
+         s.AvgFinishPosition, s.AvgGridPosition, s.TotalPoints, s.BestFinish,
+         x.TeamYearPoints, x.TeamYearAvgPosition, x.TeamRaceAvgPosition,
+         coalesce(t.ChampionshipsWon, 0) AS ChampionshipsWon, t.YearsInSeries AS YearsInSeries,
+         x.CircuitAvgPosition, x.CircuitBestPosition, x.CircuitRacesCount,
+         coalesce(x.past_avg, s.AvgFinishPosition) AS DriverTrackAvg,
+         coalesce(x.past_best, 20) AS DriverTrackBest, x.DriverTrackRaces,
+         coalesce(x.team_past, x.TeamYearAvgPosition) AS TeamTrackAvg,
+         CASE WHEN x.DriverTrackRaces >= 3 THEN x.past_sd ELSE 5.0 END AS DriverTrackConsistency,
+         CASE x.Year WHEN 2025 THEN 2.5 WHEN 2024 THEN 1.5 WHEN 2023 THEN 0.5 ELSE 0.5 END AS RecencyWeight
+  FROM x LEFT JOIN stats s ON x.Series = s.Series AND x.DriverName = s.DriverName
+  LEFT JOIN t ON x.Series = t.Series AND x.Team = t.Team)
+SELECT Series, Year, Round, RaceName, DriverName, DriverCode, Team, Position,
+       """ + filled + """
+FROM f""")
+
+
+RACE_FEATURE_TABLE_SQL = _race_table_sql()

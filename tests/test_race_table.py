@@ -15,6 +15,7 @@ CASES = [
     (RT.recency_weight, RT.RECENCY_WEIGHT_SQL),
     (RT.median_fill, RT.MEDIAN_FILL_SQL),
     (RT.standardise, RT.STANDARDISE_SQL),
+    (RT.race_feature_table, RT.RACE_FEATURE_TABLE_SQL),
 ]
 
 
