@@ -165,3 +165,45 @@ FROM r)
 SELECT Series, Year, Round, RaceName, DriverCode, TeamYearAvgPosition, TeamYearPoints, CircuitAvgPosition,
        RecencyWeight
 FROM m WHERE pos IS NOT NULL AND GridPosition IS NOT NULL"""
+
+
+def _sprint_table_sql() -> str:
+    def whole(expr: str, part: str = "Series, DriverName") -> str:
+        return f"{expr} OVER (PARTITION BY {part})"
+
+    features = {
+        "GridPosition_Weighted": "1.5 * GridPosition",
+        "QualifyingPerformance": "11 - GridPosition / (" + whole("avg(GridPosition)") + " + 0.1)",
+        "FirstLapGain_Rolling3": _roll("gain", 3),
+        "OvertakingScore": "2 * " + whole("avg(gain)"),
+        "ConsistencyScore": "1 / (" + whole("stddev_samp(pos)") + " + 1)",
+        "SprintRacePace": _roll("gain", 5),
+        "AggressiveScore": whole("avg(CASE WHEN gain > 0 THEN 1.0 ELSE 0.0 END)"),
+        "GridPosition": "GridPosition",
+        "QualifyingPosition": "QualifyingPosition",
+        "Experience": "Year - " + whole("min(Year)"),
+        "CareerAvgPosition": whole("avg(pos)"),
+        "Position_Rolling_3": _roll("pos", 3),
+        "Position_Rolling_5": _roll("pos", 5),
+        "TeamYearAvgPosition": whole("avg(pos)", "Series, Year, Team"),
+        "TeamYearPoints": "coalesce(" + whole("sum(Points)", "Series, Year, Team") + ", 0)",
+        "CircuitAvgPosition": whole("avg(pos)", "Series, DriverName, RaceName"),
+        "RecencyWeight": "CASE Year WHEN 2025 THEN 2.5 WHEN 2024 THEN 1.5 WHEN 2023 THEN 0.5 ELSE 1.0 END",
+    }
+    measured = ",\n       ".join(f"CAST({expr} AS DOUBLE) AS {name}" for name, expr in features.items())
+    filled = ", ".join(f"coalesce({c}, 0) AS {c}" for c in SPRINT_FEATURES)
+    return f"""WITH {_ROWS_CTE},
+n AS (SELECT DISTINCT Series, DriverCode, DriverName FROM race_results),
+q AS (SELECT q.Series, q.Year, q.RaceName, n.DriverName, min(q.QualifyingPosition) AS qp
+      FROM quali_results q JOIN n ON q.Series = n.Series AND q.DriverCode = n.DriverCode GROUP BY ALL),
+g AS (SELECT r.*, coalesce(q.qp, r.GridPosition) AS QualifyingPosition, r.GridPosition - r.pos AS gain
+      FROM r LEFT JOIN q ON r.Series = q.Series AND r.Year = q.Year AND r.RaceName = q.RaceName
+                        AND r.DriverName = q.DriverName),
+m AS (SELECT Series, Year, Round, RaceName, DriverCode, DriverName, pos AS Position, IsSprintRace,
+       {measured}
+      FROM g)
+SELECT Series, Year, Round, RaceName, DriverCode, DriverName, Position, {filled}, IsSprintRace
+FROM m WHERE Position IS NOT NULL AND GridPosition IS NOT NULL AND IsSprintRace = 1"""
+
+
+SPRINT_FEATURE_TABLE_SQL = _sprint_table_sql()

@@ -18,6 +18,7 @@ from tests.oracle import assert_matches_sql
 CASES = [
     (S.sprint_driver_windows, S.SPRINT_DRIVER_WINDOWS_SQL),
     (S.sprint_team_circuit, S.SPRINT_TEAM_CIRCUIT_SQL),
+    (S.sprint_feature_table, S.SPRINT_FEATURE_TABLE_SQL),
     (TS.testing_features, TS.TESTING_FEATURES_SQL),
     (TS.testing_placeholder, TS.TESTING_PLACEHOLDER_SQL),
     (C.calendar_status, C.CALENDAR_STATUS_SQL),
