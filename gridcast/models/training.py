@@ -45,7 +45,7 @@ from gridcast.sources import load, read_back, run_dir, write_table
 LABEL = "Position"
 SEED = 42
 TEST_SHARE = 0.2
-# Test error the reference project quotes for its main model; the sprint model is compared with it.
+# Quoted test error of the main race model; the sprint model is compared with it.
 QUOTED_MAIN_MAE = 1.27
 STANDARDISED_INPUTS = ["GridPosition_z", "QualifyingPosition_z", "Points_z"]
 
