@@ -77,3 +77,19 @@ def test_standings_are_gapless(spark, sf001):
     for df in (ST.season_standings(spark, sf001), ST.team_season_standings(spark, sf001)):
         bad = df.groupBy("Series", "Year").agg(F.count("*").alias("n"), F.max("Standing").alias("m")).where("n <> m")
         assert df.count() > 0 and bad.count() == 0
+
+
+def test_points_derived_for_a_race_stored_without_points(spark):
+    import datetime as dt
+
+    from gridcast.schemas import RESULTS
+
+    # Made-up race of twelve cars stored with zero points everywhere, and one normal race.
+    t = dt.datetime(2026, 1, 1)
+    zero = [(1, 2026, "A Grand Prix", 1, str(i), f"C{i:02d}", f"N{i}", "T", 1.0, str(i), 0.0, "Finished", None, t)
+            for i in range(1, 13)]
+    normal = [(1, 2026, "B Grand Prix", 2, "1", "C01", "N1", "T", 1.0, "1", None, "Finished", None, t)]
+    out = R.fill_missing_points(spark.createDataFrame(zero + normal, RESULTS)).orderBy("Round", "Position").collect()
+    assert [r["Points"] for r in out[:12]] == [25.0, 18.0, 15.0, 12.0, 10.0, 8.0, 6.0, 4.0, 2.0, 1.0, 0.0, 0.0]
+    assert all(r["PointsDerived"] for r in out[:12])
+    assert out[12]["Points"] == 25.0 and out[12]["PointsDerived"]
