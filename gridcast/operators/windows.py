@@ -29,8 +29,3 @@ def rolling_mean(col: str | Column, partition: Sequence[str], order: Sequence[Co
 def expanding_past(partition: Sequence[str], order: Sequence[Column | str]):
     """Window over every strictly earlier row of the partition."""
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def whole_partition(partition: Sequence[str]):
-    """Unordered window over the whole partition."""
-    return Window.partitionBy(*partition)

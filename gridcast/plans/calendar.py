@@ -27,7 +27,8 @@ def _hours(h: int):
     return F.make_dt_interval(F.lit(0), F.lit(h))
 
 
-def _now(now: dt.datetime) -> F.Column:
+def utc_instant(now: dt.datetime) -> F.Column:
+    """A naive UTC datetime as a timestamp literal, whatever the session time zone."""
     return F.try_to_timestamp(F.lit(now.strftime("%Y-%m-%d %H:%M:%S") + " +0000"), F.lit("yyyy-MM-dd HH:mm:ss Z"))
 
 
@@ -67,7 +68,7 @@ def finished_recently(calendar: DataFrame, now: dt.datetime, season: int = CURRE
     midnight = utc_midnight("date")
     est = availability(calendar).select("Series", "Year", "Round", "EarliestAt", "LatestAt")
     recent = calendar.where(
-        (F.col("Year") == season) & (midnight > _now(now) - _hours(3)) & (midnight < _now(now))
+        (F.col("Year") == season) & (midnight > utc_instant(now) - _hours(3)) & (midnight < utc_instant(now))
     ).select("Series", "Year", F.col("round").alias("Round"), F.col("name").alias("RaceName"))
     return recent.join(est, ["Series", "Year", "Round"]).select(
         "Series", "Round", "RaceName", "EarliestAt", "LatestAt")
@@ -75,7 +76,7 @@ def finished_recently(calendar: DataFrame, now: dt.datetime, season: int = CURRE
 
 def completed_rounds(calendar: DataFrame, now: dt.datetime, season: int = CURRENT_SEASON) -> DataFrame:
     """Rounds of ``season`` whose results are available at ``now``."""
-    return calendar.where((F.col("Year") == season) & (available_at() <= _now(now)))
+    return calendar.where((F.col("Year") == season) & (available_at() <= utc_instant(now)))
 
 
 def latest_completed(calendar: DataFrame, now: dt.datetime = DEFAULT_NOW,

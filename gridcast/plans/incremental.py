@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions import position_number
-from gridcast.plans.calendar import DEFAULT_NOW, available_at, _now
+from gridcast.plans.calendar import DEFAULT_NOW, available_at, utc_instant
 from gridcast.schemas import CURRENT_SEASON, RESULTS
 from gridcast.sources import load, read_back, run_dir, write_table
 
@@ -42,7 +42,7 @@ def latest_fetch_rows(feed: DataFrame) -> DataFrame:
 def due_new_rows(store: DataFrame, feed: DataFrame, calendar: DataFrame,
                  season: int = CURRENT_SEASON, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Feed rows to add: due, newer than the store's last round, latest fetch, numeric place."""
-    due = calendar.where((F.col("Year") == season) & (available_at() <= _now(now))).select(
+    due = calendar.where((F.col("Year") == season) & (available_at() <= utc_instant(now))).select(
         "Series", "Year", F.col("round").alias("Round")).distinct()
     stored = store.where(F.col("Year") == season).groupBy("Series").agg(F.max("Round").alias("__max_round"))
     candidates = feed.where(F.col("Year") == season).join(due, ROUND_KEY, "left_semi")

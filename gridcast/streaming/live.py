@@ -132,6 +132,11 @@ def message_counts(messages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def _triggered(writer, available_now: bool):
+    """Run to the end of the available input and stop, or keep polling every ten seconds."""
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+
+
 def record(messages: DataFrame, table: str, checkpoint: str, available_now: bool = True,
            file_format: str = "parquet"):
     """Append every message, unchanged, to the recording table (exactly once per message).
@@ -141,8 +146,7 @@ def record(messages: DataFrame, table: str, checkpoint: str, available_now: bool
     """
     writer = messages.writeStream.format(file_format).option("checkpointLocation", checkpoint) \
         .option("timestampFormat", JSON_TIMESTAMP).partitionBy("Series", "Year").outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(table)
+    return _triggered(writer, available_now).start(table)
 
 
 def read_recording(spark: SparkSession, table: str, file_format: str = "parquet") -> DataFrame:
@@ -160,8 +164,7 @@ def parse_to_tables(messages: DataFrame, parsed_table: str, quarantine_table: st
     for df, table, name in [(typed_timing(parsed), parsed_table, "parsed"),
                             (quarantined(parsed), quarantine_table, "quarantine")]:
         w = df.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/{name}")
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-        queries.append(w.start(table))
+        queries.append(_triggered(w, available_now).start(table))
     return queries
 
 
@@ -176,16 +179,14 @@ def keep_leaderboard(messages: DataFrame, log: str, checkpoint: str, available_n
     """Keep the newest timing message per session and driver; changed rows go to the update log."""
     w = latest_positions(messages).writeStream.outputMode("update") \
         .option("checkpointLocation", checkpoint).foreachBatch(_append_updates(log))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    return _triggered(w, available_now).start()
 
 
 def keep_counts(messages: DataFrame, log: str, checkpoint: str, available_now: bool = True):
     """Keep running message counts per session and topic; changed counts go to the update log."""
     w = message_counts(messages).writeStream.outputMode("update") \
         .option("checkpointLocation", checkpoint).foreachBatch(_append_updates(log))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    return _triggered(w, available_now).start()
 
 
 def _read_log(spark: SparkSession, log: str) -> DataFrame:
