@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.text import documents, saved
+from gridcast.llm.text import documents, saved, small
 from gridcast.sources.tables import table_path
 
 SHINGLE = 5
@@ -22,7 +22,6 @@ BITS = 64
 # Weighted sets 80 % alike differ in 10 of 64 SimHash bits on average, and in
 # more than 20 about once in five thousand times.
 RADIUS = 20
-BROADCAST_ROWS = 500_000  # of two longs and two ints: at most about 20 MB
 
 
 def shingles(text: Column) -> Column:
@@ -74,18 +73,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80, radius:
     items = saved(benchmark.select("item_id", shingles(F.col("text")).alias("hashes")).where(F.size("hashes") > 0)
                   .withColumn("fingerprint", simhash(F.col("hashes"))), "benchmark_leaks")
     known = items.select("item_id", F.size("hashes").alias("m"), F.posexplode("hashes").alias("at", "hash"))
-    if known.count() <= BROADCAST_ROWS:
-        known = F.broadcast(known)
     text = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     places = text.select("doc_id", "text_hash", F.posexplode(shingles(F.col("text"))).alias("place", "hash"))
-    starts = (places.join(known, "hash").groupBy("doc_id", "text_hash", "item_id", "m", (F.col("place") - F.col("at")).alias("start"))
+    starts = (places.join(small(known), "hash").groupBy("doc_id", "text_hash", "item_id", "m", (F.col("place") - F.col("at")).alias("start"))
               .count().groupBy("doc_id", "text_hash", "item_id", "m")
               .agg(F.sum("count").alias("hits"), F.collect_set("start").alias("starts"))
               .where(100 * F.col("hits") >= percent * F.col("m")))
     wanted = saved(starts.groupBy("doc_id", "text_hash").agg(
-        F.collect_set(F.struct("m", "starts")).alias("laid")), "benchmark_leaks").alias("w")
+        F.collect_set(F.struct("m", "starts")).alias("laid")), "benchmark_leaks")
 
-    again = text.alias("t").join(wanted, F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")) & (
+    again = text.alias("t").join(small(wanted, 200_000).alias("w"), F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")) & (
         F.col("t.text_hash") == F.col("w.text_hash")))
     found = again.select("t.doc_id", "t.text_hash", shingles(F.col("text")).alias("all"), F.explode("laid").alias("laid"))
     begin = F.greatest(F.lit(0), F.least(F.col("start"), F.size("all") - F.col("m")))
@@ -110,8 +107,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80, radius:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; columns stay."""
-    leaks = find_leaks(docs, benchmark).select("doc_id", "text_hash").distinct().alias("leak")
-    return docs.alias("d").join(leaks, F.col("d.doc_id").eqNullSafe(F.col("leak.doc_id")) & (
+    leaks = saved(find_leaks(docs, benchmark).select("doc_id", "text_hash").distinct(), "benchmark_leaks")
+    return docs.alias("d").join(small(leaks).alias("leak"), F.col("d.doc_id").eqNullSafe(F.col("leak.doc_id")) & (
         F.xxhash64("d.text") == F.col("leak.text_hash")), "left_anti")
 
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.text import Memo, documents, map_texts, saved
+from gridcast.llm.text import Memo, documents, map_texts, saved, small
 
 SKETCH = tuple(f"s{i}" for i in range(8))  # 512 parity bits
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -140,7 +140,7 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
         return lambda texts: list(zip(*map(one, texts), strict=True))
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
+    texts = docs.select("doc_id", "text").join(small(saved(wanted, "near_copies")), "doc_id")
     # A repeated doc_id may bring another text along; the set computed here tells.
     made = map_texts(texts, ["set_id"], "own bigint, shingles array<bigint>", setup)
     return made.where("own = set_id").select("set_id", "shingles").dropDuplicates(["set_id"])

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -34,6 +35,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast if it holds at most ``most_rows`` rows, else as it is.
+
+    For narrow, stored tables; without the mark a join shuffles both sides.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     step = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
     for at in range(0, batch.num_rows, step):
