@@ -14,10 +14,11 @@ from __future__ import annotations
 import heapq
 import os
 import re
-import zlib
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast.llm.text import documents, map_texts
 
@@ -149,7 +150,6 @@ class PieceModel:
             unit, symbol = unit[going], symbol[going]
         alive[last] = False
         places = np.flatnonzero(alive)
-        ids = np.full(len(places), -1, np.int64)
         length = after[places] - places
         ids = table[places, length - 1].astype(np.int64)
         edge = np.searchsorted(places, np.r_[first, len(text)])
@@ -193,6 +193,12 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, units)) for units in cut]
 
 
+@cache
+def encoder(model_file: str) -> Encoder:
+    """The encoder of a model file, kept for the life of the Python worker."""
+    return Encoder(PieceModel(model_file))
+
+
 def encode_documents(docs: DataFrame, model_file: str, keep: list[str]) -> DataFrame:
     """``n_tokens``, ``ids`` (little-endian 32-bit) and ``decoded_same`` of every whole text.
 
@@ -200,8 +206,8 @@ def encode_documents(docs: DataFrame, model_file: str, keep: list[str]) -> DataF
     empty texts have no ids.
     """
     def setup():
-        model = PieceModel(model_file)
-        encode = Encoder(model)
+        encode = encoder(model_file)
+        model = encode.model
 
         def work(texts: list) -> list:
             made = encode(texts)
@@ -221,7 +227,5 @@ def default_model() -> str:
 
 def piece_report(spark: SparkSession, tables: str, model_file: str | None = None) -> DataFrame:
     """Token count, checksum of the ids and round-trip result of every document."""
-    from pyspark.sql import functions as F
-
     encoded = encode_documents(documents(spark, tables), model_file or default_model(), ["doc_id"])
     return encoded.select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"), "decoded_same")

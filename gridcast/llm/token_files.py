@@ -16,6 +16,7 @@ import uuid
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -147,10 +148,12 @@ class Shard:
         return level
 
 
+@cache
 def encoder(path: str):
     """A function from a text to the little-endian 32-bit ids of the tokenizer file at ``path``.
 
-    The tokenizer must never join characters across a space or line end, as
+    It is kept for the life of the Python worker, so later tasks know the words
+    of earlier ones. The tokenizer must never join characters across a space or line end, as
     one that drops white space does. Pieces between them are encoded once and kept.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -159,8 +162,16 @@ def encoder(path: str):
     tokenizer = Tokenizer.from_file(path)
     model = tokenizer.model
 
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
     def whole(piece: str) -> bytes:
-        return np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        if any(t in piece for t in special):
+            ids = tokenizer.encode(piece, add_special_tokens=False).ids
+        else:
+            # The tokenizer's own steps, without the alignment it would also keep.
+            ids = [t.id for part, _ in split(normalize(piece)) for t in model.tokenize(part)]
+        return np.array(ids, "<u4").tobytes()
 
     def word_ids(word: str) -> bytes:
         return np.array([t.id for t in model.tokenize(word)], "<u4").tobytes()
@@ -252,7 +263,8 @@ def read_tokens(files: DataFrame) -> DataFrame:
                     "ids_crc32": pa.array([zlib.crc32(raw[4 * b:4 * e])
                                            for b, e in zip(begins, shard.ends, strict=True)], pa.int64())})
 
-    return files.repartition("file").mapInArrow(
+    # A given number of partitions, because the list is tiny but the files are not.
+    return files.repartition(max(1, len(sums)), "file").mapInArrow(
         work, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
