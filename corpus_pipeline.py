@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm import benchmark_leaks, graded_quality, near_copies, personal_data, pieces
-from gridcast.llm.text import documents, saved
+from gridcast.llm.text import documents, saved, small
 from gridcast.sources.tables import table_path
 
 
@@ -24,12 +24,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near copies; a repeated row stays once.
 
-    Documents without an id cannot be told apart by it and all stay.
+    Rows that share an id but not a text stay together, if one of them names
+    its group. Documents without an id cannot be named and all stay.
     """
-    chosen = near_copies.near_copies(docs).where("component_id = doc_id").select("doc_id").distinct()
-    named = docs.join(chosen, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
-    once = named.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
-    return once.unionByName(docs.where("doc_id is null"))
+    groups = near_copies.near_copies(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.bool_or(F.col("component_id") == F.col("doc_id")).alias("first"))
+    copies = small(saved(groups.where("not first").select("doc_id"), "corpus_pipeline"))
+    kept = docs.join(copies, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
+    # Only rows that do repeat are worth sorting by their texts.
+    repeated = small(saved(docs.where("doc_id is not null").groupBy("doc_id", F.xxhash64("text").alias("_text"))
+                           .count().where("count > 1").select("doc_id", "_text"), "corpus_pipeline"))
+    once = kept.join(repeated, ["doc_id", "_text"], "left_semi").dropDuplicates(["doc_id", "_text"])
+    return kept.join(repeated, ["doc_id", "_text"], "left_anti").unionByName(once).select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -9,9 +9,9 @@ sketched per size band, once for their own band and once for the one below.
 
 Agreeing sets are filtered with a fixed-size parity sketch, whose Hamming
 distance never exceeds the number of differing shingles, and then compared
-exactly. In each block group the sets are first compared with one pivot; the
-groups that still hold several components are then searched in full, leaving
-out pairs already connected. So a group of copies costs a few comparisons per
+exactly. Each set is first compared with one pivot, the smallest set of its
+block groups that shares most blocks with it; the groups that still hold several
+components are then searched in full, leaving out pairs already connected. So a group of copies costs a few comparisons per
 member, and no link between components is lost.
 """
 
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from gridcast.llm.text import Memo, documents, map_texts, saved, small
 
 SKETCH = tuple(f"s{i}" for i in range(8))  # 512 parity bits
+WIDE_FROM = 500  # larger sets fill those up, and get 8192 more
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -98,14 +99,18 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
         def one(text: str | None) -> tuple:
             found = shingles(text)
             if not len(found):
-                return 0, None, *[0] * len(SKETCH)
+                return 0, None, None, *[0] * len(SKETCH)
             odd = np.bincount((found & np.uint64(511)).astype(np.int64), minlength=512).astype(np.uint8) & 1
-            return (len(found), xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63),
+            wide = None
+            if len(found) > WIDE_FROM:
+                places = (found >> np.uint64(20) & np.uint64(8191)).astype(np.int64)
+                wide = np.packbits(np.bincount(places, minlength=8192).astype(np.uint8) & 1).view(np.int64)
+            return (len(found), xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63), wide,
                     *np.packbits(odd).view(np.int64).tolist())
 
         return lambda texts: list(zip(*map(one, texts), strict=True))
 
-    return map_texts(docs, ["doc_id"], "n bigint, set_id bigint, " + ", ".join(f"{s} bigint" for s in SKETCH), setup)
+    return map_texts(docs, ["doc_id"], "n bigint, set_id bigint, wide array<bigint>, " + ", ".join(f"{s} bigint" for s in SKETCH), setup)
 
 
 def block_index(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -176,6 +181,18 @@ def _may_reach(a: str, b: str, percent: int) -> Column:
             & (distance * (100 + percent) <= (n + m) * (100 - percent)))
 
 
+def _filtered(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of large sets that their wide sketches allow, and all others."""
+    wide = sketches.where("wide is not null")
+    left = wide.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("wide").alias("wide_a"))
+    right = wide.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("wide").alias("wide_b"))
+    distance = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                           F.lit(0), lambda s, x: s + x)
+    allowed = distance * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    return pairs.join(left, "a", "left").join(right, "b", "left").where(
+        F.coalesce(allowed, F.lit(True))).select("a", "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets reach the similarity."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
@@ -200,12 +217,16 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     shared = saved(index.where("pivot <> last").select("key", "set_id", "pivot"), "near_copies")
     known_sets = shared.select("set_id").distinct()
     sketches = saved(rows.join(known_sets, "set_id").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), *[F.first(s).alias(s) for s in SKETCH]), "near_copies")
-
-    pairs = shared.where("set_id <> pivot").select(F.col("set_id").alias("a"), F.col("pivot").alias("b")).distinct()
-    pairs = saved(pairs.join(sketches.alias("x"), F.col("a") == F.col("x.set_id"))
-                  .join(sketches.alias("y"), F.col("b") == F.col("y.set_id"))
-                  .where(_may_reach("x", "y", percent)).select("a", "b"), "near_copies")
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("wide").alias("wide"),
+        *[F.first(s).alias(s) for s in SKETCH]), "near_copies")
+
+    # Each set is first compared with the pivot it shares most blocks with.
+    pairs = (shared.where("set_id <> pivot").groupBy(F.col("set_id").alias("a"), F.col("pivot").alias("b")).count()
+             .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+    narrow = sketches.drop("doc_id", "wide")
+    pairs = pairs.join(narrow.alias("x"), F.col("a") == F.col("x.set_id")).join(
+        narrow.alias("y"), F.col("b") == F.col("y.set_id")).where(_may_reach("x", "y", percent)).select("a", "b")
+    pairs = saved(_filtered(saved(pairs, "near_copies"), sketches, percent), "near_copies")
     ends = pairs.select("a").union(pairs.select("b")).distinct()
     sets = saved(shingle_sets(docs, sketches.join(ends, sketches["set_id"] == ends["a"]).select("doc_id", "set_id"), size),
                  "near_copies")
@@ -216,10 +237,11 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         "component", F.coalesce("component", "set_id"))
     mixed = members.withColumns({"low": F.min("component").over(span), "high": F.max("component").over(span)}).where(
         "low <> high").select("key", "set_id", "component")
-    mixed = saved(mixed.join(sketches.drop("doc_id"), "set_id"), "near_copies")
+    mixed = saved(mixed.join(sketches.drop("doc_id", "wide"), "set_id"), "near_copies")
     rest = mixed.alias("x").join(mixed.alias("y"), (F.col("x.key") == F.col("y.key")) & (
         F.col("x.component") < F.col("y.component")) & _may_reach("x", "y", percent))
     rest = saved(rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(), "near_copies")
+    rest = saved(_filtered(rest, sketches, percent), "near_copies")
     if rest.limit(1).count():
         ends = rest.select("a").union(rest.select("b")).distinct()
         missing = ends.join(sets, ends["a"] == sets["set_id"], "left_anti")
