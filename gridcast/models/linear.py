@@ -102,6 +102,22 @@ def solve_lasso(m: Moments, alpha: float, tol: float = 1e-13, max_iter: int = 10
     return b, float(my - mx @ b)
 
 
+def solve_standardised(solve, m: Moments, alpha: float) -> tuple[np.ndarray, float]:
+    """``solve`` on inputs standardised by ``m``'s own mean and spread, for the inputs as given.
+
+    A fit on some folds then depends on no row outside them, however the
+    inputs were scaled before.
+    """
+    mean = m.sx / m.n
+    spread = np.sqrt(np.maximum(np.diag(m.sxx) / m.n - mean * mean, 0))
+    spread[spread < 1e-12] = np.inf
+    scaled = Moments(m.n, np.zeros_like(mean), m.sy, (m.sxx - m.n * np.outer(mean, mean)) / np.outer(spread, spread),
+                     (m.sxy - mean * m.sy) / spread)
+    coef, intercept = solve(scaled, alpha)
+    coef = coef / spread
+    return coef, float(intercept - mean @ coef)
+
+
 def linear_prediction(features: Sequence[str], coef: Sequence[float], intercept: float) -> Column:
     """``intercept + sum(coef * feature)`` as a column expression."""
     expr = F.lit(float(intercept))

@@ -118,7 +118,7 @@ def rolling_form(finishes: DataFrame, past_only: bool = False) -> DataFrame:
 def driver_career_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Career statistics per driver name, written as the driver statistics table."""
     table = career_stats(load(spark, root, "race_results"))
-    return read_back(spark, table, out or run_dir(spark, "driver_stats"), ["Series"])
+    return read_back(spark, table, out or run_dir(spark, "driver_stats"))
 
 
 def driver_stats_join(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +131,7 @@ def driver_reference(spark: SparkSession, root: str, season: int = CURRENT_SEASO
                      defending_code: str | None = None, out: str | None = None) -> DataFrame:
     """Canonical driver table from the roster records, written as the driver reference table."""
     table = reference(load(spark, root, "drivers"), season, defending_code)
-    return read_back(spark, table, out or run_dir(spark, "driver_reference"), ["Series"])
+    return read_back(spark, table, out or run_dir(spark, "driver_reference"))
 
 
 def drivers_by_team(spark: SparkSession, root: str) -> DataFrame:

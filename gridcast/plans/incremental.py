@@ -80,7 +80,7 @@ def added_rounds(added: DataFrame) -> DataFrame:
     return added.groupBy(*ROUND_KEY).agg(F.count(F.lit(1)).alias("Rows"))
 
 
-# In-place operations on a parquet store partitioned by Series and Year.
+# In-place operations on a parquet store partitioned by Year.
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -93,24 +93,24 @@ def ingest_store(spark: SparkSession, path: str, feed: DataFrame, calendar: Data
 
     The report (one row per added round) is written first, to a folder of
     the store whose name starts with an underscore, which table scans skip;
-    the rows are then appended as new files of their (Series, Year) folders.
+    the rows are then appended as new files of their Year folders.
     Run again, the store already holds those rounds and nothing is added.
     """
     new_rows = due_new_rows(read_store(spark, path), feed, calendar, season, now)
     report_path = f"{path}/_ingest_reports/{uuid.uuid4().hex}"
     write_table(added_rounds(new_rows), report_path)
-    write_table(new_rows, path, ["Series", "Year"], mode="append")
+    write_table(new_rows, path, ["Year"], mode="append")
     return spark.read.parquet(report_path)
 
 
-def replace_store(spark: SparkSession, path: str, feed: DataFrame) -> DataFrame:
-    """Overwrite only the store folders of the feed's rounds; returns the rounds replaced.
+def replace_store(spark: SparkSession, store: DataFrame, path: str, feed: DataFrame) -> DataFrame:
+    """Write the freshest fetch of the feed's rounds to ``path``; returns the store as it now reads.
 
-    The store must be partitioned by Series, Year and Round.
+    The store's own files stay as they are: readers leave out its rows of the
+    rounds that the new batch holds.
     """
-    fresh = latest_fetch_rows(feed).select(*COLUMNS)
-    write_table(fresh, path, ["Series", "Year", "Round"], mode="overwrite")
-    return added_rounds(fresh)
+    fresh = read_back(spark, latest_fetch_rows(feed).select(*COLUMNS), path)
+    return replace(store, fresh)
 
 
 # Jobs: the given stored tables are the store; the updated store is written
@@ -128,27 +128,24 @@ def round_ingest(spark: SparkSession, root: str, season: int = CURRENT_SEASON,
     store, feed, cal = load(spark, root, "race_results"), load(spark, root, "round_feed"), load(spark, root, "calendar")
     base = out or run_dir(spark, "round_ingest")
     added = due_new_rows(store, feed, cal, season, now)
-    write_table(added_rounds(added).coalesce(1), f"{base}/added_rounds")
+    write_table(added_rounds(added), f"{base}/added_rounds")
     updated = store.select(*COLUMNS).unionByName(added)
-    return read_back(spark, updated, f"{base}/results", ["Series", "Year"])
+    return read_back(spark, updated, f"{base}/results", ["Year"])
 
 
 def idempotent_append(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stored results plus the latest fetch of every feed round the store lacks."""
     updated = append_missing(load(spark, root, "race_results"), load(spark, root, "round_feed"))
-    return read_back(spark, updated, out or run_dir(spark, "race_results"), ["Series", "Year"])
+    return read_back(spark, updated, out or run_dir(spark, "race_results"), ["Year"])
 
 
 def round_replace(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stored results with every feed round replaced by its freshest fetch.
 
-    The store is laid out by Series, Year and Round, and the replacement
-    rewrites only the folders of the replaced rounds.
+    Only the replaced rounds are written, as a new batch beside the store.
     """
-    path = out or run_dir(spark, "race_results")
-    write_table(load(spark, root, "race_results"), path, ["Series", "Year", "Round"])
-    replace_store(spark, path, load(spark, root, "round_feed"))
-    return read_store(spark, path)
+    return replace_store(spark, load(spark, root, "race_results"), out or run_dir(spark, "race_results"),
+                         load(spark, root, "round_feed"))
 
 
 # SQL statements (DuckDB dialect), clock parameters at their defaults.

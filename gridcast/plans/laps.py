@@ -111,7 +111,7 @@ def append_missing_sprints(results: DataFrame, laps: DataFrame) -> DataFrame:
 def sprint_append(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stored results plus the lap-derived sprints of rounds with no stored sprint, written as the new table."""
     table = append_missing_sprints(load(spark, root, "race_results"), load(spark, root, "laps"))
-    return read_back(spark, table, out or run_dir(spark, "race_results"), ["Series", "Year"])
+    return read_back(spark, table, out or run_dir(spark, "race_results"), ["Year"])
 
 
 def lap_race_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -123,7 +123,7 @@ def lap_race_results(spark: SparkSession, root: str, out: str | None = None) ->
 def sprint_replace(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stored results with every sprint rebuilt from its laps, written as the new results table."""
     table = replace_sprints(load(spark, root, "race_results"), load(spark, root, "laps"))
-    return read_back(spark, table, out or run_dir(spark, "race_results"), ["Series", "Year"])
+    return read_back(spark, table, out or run_dir(spark, "race_results"), ["Year"])
 
 
 # SQL statements (DuckDB dialect)

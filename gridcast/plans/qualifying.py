@@ -148,9 +148,9 @@ def quali_from_laps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quali_with_fallback(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Qualifying classification per race, written as a table partitioned by series and season."""
+    """Qualifying classification per race, written as a table partitioned by season."""
     table = quali_or_laps(load(spark, root, "quali_results"), load(spark, root, "laps"))
-    return read_back(spark, table, out or run_dir(spark, "quali_results"), ["Series", "Year"])
+    return read_back(spark, table, out or run_dir(spark, "quali_results"), ["Year"])
 
 
 # ---------------------------------------------------------------------------

@@ -48,7 +48,7 @@ def neutral_testing(drivers: DataFrame) -> DataFrame:
 def testing_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Testing measures per driver and season, written as the testing feature table."""
     table = testing_measures(load(spark, root, "testing_laps"))
-    return read_back(spark, table, out or run_dir(spark, "testing_features"), ["Series", "Year"])
+    return read_back(spark, table, out or run_dir(spark, "testing_features"), ["Year"])
 
 
 def testing_placeholder(spark: SparkSession, root: str) -> DataFrame:

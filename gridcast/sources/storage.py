@@ -1,8 +1,8 @@
 """Durable outputs in the cluster's shared folder.
 
-Jobs that must leave a table behind write it as parquet, partitioned by
-``Series`` (and ``Year`` where it exists) so that a later job that touches
-one championship or season reads and rewrites only those folders. Reading
+Jobs that must leave a table behind write it as parquet. Large ones are
+partitioned by ``Year``, so the number of folders does not grow with the
+number of championships; small ones have no partitions. Reading
 the written table back also cuts the lineage of long plans, which keeps a
 lost executor from replaying the whole history.
 """

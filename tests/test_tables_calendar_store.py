@@ -89,7 +89,7 @@ def test_store_updates_are_idempotent(spark, request, which):
 
 def test_in_place_store_updates(spark, sf01, scratch):
     store = os.path.join(scratch, "store")
-    I.write_table(load(spark, sf01, "race_results"), store, ["Series", "Year"])
+    I.write_table(load(spark, sf01, "race_results"), store, ["Year"])
     feed, cal = load(spark, sf01, "round_feed"), load(spark, sf01, "calendar")
     first = I.ingest_store(spark, store, feed, cal)
     assert first.count() > 0
@@ -97,14 +97,16 @@ def test_in_place_store_updates(spark, sf01, scratch):
     second = I.ingest_store(spark, store, feed, cal)
     assert second.count() == 0 and I.read_store(spark, store).count() == after_first
 
-    by_round = os.path.join(scratch, "by_round")
-    I.write_table(load(spark, sf01, "race_results"), by_round, ["Series", "Year", "Round"])
-    untouched = os.path.join(by_round, "Series=1", "Year=2019", "Round=1")
-    assert os.path.isdir(untouched)
-    before = sorted(os.listdir(untouched))
-    I.replace_store(spark, by_round, feed)
-    assert sorted(os.listdir(untouched)) == before
-    assert _rows(I.read_store(spark, by_round)) == _rows(I.replace(load(spark, sf01, "race_results"), feed))
+
+def test_replacing_rounds_leaves_the_store_files_alone(spark, sf01, scratch):
+    store, batch = os.path.join(scratch, "store"), os.path.join(scratch, "batch")
+    I.write_table(load(spark, sf01, "race_results"), store, ["Year"])
+    before = sorted((d, sorted(f)) for d, _, f in os.walk(store))
+    feed = load(spark, sf01, "round_feed")
+    now = I.replace_store(spark, I.read_store(spark, store), batch, feed)
+    assert _rows(now) == _rows(I.replace(load(spark, sf01, "race_results"), feed))
+    assert sorted((d, sorted(f)) for d, _, f in os.walk(store)) == before
+    assert I.read_store(spark, batch).count() == I.latest_fetch_rows(feed).count()
 
 
 def test_ingest_reports_added_rounds(spark, sf01, scratch):
