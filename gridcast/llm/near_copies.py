@@ -9,9 +9,9 @@ sketched per size band, once for their own band and once for the one below.
 
 Agreeing sets are filtered with a fixed-size parity sketch, whose Hamming
 distance never exceeds the number of differing shingles, and then compared
-exactly. Each set is first compared with one pivot, the smallest set of its
-block groups that shares most blocks with it; the groups that still hold several
-components are then searched in full, leaving out pairs already connected. So a group of copies costs a few comparisons per
+exactly. Each set is first compared with the pivots of its block groups, the
+smallest set of each; the groups that still hold several components are then
+searched in full, leaving out pairs already connected. So a group of copies costs a few comparisons per
 member, and no link between components is lost.
 """
 
@@ -220,9 +220,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("wide").alias("wide"),
         *[F.first(s).alias(s) for s in SKETCH]), "near_copies")
 
-    # Each set is first compared with the pivot it shares most blocks with.
-    pairs = (shared.where("set_id <> pivot").groupBy(F.col("set_id").alias("a"), F.col("pivot").alias("b")).count()
-             .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+    pairs = shared.where("set_id <> pivot").select(F.col("set_id").alias("a"), F.col("pivot").alias("b")).distinct()
     narrow = sketches.drop("doc_id", "wide")
     pairs = pairs.join(narrow.alias("x"), F.col("a") == F.col("x.set_id")).join(
         narrow.alias("y"), F.col("b") == F.col("y.set_id")).where(_may_reach("x", "y", percent)).select("a", "b")
