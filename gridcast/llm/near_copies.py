@@ -73,21 +73,23 @@ def bands(percent: int, top: int) -> np.ndarray:
 def block_keys(shingles: np.ndarray, percent: int, limits: np.ndarray) -> np.ndarray:
     """Keys of the set's blocks; two sets that reach ``percent`` similarity share one.
 
-    Blocks of fewer than two shingles say little, so there are some spare
-    blocks, and such blocks are left out as long as the spare ones cover them.
+    Blocks of few shingles agree by chance, so half as many spare blocks are
+    laid and as many of the emptiest left out. Similar sets agree in one block
+    more than that; agreeing blocks hold equally many shingles, so the fullest
+    of them (by count, then place) has all the others before it in both sets
+    and is left out of neither.
     """
     own = int(np.searchsorted(limits, len(shingles)))
     keys = []
     for band in (own, own - 1) if own else (own,):
         differ = int(limits[band]) * (100 - percent) // percent
-        spare = (differ + 1) // 8
+        spare = (differ + 1) // 2
         count = differ + 1 + spare
         block = ((shingles >> np.uint64(11)) % np.uint64(count)).astype(np.int64)
         value = np.zeros(count, np.uint64)
         np.bitwise_xor.at(value, block, shingles)
-        weak = np.bincount(block, minlength=count) < 2
-        key = _mixed(value + np.arange(count, dtype=np.uint64) * MIX + np.uint64(band << 40))
-        keys.append(key if weak.sum() > spare else key[~weak])
+        fullest = np.argsort(np.bincount(block, minlength=count), kind="stable")[spare:]
+        keys.append(_mixed(value + np.arange(count, dtype=np.uint64) * MIX + np.uint64(band << 40))[fullest])
     return np.concatenate(keys).view(np.int64)
 
 

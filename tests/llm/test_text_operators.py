@@ -170,6 +170,24 @@ def test_near_copies_against_all_pairs(spark, docs, empty, percent):
     assert near_copies.near_copies(empty).count() == 0
 
 
+@pytest.mark.parametrize("percent", [60, 80, 85])
+def test_similar_sets_share_a_block_and_others_seldom_do(percent):
+    random, limits = np.random.default_rng(5), near_copies.bands(percent, 1 << 20)
+    for n in [*range(1, 60), 500, 3000] * 3:
+        pool = np.unique(random.integers(0, 1 << 63, 3 * n + 9, dtype=np.uint64))
+        left = pool[:n]
+        # As many replaced and added shingles as the similarity allows.
+        gone = random.integers(0, n * (100 - percent) // (100 + percent) + 1)
+        added = gone + max(0, ((n - gone) * 100 // percent - n - gone))
+        right = np.sort(np.concatenate([left[gone:], pool[n:n + added]]))
+        assert 100 * (n - gone) >= percent * (n + added)
+        assert set(near_copies.block_keys(left, percent, limits)) & set(near_copies.block_keys(right, percent, limits))
+        if n >= 500 and percent >= 80:  # below, some blocks of every set stay empty
+            other = np.sort(pool[-n:])
+            assert not set(near_copies.block_keys(left, percent, limits)) & set(
+                near_copies.block_keys(other, percent, limits))
+
+
 def test_shards_are_even_and_gapless(docs, empty):
     rows = sharding.balanced_shards(docs, 4).collect()
     by = {s: sorted(r["slot"] for r in rows if r["shard"] == s) for s in range(4)}
