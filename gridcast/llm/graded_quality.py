@@ -123,7 +123,10 @@ def learn(docs: DataFrame, ratings: DataFrame, most_rows: int = 8_000) -> tuple[
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], keep: list[str]) -> DataFrame:
-    """``expected_grade`` and ``tail`` (P(grade >= 1), P(grade >= 2), ...) of every whole text."""
+    """``expected_grade`` and ``tail`` (P(grade >= 1), P(grade >= 2), ...) of every whole text.
+
+    Both are null for null and empty texts.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((model[0].astype(np.float32), model[1]))
 
     def setup():
@@ -133,7 +136,8 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], keep: list[str]
         def work(texts: list) -> list:
             s = np.array([sum(map(weight.__getitem__, tokens(t))) for t in texts])
             tail = 1 / (1 + np.exp(np.clip(cuts[None, :] - s[:, None], -40, 40)))
-            return [tail.sum(axis=1).tolist(), tail.tolist()]
+            return [[sum(p) if t else None for p, t in zip(tail.tolist(), texts, strict=True)],
+                    [p if t else None for p, t in zip(tail.tolist(), texts, strict=True)]]
 
         return work
 
@@ -152,11 +156,8 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, keep: list[str], least:
         return docs.select(*keep, F.lit(None).cast("double").alias("expected_grade"),
                            F.lit(None).cast("array<double>").alias("tail"),
                            (F.coalesce(F.length("text"), F.lit(0)) > 0).alias("selected"))
-    scored = score(docs, model, [*keep, "text"] if "text" not in keep else keep)
-    there = F.coalesce(F.length("text"), F.lit(0)) > 0
-    return scored.withColumn("selected", there & (F.element_at("tail", -1) >= least)).select(
-        *keep, F.when(there, F.col("expected_grade")).alias("expected_grade"),
-        F.when(there, F.col("tail")).alias("tail"), "selected")
+    return score(docs, model, keep).withColumn(
+        "selected", F.coalesce(F.element_at("tail", -1) >= least, F.lit(False)))
 
 
 def ratings(spark: SparkSession, tables: str) -> DataFrame:

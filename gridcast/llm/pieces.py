@@ -45,6 +45,8 @@ class PieceModel:
             raise ValueError("the vocabulary has no byte fallback")
         order = sorted(plain, key=lambda i: names[i])
         self.pieces = np.array([names[i] for i in order])
+        self.after_pieces = np.char.add(self.pieces, "\U0010ffff")
+        self.lengths = np.char.str_len(self.pieces)
         self.ids = np.array(order, np.int64)
         # A higher score joins first: rank 0 is the best. Equal scores share a rank.
         scores = -np.array([model.get_score(i) for i in order])
@@ -73,7 +75,7 @@ class PieceModel:
         padded = np.concatenate([text, np.zeros(width, np.uint32)])
         heads = np.lib.stride_tricks.sliding_window_view(padded, width)[suffixes].copy().view(f"<U{width}")[:, 0]
         low = np.searchsorted(heads, self.pieces)
-        high = np.searchsorted(heads, np.char.add(self.pieces, "\U0010ffff"))
+        high = np.searchsorted(heads, self.after_pieces)
         found = np.flatnonzero(high > low)
         count = (high - low)[found]
         piece = np.repeat(found, count)
@@ -81,8 +83,7 @@ class PieceModel:
         begins = suffixes[ranges]
         by_place = np.argsort(begins, kind="stable")
         table = np.full((size, width), -1, np.int32)
-        lengths = np.char.str_len(self.pieces)
-        table[begins[by_place], lengths[piece[by_place]] - 1] = self.ids[piece[by_place]]
+        table[begins[by_place], self.lengths[piece[by_place]] - 1] = self.ids[piece[by_place]]
         return table
 
     def _relax_long(self, table: np.ndarray, start: int, end: int) -> list[int]:
@@ -172,7 +173,7 @@ class PieceModel:
 class Encoder:
     """Encodes batches of texts; units seen before are looked up."""
 
-    def __init__(self, model: PieceModel, most_units: int = 1_000_000, batch_characters: int = 400_000):
+    def __init__(self, model: PieceModel, most_units: int = 250_000, batch_characters: int = 400_000):
         self.model, self.most, self.batch = model, most_units, batch_characters
         self.known: dict[str, bytes] = {}
 

@@ -20,7 +20,7 @@ ASCII_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 # Texts are handed to Python functions in slices of about this many bytes,
 # so a batch of very long texts does not have to fit in memory as objects.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,23 +60,25 @@ def map_texts(df: DataFrame, keep: Sequence[str], fields: str,
     schema = T.StructType([df.schema[c] for c in keep] + new.fields)
     arrow = to_arrow_schema(schema)
     width = len(keep)
+    sent = list(keep) if text in keep else [*keep, text]
+    place = sent.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = setup()
         for whole in batches:
             for batch in _slices(whole):
-                made = work(batch.column(width).to_pylist())
+                made = work(batch.column(place).to_pylist())
                 columns = [batch.column(i).cast(arrow.field(i).type) for i in range(width)]
                 columns += [pa.array(v, type=arrow.field(width + i).type) for i, v in enumerate(made)]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
-    return df.select(*keep, text).mapInArrow(run, schema)
+    return df.select(*sent).mapInArrow(run, schema)
 
 
 class Memo(dict):
     """Results of ``make(key)``, kept for repeated keys and emptied at ``limit`` entries."""
 
-    def __init__(self, make: Callable, limit: int = 1_000_000):
+    def __init__(self, make: Callable, limit: int = 250_000):
         super().__init__()
         self.make, self.limit = make, limit
 
