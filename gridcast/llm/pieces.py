@@ -173,7 +173,7 @@ class PieceModel:
 class Encoder:
     """Encodes batches of texts; units seen before are looked up."""
 
-    def __init__(self, model: PieceModel, most_units: int = 250_000, batch_characters: int = 400_000):
+    def __init__(self, model: PieceModel, most_units: int = 250_000, batch_characters: int = 100_000):
         self.model, self.most, self.batch = model, most_units, batch_characters
         self.known: dict[str, bytes] = {}
 
