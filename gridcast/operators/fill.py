@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions import null_if_not_finite
+from gridcast.sources import checkpointed
 
 
 def fill_with_group_median(
@@ -23,13 +24,16 @@ def fill_with_group_median(
     columns: Sequence[str],
     approximate: bool = False,
     accuracy: int = 10000,
+    fill_empty_groups: bool = False,
 ) -> DataFrame:
     """Replace NaN/inf by null, then fill nulls.
 
     A column whose name contains 'Points' gets 0; every other column gets
     the median of its non-null values within ``group`` (exact, interpolating
     between the two middle values) or, with ``approximate``, a quantile
-    sketch whose rank error is ``1 / accuracy``.
+    sketch whose rank error is ``1 / accuracy``. A column without any value in
+    a group stays null there, unless ``fill_empty_groups``: then it gets the
+    median of the other groups' medians, or 0 when no group has a value.
     """
     clean = df.withColumns({c: null_if_not_finite(c) for c in columns})
     median_cols = [c for c in columns if "Points" not in c]
@@ -42,7 +46,12 @@ def fill_with_group_median(
     else:
         aggs = [F.median(c).alias(f"__median_{c}") for c in median_cols]
     stats = clean.groupBy(*group).agg(*aggs)
+    usual = {c: None for c in median_cols}
+    if fill_empty_groups:
+        stats = checkpointed(stats)
+        row = stats.agg(*[F.median(f"__median_{c}").alias(c) for c in median_cols]).first()
+        usual = {c: row[c] or 0.0 for c in median_cols}
     joined = out.join(stats, list(group), "left")
     return joined.withColumns(
-        {c: F.coalesce(F.col(c), F.col(f"__median_{c}")) for c in median_cols}
+        {c: F.coalesce(F.col(c), F.col(f"__median_{c}"), F.lit(usual[c]).cast("double")) for c in median_cols}
     ).select(*df.columns)

@@ -104,15 +104,16 @@ def quali_or_laps(quali: DataFrame, laps: DataFrame) -> DataFrame:
         F.lit("results").alias("Source"),
     )
     covered = stored.select("Series", "Year", "Round").distinct()
-    q_laps = laps.where(F.col("Session") == "Q").join(covered, ["Series", "Year", "Round"], "left_anti")
+    q_laps = laps.where(F.col("Session") == "Q")
     # Hash-aggregate the laps with the text attributes as keys, then fold the few rows per car.
+    # Only those rows meet the stored races, so no raw lap is shuffled for the join.
     per_value = q_laps.groupBy("Series", "Year", "Round", "Driver", "DriverNumber", "RaceName").agg(
         F.min("LapTime").alias("BestLap"))
     per_car = per_value.groupBy("Series", "Year", "Round", "Driver").agg(
         F.min("BestLap").alias("BestLap"),
         F.max("DriverNumber").alias("DriverNumber"),
         F.max("RaceName").alias("RaceName"),
-    ).where(F.col("BestLap").isNotNull())
+    ).where(F.col("BestLap").isNotNull()).join(covered, ["Series", "Year", "Round"], "left_anti")
     order = Window.partitionBy("Series", "Year", "Round").orderBy("BestLap", "Driver")
     from_laps = per_car.select(
         "Series", "Year", "Round", "RaceName", F.col("Driver").alias("DriverCode"), "DriverNumber",

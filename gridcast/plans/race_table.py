@@ -4,7 +4,8 @@ One row per classified finish (races and sprints, as stored) with the
 finishing place as target and 30 inputs: qualifying, trailing form, career
 statistics, team season and round measures, team records, venue records and
 a season weight. Nulls are filled at the end: points-like inputs with 0, the
-others with the median of their championship.
+others with the median of their championship, or of the other championships
+where theirs has no value at all.
 
 The table is composed to shuffle as little as possible:
 
@@ -114,7 +115,7 @@ def build_race_table(results: DataFrame, quali: DataFrame, teams: DataFrame,
     table = tm.select(*ID_COLUMNS, *[F.col(c).cast("double").alias(c) for c in RACE_FEATURES])
     if not fill:
         return table
-    return fill_with_group_median(checkpointed(table), ["Series"], RACE_FEATURES)
+    return fill_with_group_median(checkpointed(table), ["Series"], RACE_FEATURES, fill_empty_groups=True)
 
 
 def recency_weight(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridcast.schemas import LIVE_MESSAGES
 from gridcast.sources import run_dir, write_table
@@ -32,15 +31,16 @@ SESSION = ["Series", "Year", "Round", "Session"]
 # Timestamps in JSON recordings keep their microseconds and UTC offset.
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# Declared schema of a timing message payload.
-TIMING_PAYLOAD = T.StructType([
-    T.StructField("Utc", T.StringType()),
-    T.StructField("Num", T.StringType()),
-    T.StructField("Code", T.StringType()),
-    T.StructField("Lap", T.LongType()),
-    T.StructField("Position", T.LongType()),
-    T.StructField("Gap", T.StringType()),
-])
+# Declared types of the fields of a timing message payload.
+TIMING_PAYLOAD = {"Utc": "string", "Num": "string", "Code": "string", "Lap": "int", "Position": "int", "Gap": "string"}
+UTC_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|\+00:00)$"
+
+# Update logs: changed rows of each micro-batch.
+BOARD_LOG = (
+    "Round int, Session string, Code string, "
+    "latest struct<EventTime: timestamp, msg_id: bigint, Lap: int, Position: int>, "
+    "batch_id bigint, Series bigint, Year int")
+COUNT_LOG = "Round int, Session string, Topic string, Messages bigint, batch_id bigint, Series bigint, Year int"
 
 
 # ---------------------------------------------------------------------------
@@ -80,23 +80,34 @@ def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 
 def parse_timing(messages: DataFrame) -> DataFrame:
-    """Timing messages with their payload parsed; ``__readable`` marks usable payloads."""
+    """Timing messages with their payload parsed; ``__readable`` marks usable payloads.
+
+    A usable payload is one JSON object, with nothing after it, that holds a
+    text ``Code`` and a whole number ``Lap`` within the range of an int.
+    """
     timing = messages.where(F.col("Topic") == "TimingData")
-    p = F.from_json("Payload", TIMING_PAYLOAD)
-    return timing.withColumn("__p", p).withColumn(
-        "__readable", F.col("__p").isNotNull() & F.col("__p.Code").isNotNull() & F.col("__p.Lap").isNotNull()
-    )
+    # The parser ignores what follows the first value, so the end of the payload is marked inside one.
+    whole = F.try_parse_json(F.concat(F.lit('{"body": '), "Payload", F.lit(', "complete": true}')))
+    body = F.try_variant_get(whole, "$.body", "variant")
+
+    def is_a(name: str, kind: str):
+        return F.schema_of_variant(F.try_variant_get(body, f"$.{name}", "variant")) == kind
+
+    fields = F.struct(*[F.try_variant_get(body, f"$.{n}", t).alias(n) for n, t in TIMING_PAYLOAD.items()])
+    alone = F.try_variant_get(whole, "$.complete", "boolean")
+    return timing.withColumn("__p", fields).withColumn("__readable", F.coalesce(
+        alone & is_a("Code", "STRING") & is_a("Lap", "BIGINT") & F.col("__p.Lap").isNotNull(), F.lit(False)))
 
 
 def typed_timing(parsed: DataFrame) -> DataFrame:
     """Readable timing messages as typed rows."""
     return parsed.where("__readable").select(
         "msg_id", "Series", "Year", "Round", "Session", "ReceivedAt",
-        F.col("__p.Utc").try_cast("timestamp").alias("EventTime"),
+        F.when(F.col("__p.Utc").rlike(UTC_TIME), F.col("__p.Utc").try_cast("timestamp")).alias("EventTime"),
         F.col("__p.Num").alias("DriverNumber"),
         F.col("__p.Code").alias("DriverCode"),
-        F.col("__p.Lap").cast("int").alias("Lap"),
-        F.col("__p.Position").cast("int").alias("Position"),
+        F.col("__p.Lap").alias("Lap"),
+        F.col("__p.Position").alias("Position"),
         F.col("__p.Gap").alias("Gap"),
     )
 
@@ -168,7 +179,10 @@ def parse_to_tables(messages: DataFrame, parsed_table: str, quarantine_table: st
     return queries
 
 
-def _append_updates(log: str):
+def _append_updates(spark: SparkSession, log: str, schema: str):
+    # An empty part makes the log readable before the first message arrives.
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("Series", "Year").parquet(log)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append") \
             .partitionBy("Series", "Year").parquet(log)
@@ -177,34 +191,32 @@ def _append_updates(log: str):
 
 def keep_leaderboard(messages: DataFrame, log: str, checkpoint: str, available_now: bool = True):
     """Keep the newest timing message per session and driver; changed rows go to the update log."""
-    w = latest_positions(messages).writeStream.outputMode("update") \
-        .option("checkpointLocation", checkpoint).foreachBatch(_append_updates(log))
+    w = latest_positions(messages).writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
+        .foreachBatch(_append_updates(messages.sparkSession, log, BOARD_LOG))
     return _triggered(w, available_now).start()
 
 
 def keep_counts(messages: DataFrame, log: str, checkpoint: str, available_now: bool = True):
     """Keep running message counts per session and topic; changed counts go to the update log."""
-    w = message_counts(messages).writeStream.outputMode("update") \
-        .option("checkpointLocation", checkpoint).foreachBatch(_append_updates(log))
+    w = message_counts(messages).writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
+        .foreachBatch(_append_updates(messages.sparkSession, log, COUNT_LOG))
     return _triggered(w, available_now).start()
 
 
-def _read_log(spark: SparkSession, log: str) -> DataFrame:
-    # Partition folders carry Series and Year; restore their declared types.
-    return spark.read.parquet(log).withColumns(
-        {"Series": F.col("Series").cast("bigint"), "Year": F.col("Year").cast("int")})
+def _read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(log)
 
 
 def read_leaderboard(spark: SparkSession, log: str) -> DataFrame:
     """The current leaderboard from the update log."""
-    updates = _read_log(spark, log)
+    updates = _read_log(spark, log, BOARD_LOG)
     latest = updates.groupBy(*SESSION, "Code").agg(F.max("latest").alias("latest"))
     return place_drivers(latest).select(*SESSION, "Code", "LastLap", "Position", "EventTime", "Place")
 
 
 def read_counts(spark: SparkSession, log: str) -> DataFrame:
     """The current message counts from the update log."""
-    return _read_log(spark, log).groupBy(*SESSION, "Topic").agg(F.max("Messages").alias("Messages"))
+    return _read_log(spark, log, COUNT_LOG).groupBy(*SESSION, "Topic").agg(F.max("Messages").alias("Messages"))
 
 
 def compact_updates(spark: SparkSession, log: str, out: str, kind: str = "leaderboard") -> str:
@@ -216,7 +228,7 @@ def compact_updates(spark: SparkSession, log: str, out: str, kind: str = "leader
     batches (batch ids above the compacted ones), since taking the newest
     row per key is unaffected by rows seen twice.
     """
-    updates = _read_log(spark, log)
+    updates = _read_log(spark, log, BOARD_LOG if kind == "leaderboard" else COUNT_LOG)
     if kind == "leaderboard":
         current = updates.groupBy(*SESSION, "Code").agg(F.max("latest").alias("latest"))
     else:

@@ -104,3 +104,13 @@ def test_past_only_form_never_sees_the_current_result(spark):
     rows = [(2020, r + 1, "A Grand Prix", "7", "AAA", "T", 1.0, str(p), 0.0) for r, p in enumerate([4, 8, 6])]
     out = rolling_form(classified(_results(spark, rows)), past_only=True).orderBy("Round").collect()
     assert [r["Position_Rolling_3"] for r in out] == [None, 4.0, 6.0]
+
+
+def test_groups_without_a_value_take_the_usual_median(spark):
+    from gridcast.operators import fill_with_group_median
+
+    rows = [(1, 2.0, None), (1, None, None), (2, None, None), (3, 6.0, None)]
+    df = spark.createDataFrame(rows, "Series int, seasons double, nothing double")
+    got = fill_with_group_median(df, ["Series"], ["seasons", "nothing"], fill_empty_groups=True)
+    assert sorted(map(tuple, got.collect())) == [(1, 2.0, 0.0), (1, 2.0, 0.0), (2, 4.0, 0.0), (3, 6.0, 0.0)]
+    assert fill_with_group_median(df, ["Series"], ["seasons"]).where("seasons is null").count() == 1

@@ -76,3 +76,31 @@ def test_compacted_log_keeps_the_current_view(spark, sf001, scratch):
     a = LV.read_leaderboard(spark, f"{scratch}/updates")
     b = LV.read_leaderboard(spark, compact)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_payloads_are_read_strictly(spark):
+    # Made-up payloads, each with one fault or none.
+    payloads = {
+        "fine": '{"Utc": "2026-05-03T10:15:00.5Z", "Num": "7", "Code": "ABC", "Lap": 3, "Position": 2, "Gap": "+1.2"}',
+        "bare time": '{"Utc": "10:15:00", "Code": "ABC", "Lap": 3}',
+        "text after": '{"Code": "ABC", "Lap": 3} more', "second object": '{"Code": "ABC", "Lap": 3}, {}',
+        "second list": '{"Code": "ABC", "Lap": 3}] [1', "number code": '{"Code": 5, "Lap": 3}',
+        "closed early": '{"Code": "ABC", "Lap": 3}]',
+        "large lap": '{"Code": "ABC", "Lap": 30000000000}', "text lap": '{"Code": "ABC", "Lap": "3"}',
+        "half lap": '{"Code": "ABC", "Lap": 3.5}', "list": "[1]", "cut off": '{"Code": "AB', "empty": "",
+    }
+    rows = spark.createDataFrame(list(payloads.items()), "name string, Payload string").withColumns({
+        "Topic": F.lit("TimingData"), "Series": F.lit(1), "Year": F.lit(2026), "Round": F.lit(1),
+        "Session": F.lit("R"), "ReceivedAt": F.current_timestamp(), "msg_id": F.col("name")})
+    parsed = LV.parse_timing(rows)
+    typed = {r["msg_id"]: r for r in LV.typed_timing(parsed).collect()}
+    assert set(typed) == {"fine", "bare time"}
+    assert typed["bare time"]["EventTime"] is None and typed["fine"]["EventTime"].microsecond == 500_000
+    assert (typed["fine"]["Lap"], typed["fine"]["Position"], typed["fine"]["DriverNumber"]) == (3, 2, "7")
+    assert LV.quarantined(parsed).count() == len(payloads) - 2
+
+
+def test_an_empty_feed_gives_empty_tables(spark, sf0001, scratch):
+    load(spark, sf0001, "live_messages").limit(0).write.parquet(f"{scratch}/live_messages.parquet")
+    assert LV.live_leaderboard(spark, scratch).count() == 0
+    assert LV.live_message_count(spark, scratch).count() == 0
