@@ -48,6 +48,7 @@ JOBS = {
     "driver_reference": drivers.driver_reference,
     "drivers_by_team": drivers.drivers_by_team,
     "driver_rolling": drivers.driver_rolling,
+    "team_reference": teams.team_reference,
     "team_year": teams.team_year,
     "team_race_avg": teams.team_race_avg,
     "team_dim_fill": teams.team_dim_fill,

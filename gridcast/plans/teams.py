@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from gridcast.operators import expanding_past, fill_with_group_median
 from gridcast.plans.drivers import RESULT_ORDER_SQL, result_order
 from gridcast.plans.results import CLASSIFIED_BASE, classified
-from gridcast.sources import load
+from gridcast.sources import load, read_back, run_dir
+
+# Stored tier texts and the tiers of the team table.
+TIERS = {"top": "Top", "midfield": "Midfield", "backmarker": "Back"}
 
 
 def season_totals(finishes: DataFrame) -> DataFrame:
@@ -59,6 +62,19 @@ def team_venue_past(finishes: DataFrame) -> DataFrame:
     )
 
 
+def reference(teams: DataFrame) -> DataFrame:
+    """Canonical team table; a tier text that is not known stays as it is."""
+    text = F.lower(F.trim("TeamTier"))
+    known = [F.when(text == stored, tier) for stored, tier in TIERS.items()]
+    return teams.select("Series", "Team", "ChampionshipsWon", "YearsInSeries",
+                        F.coalesce(*known, F.col("TeamTier")).alias("TeamTier"), "Notes")
+
+
+def team_reference(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Canonical team table from the team records, written as the team reference table."""
+    return read_back(spark, reference(load(spark, root, "teams")), out or run_dir(spark, "team_reference"))
+
+
 def team_year(spark: SparkSession, root: str) -> DataFrame:
     """Season totals per team over classified finishes, races and sprints together."""
     return season_totals(classified(load(spark, root, "race_results")))
@@ -81,6 +97,11 @@ def team_track_past(spark: SparkSession, root: str) -> DataFrame:
 
 # SQL statements (DuckDB dialect)
 
+TEAM_REFERENCE_SQL = """SELECT Series, Team, ChampionshipsWon, YearsInSeries,
+       CASE lower(trim(TeamTier)) WHEN 'top' THEN 'Top' WHEN 'midfield' THEN 'Midfield'
+            WHEN 'backmarker' THEN 'Back' ELSE TeamTier END AS TeamTier, Notes
+FROM teams"""
+
 TEAM_YEAR_SQL = CLASSIFIED_BASE + """
 SELECT Series, Year, Team, sum(Points) AS TeamYearPoints, avg(Position) AS TeamYearAvgPosition,
        count(*) AS Results

@@ -18,6 +18,7 @@ CASES = [
     (D.driver_reference, D.DRIVER_REFERENCE_SQL),
     (D.drivers_by_team, D.DRIVERS_BY_TEAM_SQL),
     (D.driver_rolling, D.DRIVER_ROLLING_SQL),
+    (T.team_reference, T.TEAM_REFERENCE_SQL),
     (T.team_year, T.TEAM_YEAR_SQL),
     (T.team_race_avg, T.TEAM_RACE_AVG_SQL),
     (T.team_dim_fill, T.TEAM_DIM_FILL_SQL),
