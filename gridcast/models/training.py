@@ -8,11 +8,14 @@ after a lost executor, cheap.
 The split is exact and reproducible: per season, ``ceil(20%)`` of the rows
 are held out, chosen by a seeded hash of each row's key (see
 :mod:`gridcast.operators.ranking`).
+
+Trained models stay in the shared folder and are found again by the data they
+were fitted on (see :mod:`gridcast.models.versions`).
 """
 
 from __future__ import annotations
 
-import threading
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -32,6 +35,7 @@ from gridcast.models.stacking import (
     out_of_fold,
     standardised,
 )
+from gridcast.models.versions import digest, newest, remember
 from gridcast.operators import regression_metrics, stratified_split
 from gridcast.operators.scale import column_moments
 from gridcast.plans import scenarios as SC
@@ -49,10 +53,6 @@ TEST_SHARE = 0.2
 QUOTED_MAIN_MAE = 1.27
 STANDARDISED_INPUTS = ["GridPosition_z", "QualifyingPosition_z", "Points_z"]
 
-# Models trained in this process, by (table folder, model kind): saved model folder.
-_trained: dict[tuple[str, str], str] = {}
-_lock = threading.Lock()
-
 
 def split_rows(table: DataFrame, seed: int = SEED) -> DataFrame:
     """Add ``Split`` ('train'/'test'): per season exactly ceil(20%) test rows, by a seeded key hash."""
@@ -101,30 +101,39 @@ def train_stack(spark: SparkSession, table: DataFrame, features: list[str], spec
     return model, path
 
 
-def trained_race_model(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
-    """Train (once per process and table folder) the race model; returns its folder and metrics."""
-    with _lock:
-        key = (root, "race")
-        if key not in _trained:
-            table = race_training_table(spark, root)
-            model, path = train_stack(spark, table, RACE_FEATURES, RACE_STACK, "race_model")
-            write_table(metrics_by_split(model, table).coalesce(1), f"{path}/metrics")
-            _trained[key] = path
-        path = _trained[key]
-    return path, spark.read.parquet(f"{path}/metrics")
-
-
-def trained_sprint_model(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
-    """Train (once per process and table folder) the sprint model; returns its folder and metrics."""
-    with _lock:
-        key = (root, "sprint")
-        if key not in _trained:
-            table = sprint_training_table(spark, root)
-            model, path = train_stack(spark, table, SPRINT_FEATURES, SPRINT_STACK, "sprint_model")
-            write_table(metrics_by_split(model, table).coalesce(1), f"{path}/metrics")
-            _trained[key] = path
-        path = _trained[key]
-    return path, spark.read.parquet(f"{path}/metrics")
+def _trained(spark: SparkSession, name: str, features: list[str], spec: StackSpec, inputs: list[DataFrame],
+             table: Callable[[], DataFrame], serves: str | None = None, again: bool = False) -> str:
+    """Folder of model ``name`` fitted on ``inputs``: the saved one, or a new one if there is none or ``again``."""
+    fitted_on = digest((spec, features), *inputs)
+    path = None if again else newest(spark, name, FittedOn=fitted_on)
+    if not path:
+        rows = table()
+        model, path = train_stack(spark, rows, features, spec, name)
+        write_table(metrics_by_split(model, rows).coalesce(1), f"{path}/metrics")
+        remember(spark, name, serves or fitted_on, fitted_on, path)
+    return path
+
+
+def _race_inputs(spark: SparkSession, root: str) -> list[DataFrame]:
+    return [load(spark, root, name) for name in ("race_results", "quali_results", "teams")]
+
+
+def trained_race_model(spark: SparkSession, root: str, spec: StackSpec = RACE_STACK, again: bool = False) -> str:
+    """Folder of the race model of the stored tables, trained if none is saved or ``again`` is set."""
+    return _trained(spark, "race_model", RACE_FEATURES, spec, _race_inputs(spark, root),
+                    lambda: race_training_table(spark, root), again=again)
+
+
+def current_race_model(spark: SparkSession, root: str, spec: StackSpec = RACE_STACK) -> str:
+    """Folder of the newest race model that serves the stored tables, one retrained on new rounds included."""
+    serves = digest((spec, RACE_FEATURES), *_race_inputs(spark, root))
+    return newest(spark, "race_model", Serves=serves) or trained_race_model(spark, root, spec)
+
+
+def trained_sprint_model(spark: SparkSession, root: str, spec: StackSpec = SPRINT_STACK, again: bool = False) -> str:
+    """Folder of the sprint model of the stored tables, trained if none is saved or ``again`` is set."""
+    return _trained(spark, "sprint_model", SPRINT_FEATURES, spec, _race_inputs(spark, root)[:2],
+                    lambda: sprint_training_table(spark, root), again=again)
 
 
 # ---------------------------------------------------------------------------
@@ -132,8 +141,10 @@ def trained_sprint_model(spark: SparkSession, root: str) -> tuple[str, DataFrame
 # ---------------------------------------------------------------------------
 
 
-def _ordered_metrics(metrics: DataFrame) -> DataFrame:
-    return metrics.select("Split", "Rows", "MAE", "RMSE", "R2", "Hit1", "Hit2", "Hit3")
+def saved_metrics(spark: SparkSession, model_path: str) -> DataFrame:
+    """Hold-out metrics stored with a model."""
+    return spark.read.parquet(f"{model_path}/metrics").select(
+        "Split", "Rows", "MAE", "RMSE", "R2", "Hit1", "Hit2", "Hit3")
 
 
 def stratified_split_job(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
@@ -199,35 +210,34 @@ def random_forest_fit(spark: SparkSession, root: str) -> DataFrame:
     return _tree_fits(spark, root, ["PredForest"])
 
 
-def stacked_predictions(spark: SparkSession, root: str) -> DataFrame:
+def stacked_predictions(spark: SparkSession, root: str, spec: StackSpec = RACE_STACK) -> DataFrame:
     """Out-of-fold predictions of the five bases over the race table's training rows.
 
-    When the race model of the same tables was trained in this process, the
-    predictions saved with it are returned; otherwise only the fold fits run.
+    When a race model of the same rows is saved, the predictions stored with
+    it are returned; otherwise only the fold fits run.
     """
-    saved = _trained.get((root, "race"))
-    if saved:
-        return spark.read.parquet(f"{saved}/out_of_fold").select(
-            "Series", "Year", "Round", "RaceName", "DriverCode", "Fold", *BASES)
-    table = race_training_table(spark, root)
-    oof = out_of_fold(table.where(F.col("Split") == "train"), RACE_FEATURES, LABEL, RESULT_KEY, RACE_STACK)
-    return oof.select("Series", "Year", "Round", "RaceName", "DriverCode", "Fold",
-                      "PredRidge", "PredLasso", "PredBoostA", "PredBoostB", "PredForest")
+    path = newest(spark, "race_model", FittedOn=digest((spec, RACE_FEATURES), *_race_inputs(spark, root)))
+    if path:
+        oof = spark.read.parquet(f"{path}/out_of_fold")
+    else:
+        table = race_training_table(spark, root)
+        oof = out_of_fold(table.where(F.col("Split") == "train"), RACE_FEATURES, LABEL, RESULT_KEY, spec)
+    return oof.select("Series", "Year", "Round", "RaceName", "DriverCode", "Fold", *BASES)
 
 
-def train_race_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train the stacked race model; hold-out metrics per split."""
-    return _ordered_metrics(trained_race_model(spark, root)[1])
+def train_race_model(spark: SparkSession, root: str, spec: StackSpec = RACE_STACK) -> DataFrame:
+    """Train the stacked race model and make it the current one; hold-out metrics per split."""
+    return saved_metrics(spark, trained_race_model(spark, root, spec, again=True))
 
 
-def train_sprint_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train the stacked sprint model; hold-out metrics per split."""
-    return _ordered_metrics(trained_sprint_model(spark, root)[1])
+def train_sprint_model(spark: SparkSession, root: str, spec: StackSpec = SPRINT_STACK) -> DataFrame:
+    """Train the stacked sprint model and make it the current one; hold-out metrics per split."""
+    return saved_metrics(spark, trained_sprint_model(spark, root, spec, again=True))
 
 
-def feature_importance_top15(spark: SparkSession, root: str) -> DataFrame:
+def feature_importance_top15(spark: SparkSession, root: str, spec: StackSpec = RACE_STACK) -> DataFrame:
     """The fifteen most important inputs of the race model's boosted base, and the track share."""
-    path, _ = trained_race_model(spark, root)
+    path = trained_race_model(spark, root, spec)
     imp = spark.read.parquet(f"{path}/importances")
     share = imp.where(F.col("Feature").contains("Track")).agg(F.coalesce(F.sum("Importance"), F.lit(0.0)))
     track_share = share.first()[0]
@@ -236,22 +246,23 @@ def feature_importance_top15(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "Rank int, Feature string, Importance double, TrackShare double")
 
 
-def model_comparison(spark: SparkSession, root: str) -> DataFrame:
+def model_comparison(spark: SparkSession, root: str, spec: StackSpec = SPRINT_STACK) -> DataFrame:
     """Sprint model test error against the main model's quoted error."""
-    _, metrics = trained_sprint_model(spark, root)
+    metrics = saved_metrics(spark, trained_sprint_model(spark, root, spec))
     test = metrics.where(F.col("Split") == "test").select("MAE")
     return test.select(
         F.col("MAE").alias("SprintTestMAE"), F.lit(QUOTED_MAIN_MAE).alias("MainModelMAE"),
         (F.col("MAE") - QUOTED_MAIN_MAE).alias("Difference"), (F.col("MAE") < QUOTED_MAIN_MAE).alias("SprintBetter"))
 
 
-def score_scenarios(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Score every valid what-if grid with the saved race model into a ranked finishing order.
+def score_scenarios(spark: SparkSession, root: str, model_path: str | None = None,
+                    spec: StackSpec = RACE_STACK) -> DataFrame:
+    """Score every valid what-if grid with the current race model into a ranked finishing order.
 
     Rejected requests and their reasons, and the ranked predictions, are
     written next to each other in one run folder.
     """
-    path = model_path or trained_race_model(spark, root)[0]
+    path = model_path or current_race_model(spark, root, spec)
     model = StackedModel.load(spark, path)
     req, drv, cal = SC.request_inputs(spark, root)
     out = run_dir(spark, "scenario_scores")
@@ -266,21 +277,25 @@ def score_scenarios(spark: SparkSession, root: str, model_path: str | None = Non
     return read_back(spark, table, f"{out}/ranked")
 
 
-def predicted_podium(spark: SparkSession, root: str) -> DataFrame:
-    """The predicted top three of every valid what-if grid, scored with the saved race model."""
-    return score_scenarios(spark, root).where(F.col("FinalPosition") <= 3).select(
+def predicted_podium(spark: SparkSession, root: str, spec: StackSpec = RACE_STACK) -> DataFrame:
+    """The predicted top three of every valid what-if grid, scored with the current race model."""
+    return score_scenarios(spark, root, spec=spec).where(F.col("FinalPosition") <= 3).select(
         "request_id", "Series", "FinalPosition", "DriverCode", "DriverName", "Team", "GridPosition",
         "PredictedPosition")
 
 
-def retrain_after_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest newly available rounds, rebuild the race table over all stored results and retrain."""
-    updated = read_back(spark, ingest(load(spark, root, "race_results"), load(spark, root, "round_feed"),
-                                      load(spark, root, "calendar")), run_dir(spark, "race_results"),
-                        ["Series", "Year"])
-    table = race_training_table(spark, root, results=updated)
-    model, path = train_stack(spark, table, RACE_FEATURES, RACE_STACK, "race_model")
-    return _ordered_metrics(metrics_by_split(model, table)).withColumn("ModelPath", F.lit(path))
+def retrain_after_ingest(spark: SparkSession, root: str, spec: StackSpec = RACE_STACK) -> DataFrame:
+    """Ingest newly available rounds and retrain the race model on all results; scoring uses it from then on.
+
+    Without new rounds, or when a model of the same results is saved already, nothing is trained.
+    """
+    stored = _race_inputs(spark, root)
+    updated = read_back(spark, ingest(stored[0], load(spark, root, "round_feed"), load(spark, root, "calendar")),
+                        run_dir(spark, "race_results"), ["Year"])
+    path = _trained(spark, "race_model", RACE_FEATURES, spec, [updated, *stored[1:]],
+                    lambda: race_training_table(spark, root, results=updated),
+                    serves=digest((spec, RACE_FEATURES), *stored))
+    return saved_metrics(spark, path).withColumn("ModelPath", F.lit(path))
 
 
 __all__ = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import shutil
 
 import numpy as np
 import pytest
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 from gridcast.models import training as TR
 from gridcast.models.linear import moments_by, solve_lasso, solve_ridge
 from gridcast.models.stacking import BoostSpec, ForestSpec, StackedModel, StackSpec, fit_stack, out_of_fold
+from gridcast.models.versions import digest
 from gridcast.operators import assign_folds
 from gridcast.schemas import RACE_FEATURES, RESULT_KEY
 
 SMALL = StackSpec(boost_a=BoostSpec(iterations=3, depth=3), boost_b=BoostSpec(iterations=3, depth=2),
                   forest=ForestSpec(trees=5, depth=4))
+TINY = StackSpec(boost_a=BoostSpec(iterations=1, depth=2), boost_b=BoostSpec(iterations=1, depth=2),
+                 forest=ForestSpec(trees=2, depth=2), folds=2)
 
 
 def test_split_is_exact_and_reproducible(spark, sf001):
@@ -123,3 +127,40 @@ def test_race_model_beats_the_grid(spark, sf001):
     scored = TR.score_scenarios(spark, sf001)
     bad = scored.groupBy("request_id").agg(F.count("*").alias("n"), F.max("FinalPosition").alias("m")).where("n <> m")
     assert scored.count() > 0 and bad.count() == 0
+
+
+def test_saved_models_serve_until_the_tables_change(spark, sf0001, scratch, monkeypatch):
+    # The stored results lack the current season, so the feed adds rounds.
+    for table in ("quali_results", "teams", "round_feed", "calendar", "drivers", "scenario_requests"):
+        shutil.copy(f"{sf0001}/{table}.parquet", scratch)
+    TR.load(spark, sf0001, "race_results").where("Year < 2026").write.parquet(f"{scratch}/race_results.parquet")
+
+    assert {r["Split"] for r in TR.train_race_model(spark, scratch, TINY).collect()} == {"train", "test"}
+    first = TR.current_race_model(spark, scratch, TINY)
+    retrained = {r["ModelPath"] for r in TR.retrain_after_ingest(spark, scratch, TINY).collect()}
+    assert len(retrained) == 1 and first not in retrained
+
+    def no_training(*_):
+        raise AssertionError("a saved model should have been used")
+
+    monkeypatch.setattr(TR, "train_stack", no_training)
+    monkeypatch.setattr(TR, "out_of_fold", no_training)
+    # The retrained model scores; questions about the stored rows go to the model fitted on them.
+    assert TR.current_race_model(spark, scratch, TINY) in retrained
+    assert TR.trained_race_model(spark, scratch, TINY) == first
+    assert {r["ModelPath"] for r in TR.retrain_after_ingest(spark, scratch, TINY).collect()} == retrained
+    assert TR.stacked_predictions(spark, scratch, TINY).count() > 0
+    podium = TR.predicted_podium(spark, scratch, TINY).groupBy("request_id").agg(
+        F.sort_array(F.collect_list("FinalPosition")).alias("places")).collect()
+    assert podium and all(r["places"] == [1, 2, 3] for r in podium)
+    # Other results need another model.
+    with pytest.raises(AssertionError, match="saved model"):
+        TR.current_race_model(spark, sf0001, TINY)
+
+
+def test_digest_sees_moved_nulls_and_repeats_but_not_order(spark):
+    def of(*rows):
+        return digest("settings", spark.createDataFrame(list(rows), "a int, b int"))
+
+    assert of((1, None), (2, 3)) == of((2, 3), (1, None))
+    assert len({of((1, None)), of((None, 1)), of((1, None), (1, None)), of()}) == 4
