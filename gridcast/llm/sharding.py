@@ -3,6 +3,7 @@
 Balanced label propagation: every document starts in a shard given by a hash;
 in each round the linked documents ask to move to the shard most of their
 neighbours are in, and as many moves are granted as the target's quota allows.
+Each link group then takes the shard most of its documents are in, whole.
 Afterwards the documents are put in order of shard and link group and cut into
 shards whose counts differ by at most one, so only groups across a cut, or
 larger than a shard, are divided.
@@ -24,8 +25,9 @@ def _draw(*parts: Column | str | int) -> Column:
 
 
 def propagate(nodes: DataFrame, shards: int, rounds: int = 3, slack: float = 0.25) -> DataFrame:
-    """Add ``label``, the shard each node prefers after ``rounds`` of label propagation.
+    """Add ``label``, the shard most nodes of a hub are in after ``rounds`` of label propagation.
 
+    All nodes of a hub get the same label, also those whose moves were refused.
     ``nodes`` holds node, ``hub`` (nodes with the same hub are linked through
     it; null: no links) and nothing larger. Every round joins the nodes with
     the shard counts around their hub, which hold at most ``shards`` rows each.
@@ -34,10 +36,13 @@ def propagate(nodes: DataFrame, shards: int, rounds: int = 3, slack: float = 0.2
         "label", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"))
     total = linked.count()
     quota = (1 + slack) * total / shards
+
+    def most(labelled: DataFrame, name: str) -> DataFrame:
+        return labelled.groupBy("hub", "label").count().groupBy("hub").agg(
+            F.max_by("label", F.struct("count", F.xxhash64("hub", "label"))).alias(name))
+
     for turn in range(rounds if total else 0):
-        around = linked.groupBy("hub", "label").count()
-        wanted = around.groupBy("hub").agg(F.max_by("label", F.struct("count", F.xxhash64("hub", "label"))).alias("wanted"))
-        asked = saved(linked.join(wanted, "hub"), "sharding")
+        asked = saved(linked.join(most(linked, "wanted"), "hub"), "sharding")
         flows = asked.groupBy("label", "wanted").count().collect()
         size, inflow, outflow = [0.0] * shards, [0.0] * shards, [0.0] * shards
         for f in flows:
@@ -51,6 +56,7 @@ def propagate(nodes: DataFrame, shards: int, rounds: int = 3, slack: float = 0.2
         granted = F.get(F.array(*map(F.lit, grant)), F.col("wanted"))
         linked = asked.withColumn("label", F.when(_draw("hub", turn) * 0.5 + _draw("node", turn) * 0.5 < granted,
                                                   F.col("wanted")).otherwise(F.col("label"))).drop("wanted")
+    linked = linked.drop("label").join(most(linked, "label"), "hub")
     alone = nodes.where("hub is null").withColumn("label", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"))
     return linked.unionByName(alone)
 

@@ -196,6 +196,18 @@ def test_shards_are_even_and_gapless(docs, empty):
     assert sharding.balanced_shards(empty).count() == 0
 
 
+def test_only_groups_at_a_cut_are_divided(spark):
+    # Made-up texts: a third of all rows are copies of one text, the others come in threes.
+    texts = ["hot"] * 300 + [f"text {i // 3}" for i in range(600)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    held = {}
+    for row in sharding.balanced_shards(table, 16).collect():
+        held.setdefault(texts[row["doc_id"]], set()).add(row["shard"])
+    assert len(held["hot"]) <= 7
+    # Each of the 15 cuts divides one group at most.
+    assert sum(len(shards) - 1 for shards in held.values()) <= 15
+
+
 def test_language_on_held_out_texts(spark, docs, empty):
     made = [(i, " ".join(f"{'ka' if i % 2 else 'zo'}{WORDS[(i * 7 + k) % 400]}" for k in range(20)), "xx" if i % 2 else "yy")
             for i in range(200)]
