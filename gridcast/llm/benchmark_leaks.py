@@ -1,8 +1,10 @@
 """Benchmark passages inside training documents.
 
 Documents are searched with windows as long as each benchmark item. A window
-can only reach the similarity if most of the item's word shingles are in the
-document, so the places of shared shingles tell where windows have to be laid.
+can only reach the similarity if it holds most of the item's word shingles, in
+whatever order, so the places of shared shingles tell where windows have to be
+laid: at each from which enough of them follow within the item's length, and
+where the item would begin if its words stood in their own order.
 Each window gets a SimHash of its shingles. Fingerprints are cut into one block
 more than the allowed number of differing bits, so any two within that radius
 agree in a block and meet in an equality join; their weighted shingle
@@ -75,10 +77,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80, radius:
     known = items.select("item_id", F.size("hashes").alias("m"), F.posexplode("hashes").alias("at", "hash"))
     text = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     places = text.select("doc_id", "text_hash", F.posexplode(shingles(F.col("text"))).alias("place", "hash"))
-    starts = (places.join(small(known), "hash").groupBy("doc_id", "text_hash", "item_id", "m", (F.col("place") - F.col("at")).alias("start"))
-              .count().groupBy("doc_id", "text_hash", "item_id", "m")
-              .agg(F.sum("count").alias("hits"), F.collect_set("start").alias("starts"))
-              .where(100 * F.col("hits") >= percent * F.col("m")))
+    shared = places.join(small(known), "hash").groupBy("doc_id", "text_hash", "item_id", "m").agg(
+        F.sort_array(F.collect_set("place")).alias("places"), F.collect_set(F.col("place") - F.col("at")).alias("starts"))
+    # A window that reaches the similarity can begin at its first shared shingle and loses none.
+    last = F.ceil(percent * F.col("m") / 100).cast("int") - 1
+    dense = F.filter("places", lambda place, i: F.get("places", i + last) < place + F.col("m"))
+    starts = shared.withColumn("dense", dense).where(F.size("dense") > 0).withColumn(
+        "starts", F.array_union("starts", "dense"))
     wanted = saved(starts.groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("m", "starts")).alias("laid")), "benchmark_leaks")
 

@@ -133,6 +133,18 @@ def test_benchmark_items_are_found(spark, docs, empty):
     assert benchmark_leaks.find_leaks(empty, items).count() == 0
 
 
+def test_benchmark_items_in_another_order_are_found(spark):
+    item = WORDS[200:260]
+    # A made-up leak: the item's halves stand in swapped order amid other words.
+    text = " ".join(WORDS[:100] + item[30:] + item[:30] + WORDS[300:])
+    docs = spark.createDataFrame([(1, text), (2, " ".join(WORDS[:100] + item[30:] + WORDS[300:] + item[:30]))],
+                                 "doc_id int, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id int, text string")
+    # 52 of the 56 shingles of item and window are shared.
+    assert [tuple(r) for r in benchmark_leaks.find_leaks(docs, items).select("doc_id", "item_id", "word", "similarity").collect()] == [
+        (1, 7, 100, 52 / 60)]
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = [None, "", "nothing", "http://A.Example.ORG/es/x?y", "https://example.org/en/1#t", "http://x.com/de/",
             "http://org", "http://x.com/fr/a?b=c", "http://notexample.org/es/"] * 5
