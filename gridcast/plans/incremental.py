@@ -12,25 +12,31 @@ Of a fetched round only the rows of its latest fetch are used. Each
 operation is idempotent: applied again to its own output with the same feed
 it changes nothing. The ``*_store`` functions apply an operation to a
 parquet store in place: additions are appended as new files of the
-(Series, Year) folders, replacements overwrite only the (Series, Year,
-Round) folders of the replaced rounds.
+Year folders, replaced rounds as a new batch in a folder of the store, which
+``read_store`` reads in place of the store's older rows of those rounds.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridcast.functions import position_number
 from gridcast.plans.calendar import DEFAULT_NOW, available_at, utc_instant
 from gridcast.schemas import CURRENT_SEASON, RESULTS
-from gridcast.sources import load, read_back, run_dir, write_table
+from gridcast.sources import load, load_optional, read_back, run_dir, write_table
+from gridcast.sources.tables import table_path
 
 ROUND_KEY = ["Series", "Year", "Round"]
 COLUMNS = RESULTS.fieldNames()
+# Folders of a store, which plain table scans skip: replaced rounds by batch,
+# and the path of the table that the store builds on, if any.
+BATCHES, BASE = "_replaced/batches", "_replaced/base"
 
 
 def latest_fetch_rows(feed: DataFrame) -> DataFrame:
@@ -84,7 +90,13 @@ def added_rounds(added: DataFrame) -> DataFrame:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(RESULTS).parquet(path).select(*COLUMNS)
+    """The store at ``path``, each replaced round as its newest batch has it."""
+    store = spark.read.schema(RESULTS).parquet(path).select(*COLUMNS)
+    for base in load_optional(spark, f"{path}/{BASE}", T.StructType().add("path", "string")).collect():
+        store = store.unionByName(read_store(spark, base["path"]))
+    batches = load_optional(spark, f"{path}/{BATCHES}", T.StructType([*RESULTS.fields, T.StructField("Batch", T.LongType())]))
+    newest = batches.groupBy(*ROUND_KEY).agg(F.max("Batch").alias("Batch"))
+    return replace(store, batches.join(newest, [*ROUND_KEY, "Batch"], "left_semi"))
 
 
 def ingest_store(spark: SparkSession, path: str, feed: DataFrame, calendar: DataFrame,
@@ -113,6 +125,15 @@ def replace_store(spark: SparkSession, store: DataFrame, path: str, feed: DataFr
     return replace(store, fresh)
 
 
+def replace_rounds(spark: SparkSession, path: str, feed: DataFrame) -> DataFrame:
+    """Replace the feed's rounds in the store at ``path``; returns the store as it now reads.
+
+    Only the replaced rounds are written, as a batch numbered by the clock.
+    """
+    replace_store(spark, read_store(spark, path), f"{path}/{BATCHES}/Batch={time.time_ns()}", feed)
+    return read_store(spark, path)
+
+
 # Jobs: the given stored tables are the store; the updated store is written
 # to a fresh folder and read back.
 
@@ -142,10 +163,14 @@ def idempotent_append(spark: SparkSession, root: str, out: str | None = None) ->
 def round_replace(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stored results with every feed round replaced by its freshest fetch.
 
-    Only the replaced rounds are written, as a new batch beside the store.
+    The updated store is at ``out``, for ``read_store``. Only the replaced
+    rounds are written there, beside the path of the stored table, which stays
+    as it is. Run again with the same ``out``, the first batch is written anew.
     """
-    return replace_store(spark, load(spark, root, "race_results"), out or run_dir(spark, "race_results"),
-                         load(spark, root, "round_feed"))
+    path, stored = out or run_dir(spark, "race_results"), table_path(root, "race_results")
+    write_table(spark.createDataFrame([(stored,)], "path string"), f"{path}/{BASE}")
+    replace_store(spark, load(spark, root, "race_results"), f"{path}/{BATCHES}/Batch=0", load(spark, root, "round_feed"))
+    return read_store(spark, path)
 
 
 # SQL statements (DuckDB dialect), clock parameters at their defaults.

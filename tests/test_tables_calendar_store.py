@@ -109,6 +109,19 @@ def test_replacing_rounds_leaves_the_store_files_alone(spark, sf01, scratch):
     assert I.read_store(spark, batch).count() == I.latest_fetch_rows(feed).count()
 
 
+def test_replaced_rounds_are_read_from_the_store_later(spark, sf001, scratch):
+    store, out = os.path.join(scratch, "store"), os.path.join(scratch, "out")
+    results, feed = load(spark, sf001, "race_results"), load(spark, sf001, "round_feed")
+    expected = _rows(I.replace(results, feed))
+    I.round_replace(spark, sf001, out=out)
+    assert _rows(I.read_store(spark, out)) == expected
+    I.write_table(results, store, ["Year"])
+    # A made-up older version of the same rounds, which the second batch replaces.
+    I.replace_rounds(spark, store, feed.withColumn("Status", F.lit("older")))
+    I.replace_rounds(spark, store, feed)
+    assert _rows(I.read_store(spark, store)) == expected
+
+
 def test_ingest_reports_added_rounds(spark, sf01, scratch):
     out = os.path.join(scratch, "ingest")
     table = I.round_ingest(spark, sf01, out=out)
