@@ -97,12 +97,12 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def key_spans(text: str) -> list[tuple[int, int]]:
-    """Runs of 16 to 512 letters and digits, ``_`` and ``-`` that hold a digit."""
+    """Runs of 16 or more letters and digits, ``_`` and ``-`` that hold a digit."""
     spans, begin = [], 0
     while m := DIGIT.search(text, begin):
         start = begin + len(text[begin:m.start()].rstrip(KEY_LETTERS))
         begin = KEY_REST.match(text, m.start()).end()
-        if 16 <= begin - start <= 512:
+        if begin - start >= 16:
             spans.append((start, begin))
     return spans
 
@@ -161,9 +161,10 @@ def votes(text: str, kind: int, start: int, end: int) -> tuple[int, int, int]:
 
 def _shape(span: str) -> str:
     digits = sum(map(span.count, "0123456789"))
-    upper = any(c.isupper() for c in span[:64])
-    lower = any(c.islower() for c in span[:64])
-    return f"{min(len(span) // 8, 7)}{4 * digits // len(span)}{int(upper)}{int(lower)}"
+    upper, lower = span != span.lower(), span != span.upper()
+    # Very long runs, such as encoded files, are a class of their own.
+    length = 8 if len(span) > 512 else min(len(span) // 8, 7)
+    return f"{length}{4 * digits // len(span)}{int(upper)}{int(lower)}"
 
 
 def _scan():

@@ -61,6 +61,16 @@ def test_personal_data_matches_plain_patterns(docs, empty):
     assert clean[4] is None and clean[10].startswith("write to <email> now\nor <phone> or <card> at <ip>")
 
 
+def test_very_long_secrets_are_candidates():
+    # A made-up token of 1,000 characters, with its only capitals at the end.
+    token = "ab3_cd5-ef" * 99 + "GH7_IJ9-KL"
+    text = f"token: {token} end"
+    assert personal_data.loose_spans(text, []) == [(7, personal_data.KINDS.index("secret"), 1007)]
+    patterns = [f"4{''.join(map(str, personal_data.votes(text, 4, 7, 1007)))}{personal_data._shape(token)}", "4010" + "2000"]
+    chance = personal_data.train_span_classifier(patterns, [5, 50])
+    assert patterns[0].endswith("11") and chance[patterns[0]] > 0.5 > chance[patterns[1]]
+
+
 def test_repeated_words_against_counting():
     words = (WORDS[:12] + WORDS[3:9] + ["end"]) * 2
     windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
