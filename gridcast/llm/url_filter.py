@@ -72,7 +72,7 @@ def with_features(pages: DataFrame, suffixes: DataFrame) -> DataFrame:
         "labels": count(host, ".").cast("double"),
         "digit_share": count(url, "0123456789") / F.greatest(size, F.lit(1.0)),
         "hyphens": count(url, "-_").cast("double"),
-        "entropy": _entropy(F.substring(url, 1, 2048)),
+        "entropy": _entropy(url),
         "parameters": count(url, "=&").cast("double"),
         # Smoothed towards one half, so a rare suffix says little.
         "suffix_blocked": (F.coalesce("blocked", F.lit(0)) + 1.0) / (F.coalesce("seen", F.lit(0)) + 2.0),

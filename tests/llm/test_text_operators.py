@@ -166,6 +166,14 @@ def test_url_rules_and_odd_urls(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_url_entropy_reads_the_whole_url(spark):
+    url = "a" * 3000 + "b" * 3000
+    pages = spark.createDataFrame([(url, "x.com")], "url string, suffix string")
+    suffixes = spark.createDataFrame([], "suffix string, blocked bigint, seen bigint")
+    row = url_filter.with_features(url_filter.with_parts(pages), suffixes).select("entropy").first()
+    assert row["entropy"] == pytest.approx(1.0)
+
+
 @pytest.mark.parametrize("percent", [60, 85])
 def test_near_copies_against_all_pairs(spark, docs, empty, percent):
     random = np.random.default_rng(3)
