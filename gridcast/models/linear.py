@@ -19,12 +19,14 @@ fits cost one pass over the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass
@@ -52,25 +54,41 @@ class Moments:
         return gram, cross, mx, my
 
 
-def moments_by(df: DataFrame, label: str, features: Sequence[str], group: str | None = None
-               ) -> dict[object, Moments]:
-    """Sufficient statistics per value of ``group`` (or one entry under ``None``)."""
-    p = len(features)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(label).alias("sy")]
-    aggs += [F.sum(f).alias(f"sx{i}") for i, f in enumerate(features)]
-    aggs += [F.sum(F.col(f) * F.col(label)).alias(f"sxy{i}") for i, f in enumerate(features)]
-    aggs += [F.sum(F.col(features[i]) * F.col(features[j])).alias(f"sxx{i}_{j}")
-             for i in range(p) for j in range(i, p)]
-    rows = (df.groupBy(group).agg(*aggs) if group else df.agg(*aggs)).collect()
+def moments_by(df: DataFrame, label: str, features: Sequence[str], group: str | None = None,
+               weight: str | None = None) -> dict[object, Moments]:
+    """Sufficient statistics per value of ``group`` (or one entry under ``None``).
+
+    With ``weight``, a row of weight 2 counts like the row stored twice.
+    Missing values count as 0. Each task multiplies its rows into one matrix per
+    group; the matrices' cells are then summed.
+    """
+    size = len(features) + 2
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[object, np.ndarray] = {}
+        for batch in batches:
+            columns = [np.nan_to_num(c.to_numpy(zero_copy_only=False).astype(np.float64)) for c in batch.columns[1:]]
+            names = batch.column(0).to_pylist()
+            rows = np.column_stack([np.ones(len(names)), *columns[1:]])
+            for name in set(names):
+                part = np.array([n == name for n in names])
+                sums[name] = sums.get(name, 0) + (rows[part] * columns[0][part, None]).T @ rows[part]
+        if sums:
+            yield pa.RecordBatch.from_pydict({"name": pa.array(sums, pa.string()), "cells": [m.ravel() for m in sums.values()]})
+
+    name = (F.lit(None) if group is None else F.col(group)).cast("string")
+    w = F.lit(1.0) if weight is None else F.col(weight)
+    rows = df.select(name.alias("name"), *[c.cast("double").alias(f"_{i}") for i, c in enumerate(
+        [w, F.col(label), *map(F.col, features)])])
+    cells = rows.mapInArrow(run, "name string, cells array<double>").select("name", F.posexplode("cells").alias("at", "cell"))
+    found: dict[str | None, np.ndarray] = {}
+    for r in cells.groupBy("name", "at").agg(F.sum("cell").alias("cell")).toArrow().to_pylist():
+        found.setdefault(r["name"], np.zeros(size * size))[r["at"]] = r["cell"]
+    kind = int if group is not None and isinstance(df.schema[group].dataType, T.IntegralType) else str
     out = {}
-    for r in rows:
-        sxx = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                sxx[i, j] = sxx[j, i] = r[f"sxx{i}_{j}"] or 0.0
-        out[r[group] if group else None] = Moments(
-            float(r["n"]), np.array([r[f"sx{i}"] or 0.0 for i in range(p)]), float(r["sy"] or 0.0),
-            sxx, np.array([r[f"sxy{i}"] or 0.0 for i in range(p)]))
+    for key, flat in found.items():
+        m = flat.reshape(size, size)
+        out[None if key is None else kind(key)] = Moments(m[0, 0], m[0, 2:], float(m[0, 1]), m[2:, 2:], m[2:, 1])
     return out
 
 

@@ -1,7 +1,7 @@
 """Training jobs: split, base-model fits, the stacked race and sprint models, scoring.
 
 The training tables are written to the shared folder and read back before
-any model sees them: learners make many passes over their input, and a
+any model sees them: fits pass over their input several times, and a
 short lineage (a parquet scan) keeps every pass, and any recomputation
 after a lost executor, cheap.
 
@@ -16,9 +16,8 @@ were fitted on (see :mod:`gridcast.models.versions`).
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +29,13 @@ from gridcast.models.stacking import (
     SPRINT_STACK,
     StackedModel,
     StackSpec,
-    tree_learner,
     fit_stack,
+    fit_tree_bases,
     out_of_fold,
-    standardised,
 )
+from gridcast.models.trees import predictions
 from gridcast.models.versions import digest, newest, remember
 from gridcast.operators import regression_metrics, stratified_split
-from gridcast.operators.scale import column_moments
 from gridcast.plans import scenarios as SC
 from gridcast.plans.incremental import ingest
 from gridcast.plans.race_table import build_race_table, standardise
@@ -170,34 +168,22 @@ def lasso_fit(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
 
 
 def _tree_fits(spark: SparkSession, root: str, bases: list[str]) -> DataFrame:
-    """Fit tree bases on the race and sprint tables' training rows, side by side."""
-    prepared = []
-    for table_name, table, features, spec in [
+    """Fit tree bases on the race and sprint tables' training rows; their size and errors."""
+    results = []
+    for name, table, features, spec in [
         ("race", race_training_table(spark, root), RACE_FEATURES, RACE_STACK),
         ("sprint", sprint_training_table(spark, root), SPRINT_FEATURES, SPRINT_STACK),
     ]:
-        scale = column_moments(table.where(F.col("Split") == "train"), features)
-        data = standardised(table, features, scale).persist(StorageLevel.MEMORY_AND_DISK)
-        prepared += [(table_name, data, spec, base) for base in bases]
-
-    def fit(job):
-        table_name, data, spec, base = job
-        learner = tree_learner(base, spec, LABEL)
-        model = learner.fit(data.where(F.col("Split") == "train"))
-        err = model.transform(data).withColumn("err", F.abs(clip(base) - F.col(LABEL)))
-        m = err.groupBy().agg(
-            F.count_if(F.col("Split") == "train").alias("train_rows"),
-            F.avg(F.when(F.col("Split") == "train", F.col("err"))).alias("train_mae"),
-            F.avg(F.when(F.col("Split") == "test", F.col("err"))).alias("test_mae")).first()
-        return (table_name, base, int(model.getNumTrees), int(learner.getMaxDepth()), int(m["train_rows"]),
-                m["train_mae"], m["test_mae"])
-
-    with ThreadPoolExecutor(max_workers=len(prepared)) as pool:
-        rows = list(pool.map(fit, prepared))
-    for _, data, _, _ in prepared:
-        data.unpersist()
-    return spark.createDataFrame(rows, "Table string, Model string, Trees int, MaxDepth int, TrainRows bigint, "
-                                       "TrainMAE double, TestMAE double")
+        fitted = fit_tree_bases(table.where("Split = 'train'"), features, LABEL, RESULT_KEY, spec, folds=False, bases=bases)
+        scored = table.select("Split", LABEL, predictions(fitted, features).alias("made"))
+        for base in bases:
+            error = F.abs(clip(F.col(f"made.{base}")) - F.col(LABEL))
+            results.append(scored.agg(
+                F.lit(name).alias("Table"), F.lit(base).alias("Model"), F.lit(len(fitted[base][0].roots)).alias("Trees"),
+                F.lit(spec.trees()[base].depth).alias("MaxDepth"), F.count_if(F.col("Split") == "train").alias("TrainRows"),
+                F.avg(F.when(F.col("Split") == "train", error)).alias("TrainMAE"),
+                F.avg(F.when(F.col("Split") == "test", error)).alias("TestMAE")))
+    return reduce(DataFrame.unionByName, results)
 
 
 def boosted_trees_fit(spark: SparkSession, root: str) -> DataFrame:

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from gridcast.models import training as TR
 from gridcast.models.linear import moments_by, solve_lasso, solve_ridge
-from gridcast.models.stacking import BoostSpec, ForestSpec, StackedModel, StackSpec, fit_stack, out_of_fold
+from gridcast.models.stacking import StackedModel, StackSpec, fit_stack, out_of_fold
+from gridcast.models.trees import TreeSpec, fit_trees
 from gridcast.models.versions import digest
 from gridcast.operators import assign_folds
 from gridcast.schemas import RACE_FEATURES, RESULT_KEY
 
-SMALL = StackSpec(boost_a=BoostSpec(iterations=3, depth=3), boost_b=BoostSpec(iterations=3, depth=2),
-                  forest=ForestSpec(trees=5, depth=4))
-TINY = StackSpec(boost_a=BoostSpec(iterations=1, depth=2), boost_b=BoostSpec(iterations=1, depth=2),
-                 forest=ForestSpec(trees=2, depth=2), folds=2)
+SMALL = StackSpec(boost_a=TreeSpec(trees=3, depth=3), boost_b=TreeSpec(trees=3, depth=2),
+                  forest=TreeSpec(trees=5, depth=4, step=0))
+TINY = StackSpec(boost_a=TreeSpec(trees=1, depth=2), boost_b=TreeSpec(trees=1, depth=2),
+                 forest=TreeSpec(trees=2, depth=2, step=0), folds=2)
 
 
 def test_split_is_exact_and_reproducible(spark, sf001):
@@ -93,6 +94,33 @@ def test_linear_solvers_on_a_planted_signal():
     assert b[1] == 0.0
 
 
+def test_weight_two_counts_like_a_repeated_row(spark):
+    # Made-up rows with whole weights.
+    rng = np.random.default_rng(3)
+    rows = [(int(i % 2), *map(float, rng.normal(size=3)), int(rng.integers(1, 4))) for i in range(60)]
+    df = spark.createDataFrame(rows, "k int, a double, b double, y double, w int")
+    repeated = df.select("*", F.explode(F.sequence(F.lit(1), "w"))).drop("col")
+    for group in (None, "k"):
+        weighted, plain = moments_by(df, "y", ["a", "b"], group, "w"), moments_by(repeated, "y", ["a", "b"], group)
+        assert weighted.keys() == plain.keys()
+        for key in plain:
+            assert np.allclose(solve_ridge(weighted[key], 1.0)[0], solve_ridge(plain[key], 1.0)[0])
+
+
+def test_trees_follow_steps_and_weights():
+    # Made-up steps in one of three inputs; the last rows contradict them but have no weight.
+    rng = np.random.default_rng(4)
+    x = rng.uniform(size=(400, 3))
+    y = np.where(x[:, 1] > 0.5, 3.0, 0.0) + np.where(x[:, 1] > 0.75, 2.0, 0.0)
+    weight = np.where(np.arange(400) < 350, 1.0, 0.0)
+    wrong = np.where(weight > 0, y, -50.0)
+    for spec in (TreeSpec(trees=60, depth=2), TreeSpec(trees=20, depth=4, step=0), TreeSpec(trees=80, depth=2, row_share=0.7)):
+        model = fit_trees(x, wrong, weight, spec, 1)
+        assert np.abs(model.predict(x) - y).mean() < 0.2
+        assert np.argmax(model.gain) == 1
+        assert np.array_equal(fit_trees(x, wrong, weight, spec, 1).predict(x), model.predict(x))
+
+
 def test_stack_round_trip_and_out_of_fold_law(spark, sf001, scratch):
     table = TR.race_training_table(spark, sf001)
     train = table.where("Split = 'train'")
