@@ -21,6 +21,7 @@ ASCII_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 # Texts are handed to Python functions in slices of about this many bytes,
 # so a batch of very long texts does not have to fit in memory as objects.
 SLICE_BYTES = 4 << 20
+BATCH_ROWS = 1000
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,7 +56,10 @@ def map_texts(df: DataFrame, keep: Sequence[str], fields: str,
 
     ``setup`` runs once per task and returns the function that turns a list of
     texts (null texts come as None) into one sequence of values per field.
+    Texts travel to Python in batches of ``BATCH_ROWS``, a setting of the session,
+    as a batch is held by the executor and by Python at once.
     """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     new = T.StructType.fromDDL(fields)
     schema = T.StructType([df.schema[c] for c in keep] + new.fields)
     arrow = to_arrow_schema(schema)
@@ -76,14 +80,22 @@ def map_texts(df: DataFrame, keep: Sequence[str], fields: str,
 
 
 class Memo(dict):
-    """Results of ``make(key)``, kept for repeated keys and emptied at ``limit`` entries."""
+    """Results of ``make(key)``, kept for repeated keys.
 
-    def __init__(self, make: Callable, limit: int = 250_000):
+    At ``limit`` entries a new generation begins; entries of the last one move
+    over when they are asked for again, so frequent keys stay and rare ones go.
+    """
+
+    def __init__(self, make: Callable, limit: int = 100_000):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.limit, self.older = make, limit, {}
 
     def __missing__(self, key):
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
         return value

@@ -171,10 +171,10 @@ def encoder(path: str):
         else:
             # The tokenizer's own steps, without the alignment it would also keep.
             ids = [t.id for part, _ in split(normalize(piece)) for t in model.tokenize(part)]
-        return np.array(ids, "<u4").tobytes()
+        return b"".join([i.to_bytes(4, "little") for i in ids])
 
     def word_ids(word: str) -> bytes:
-        return np.array([t.id for t in model.tokenize(word)], "<u4").tobytes()
+        return b"".join([t.id.to_bytes(4, "little") for t in model.tokenize(word)])
 
     words, others = Memo(word_ids), Memo(whole)
 
