@@ -9,11 +9,10 @@ sketched per size band, once for their own band and once for the one below.
 
 Agreeing sets are filtered with a fixed-size parity sketch, whose Hamming
 distance never exceeds the number of differing shingles, and then compared
-exactly. Each set is first compared with the pivot of each of its block groups.
-Groups that still hold several components get another pivot, and another, as
-long as that connects them; so a group of copies costs a few comparisons per
-member. The few pairs that no pivot connected are then compared with each other,
-and no link between components is lost.
+exactly. Each set is first compared with the most central member of each of its
+block groups; the groups that still hold several components are then searched in
+full, leaving out pairs already connected. So a group of copies costs a few
+comparisons per member, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -206,44 +205,16 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                  "near_copies")
 
 
-def _connect_groups(docs: DataFrame, members: DataFrame, sketches: DataFrame, sets: DataFrame, label: DataFrame,
-                    size: int, percent: int, pairs_per_member: int = 2) -> DataFrame:
-    """Components after all links within the block groups of ``members`` (key, set_id) are known.
+def _with_pivots(shared: DataFrame) -> DataFrame:
+    """``shared`` (key, set_id, n members) with the pivot of every key: its most central member.
 
-    Each turn compares every group that holds several components with one more
-    pivot, until at most ``pairs_per_member`` pairs a member are left or a turn connects
-    nothing. Those pairs are then compared directly.
+    Copies edited in different places have less in common with each other
+    than with the text they come from, and that one shares the most blocks with the most sets.
     """
-    narrow, more, turn = sketches.drop("doc_id", "wide"), None, 0
-    before = None
-    while True:
-        placed = members.join(label, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        groups = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
-            F.sum("n").alias("n"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-        groups = saved(groups.where("pairs > 0"), "near_copies")
-        rows, left = groups.agg(F.sum("n"), F.sum("pairs")).first()
-        if not left:
-            return label
-        mixed = saved(placed.join(groups.select("key"), "key").join(narrow, "set_id"), "near_copies")
-        final = left <= pairs_per_member * rows or left == before
-        other = mixed
-        if not final:
-            order = F.xxhash64("set_id", F.lit(turn))
-            other = mixed.join(mixed.groupBy("key").agg(F.min_by("set_id", order).alias("set_id")), ["key", "set_id"])
-        apart = F.col("x.component") < F.col("y.component") if final else F.col("x.component") != F.col("y.component")
-        pairs = mixed.alias("x").join(other.alias("y"), (F.col("x.key") == F.col("y.key")) & apart & _may_reach("x", "y", percent))
-        pairs = saved(pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(), "near_copies")
-        pairs = saved(_filtered(pairs, sketches, percent), "near_copies")
-        if pairs.limit(1).count():
-            if more is None:
-                ends = mixed.select(F.col("set_id").alias("a")).distinct()
-                missing = ends.join(sets, ends["a"] == sets["set_id"], "left_anti")
-                wanted = sketches.join(missing, sketches["set_id"] == missing["a"]).select("doc_id", "set_id")
-                more = sets.unionByName(saved(shingle_sets(docs, wanted, size), "near_copies"))
-            label = components(_verified(pairs, more, percent), label)
-        if final:
-            return label
-        before, turn = left, turn + 1
+    central = saved(shared.groupBy("set_id").agg(F.sum("n").alias("central")), "near_copies")
+    best = shared.join(central, "set_id").groupBy("key").agg(
+        F.max(F.struct("central", "set_id"))["set_id"].alias("pivot"))
+    return shared.join(best, "key").select("key", "set_id", "pivot")
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -256,8 +227,9 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     rows = saved(sketch(docs, size), "near_copies")
     span = Window.partitionBy("key")
     index = block_index(docs, size, percent).withColumns(
-        {"pivot": F.min("set_id").over(span), "last": F.max("set_id").over(span)})
-    shared = saved(index.where("pivot <> last").select("key", "set_id", "pivot"), "near_copies")
+        {"first": F.min("set_id").over(span), "last": F.max("set_id").over(span), "n": F.count(F.lit(1)).over(span)})
+    shared = saved(index.where("first <> last").select("key", "set_id", "n"), "near_copies")
+    shared = saved(_with_pivots(shared), "near_copies")
     known_sets = shared.select("set_id").distinct()
     sketches = saved(rows.join(known_sets, "set_id").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("wide").alias("wide"),
@@ -273,7 +245,20 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
                  "near_copies")
     label = components(_verified(pairs, sets, percent))
 
-    label = _connect_groups(docs, shared.select("key", "set_id"), sketches, sets, label, size, percent)
+    # What is left: groups whose members are not yet in one component.
+    members = shared.select("key", "set_id").join(label, "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id"))
+    several = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    mixed = saved(members.join(several.select("key"), "key").join(sketches.drop("doc_id", "wide"), "set_id"), "near_copies")
+    rest = mixed.alias("x").join(mixed.alias("y"), (F.col("x.key") == F.col("y.key")) & (
+        F.col("x.component") < F.col("y.component")) & _may_reach("x", "y", percent))
+    rest = saved(rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(), "near_copies")
+    rest = saved(_filtered(rest, sketches, percent), "near_copies")
+    if rest.limit(1).count():
+        ends = rest.select("a").union(rest.select("b")).distinct()
+        missing = ends.join(sets, ends["a"] == sets["set_id"], "left_anti")
+        more = shingle_sets(docs, sketches.join(missing, sketches["set_id"] == missing["a"]).select("doc_id", "set_id"), size)
+        label = components(_verified(rest, sets.unionByName(more), percent), label)
 
     placed = rows.select("doc_id", "n", "set_id").join(label, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
