@@ -176,7 +176,7 @@ def encoder(path: str):
     def word_ids(word: str) -> bytes:
         return b"".join([t.id.to_bytes(4, "little") for t in model.tokenize(word)])
 
-    words, others = Memo(word_ids), Memo(whole)
+    words, others = Memo(word_ids, 400_000), Memo(whole)
 
     def piece_ids(piece: str) -> bytes:
         word = piece.rstrip(".,!")
@@ -186,7 +186,7 @@ def encoder(path: str):
             return words[word.lower()] + (others[piece[len(word):]] if len(word) < len(piece) else b"")
         return others[word] + others[piece[len(word):]] if word[-1:].isalpha() else others[piece]
 
-    known = Memo(piece_ids)
+    known = Memo(piece_ids, 800_000)
     return lambda text: b"".join(map(known.__getitem__, text.replace("\n", " ").split(" ")))
 
 
