@@ -6,6 +6,7 @@ from gridcast.functions.columns import (
     duration_seconds,
     int_text,
     is_sprint_name,
+    json_value,
     null_if_not_finite,
     points_for_place,
     position_number,
@@ -20,6 +21,7 @@ __all__ = [
     "duration_seconds",
     "int_text",
     "is_sprint_name",
+    "json_value",
     "null_if_not_finite",
     "points_for_place",
     "position_number",

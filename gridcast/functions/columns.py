@@ -18,9 +18,28 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# A decimal number; casts alone would also read '7d' and 'NaN'.
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def position_number(col: str | Column) -> Column:
-    """Place text such as ``'7'``, ``' 7 '`` or ``'7.0'`` as a double; ``'DNF'``, blanks -> null."""
-    return F.trim(_c(col)).try_cast("double")
+    """Place text such as ``'7'``, ``' 7 '`` or ``'7.0'`` as a double; ``'DNF'``, ``'7d'``, blanks -> null."""
+    text = F.trim(_c(col))
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
+def json_value(col: str | Column) -> Column:
+    """Text that is exactly one JSON value, as a VARIANT; other text -> null.
+
+    The parser ignores what follows the first value it reads. Inside a list, text
+    after the value is an error or a second element; inside an object, text that
+    would close the list early is an error. So only whole values pass both.
+    """
+    text = _c(col)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"value": '), text, F.lit(', "complete": true}')))
+    whole = F.try_variant_get(named, "$.complete", "boolean") & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def int_text(col: str | Column) -> Column:
@@ -39,7 +58,7 @@ def sprint_format(col: str | Column) -> Column:
 
 
 # 'D days HH:MM:SS.ffffff', the text form of a lap duration in the stored tables.
-_DURATION = r"^(\d+) days (\d{1,2}):(\d{2}):(\d{2}(?:\.\d+)?)$"
+_DURATION = r"^(\d+) days (\d{2}):(\d{2}):(\d{2}(?:\.\d+)?)$"
 
 
 def duration_seconds(col: str | Column) -> Column:

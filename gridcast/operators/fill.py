@@ -33,7 +33,7 @@ def fill_with_group_median(
     between the two middle values) or, with ``approximate``, a quantile
     sketch whose rank error is ``1 / accuracy``. A column without any value in
     a group stays null there, unless ``fill_empty_groups``: then it gets the
-    median of the other groups' medians, or 0 when no group has a value.
+    median of the column's values in all groups, or 0 when no group has one.
     """
     clean = df.withColumns({c: null_if_not_finite(c) for c in columns})
     median_cols = [c for c in columns if "Points" not in c]
@@ -49,8 +49,10 @@ def fill_with_group_median(
     usual = {c: None for c in median_cols}
     if fill_empty_groups:
         stats = checkpointed(stats)
-        row = stats.agg(*[F.median(f"__median_{c}").alias(c) for c in median_cols]).first()
-        usual = {c: row[c] or 0.0 for c in median_cols}
+        empty = stats.agg(*[F.count_if(F.col(f"__median_{c}").isNull()).alias(c) for c in median_cols]).first()
+        lacking = [c for c in median_cols if empty[c]]
+        if lacking:
+            usual |= clean.agg(*[F.coalesce(F.median(c), F.lit(0.0)).alias(c) for c in lacking]).first().asDict()
     joined = out.join(stats, list(group), "left")
     return joined.withColumns(
         {c: F.coalesce(F.col(c), F.col(f"__median_{c}"), F.lit(usual[c]).cast("double")) for c in median_cols}

@@ -158,7 +158,7 @@ def quali_with_fallback(spark: SparkSession, root: str, out: str | None = None)
 # SQL statements (DuckDB dialect)
 # ---------------------------------------------------------------------------
 
-_DUR = r"'^(\d+) days (\d{1,2}):(\d{2}):(\d{2}(?:\.\d+)?)$'"
+_DUR = r"'^(\d+) days (\d{2}):(\d{2}):(\d{2}(?:\.\d+)?)$'"
 
 
 def _seconds_sql(col: str) -> str:

@@ -4,7 +4,7 @@ One row per classified finish (races and sprints, as stored) with the
 finishing place as target and 30 inputs: qualifying, trailing form, career
 statistics, team season and round measures, team records, venue records and
 a season weight. Nulls are filled at the end: points-like inputs with 0, the
-others with the median of their championship, or of the other championships
+others with the median of their championship, or of all championships
 where theirs has no value at all.
 
 The table is composed to shuffle as little as possible:
@@ -29,7 +29,7 @@ from gridcast.plans.qualifying import RACE_QUALI_JOIN_SQL, attach_quali, attach_
 from gridcast.plans.results import CLASSIFIED_BASE, classified, latest_cte, latest_results
 from gridcast.plans.venues import NO_HISTORY_BEST, spread
 from gridcast.schemas import MAX_POSITION, RACE_DEFAULT_WEIGHT, RACE_FEATURES, YEAR_WEIGHTS
-from gridcast.sources import checkpointed, load
+from gridcast.sources import checkpointed, load, read_back, run_dir, write_table
 
 ID_COLUMNS = ["Series", "Year", "Round", "RaceName", "DriverName", "DriverCode", "Team", "Position"]
 FILL_COLUMNS = ["GridPosition", "Position", "Points", "QualifyingPosition"]
@@ -149,9 +149,12 @@ def standardise(spark: SparkSession, root: str) -> DataFrame:
 
 
 def race_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """The race model's training table."""
-    return build_race_table(load(spark, root, "race_results"), load(spark, root, "quali_results"),
-                            load(spark, root, "teams"))
+    """The race model's training table, written beside the ordered list of its inputs."""
+    table = build_race_table(load(spark, root, "race_results"), load(spark, root, "quali_results"),
+                             load(spark, root, "teams"))
+    path = run_dir(spark, "race_feature_table")
+    write_table(spark.createDataFrame(list(enumerate(RACE_FEATURES)), "Place int, Feature string").coalesce(1), f"{path}/features")
+    return read_back(spark, table, f"{path}/table")
 
 
 # SQL statements (DuckDB dialect)

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions import clip
+from gridcast.functions import clip, json_value
 from gridcast.plans.drivers import career_stats
 from gridcast.plans.results import classified
 from gridcast.plans.venues import fold_results, venue_ladder
@@ -40,7 +40,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     (DriverCode, GridPosition) with GridPosition null for a value that is
     not an integer. Entries keep the body's keys as given.
     """
-    with_v = requests.select("request_id", "Series", F.try_parse_json("Body").alias("__v"))
+    with_v = requests.select("request_id", "Series", json_value("Body").alias("__v"))
     grid = F.try_variant_get("__v", "$.grid_positions", "map<string,variant>")
 
     def entry(e):

@@ -19,7 +19,7 @@ from gridcast.functions import int_text, is_sprint_name, position_number, season
 from gridcast.operators import rolling_mean
 from gridcast.plans.results import latest_cte, latest_results
 from gridcast.schemas import SPRINT_DEFAULT_WEIGHT, SPRINT_FEATURES, YEAR_WEIGHTS
-from gridcast.sources import load
+from gridcast.sources import load, read_back, run_dir
 
 SPRINT_ORDER = ["Year", "Round", "IsSprintRace", "DriverNumberValue", "RaceName", "DriverCode"]
 SPRINT_ORDER_SQL = ", ".join(f"{c} ASC NULLS LAST" for c in SPRINT_ORDER)
@@ -75,14 +75,14 @@ def _kept(df: DataFrame) -> DataFrame:
     return df.where(F.col("Position").isNotNull() & F.col("GridPosition").isNotNull())
 
 
-def build_sprint_table(results: DataFrame, quali: DataFrame, sprints_only: bool = True,
+def build_sprint_table(results: DataFrame, quali: DataFrame, sprints_only: bool = False,
                        weights: dict[int, float] = YEAR_WEIGHTS,
                        default_weight: float = SPRINT_DEFAULT_WEIGHT) -> DataFrame:
     """Training table: identifiers, target ``Position``, the 17 sprint inputs and ``IsSprintRace``.
 
-    With ``sprints_only`` (default) only sprint finishes are kept as rows;
-    the measures still use the driver's races too. Without it every race
-    and sprint row is kept.
+    Every race and sprint with a place and a grid position is a row, sprints
+    flagged. With ``sprints_only`` only sprints are; the measures still use
+    the driver's races too.
     """
     rows = sprint_rows(results)
     names = results.select("Series", "DriverCode", "DriverName").distinct()
@@ -95,9 +95,8 @@ def build_sprint_table(results: DataFrame, quali: DataFrame, sprints_only: bool
     table = _kept(measured)
     if sprints_only:
         table = table.where(F.col("IsSprintRace") == 1)
-    table = table.select("Series", "Year", "Round", "RaceName", "DriverCode", "DriverName", "Position",
-                         *[F.col(c).cast("double").alias(c) for c in SPRINT_FEATURES], "IsSprintRace")
-    return table.na.fill(0.0, subset=SPRINT_FEATURES)
+    features = [F.coalesce(F.col(c), F.lit(0)).cast("int" if c == "Experience" else "double").alias(c) for c in SPRINT_FEATURES]
+    return table.select("Series", "Year", "Round", "RaceName", "DriverCode", "IsSprintRace", "Position", *features)
 
 
 def sprint_driver_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -121,8 +120,9 @@ def sprint_team_circuit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sprint_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """The sprint model's training table."""
-    return build_sprint_table(load(spark, root, "race_results"), load(spark, root, "quali_results"))
+    """The sprint model's training table, written to the shared folder."""
+    table = build_sprint_table(load(spark, root, "race_results"), load(spark, root, "quali_results"))
+    return read_back(spark, table, run_dir(spark, "sprint_feature_table"))
 
 
 # SQL statements (DuckDB dialect)
@@ -202,8 +202,8 @@ g AS (SELECT r.*, coalesce(q.qp, r.GridPosition) AS QualifyingPosition, r.GridPo
 m AS (SELECT Series, Year, Round, RaceName, DriverCode, DriverName, pos AS Position, IsSprintRace,
        {measured}
       FROM g)
-SELECT Series, Year, Round, RaceName, DriverCode, DriverName, Position, {filled}, IsSprintRace
-FROM m WHERE Position IS NOT NULL AND GridPosition IS NOT NULL AND IsSprintRace = 1"""
+SELECT Series, Year, Round, RaceName, DriverCode, IsSprintRace, Position, {filled}
+FROM m WHERE Position IS NOT NULL AND GridPosition IS NOT NULL"""
 
 
 SPRINT_FEATURE_TABLE_SQL = _sprint_table_sql()

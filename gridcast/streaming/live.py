@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridcast.functions import json_value
 from gridcast.schemas import LIVE_MESSAGES
 from gridcast.sources import run_dir, write_table
 from gridcast.sources.tables import table_path
@@ -86,17 +87,15 @@ def parse_timing(messages: DataFrame) -> DataFrame:
     text ``Code`` and a whole number ``Lap`` within the range of an int.
     """
     timing = messages.where(F.col("Topic") == "TimingData")
-    # The parser ignores what follows the first value, so the end of the payload is marked inside one.
-    whole = F.try_parse_json(F.concat(F.lit('{"body": '), "Payload", F.lit(', "complete": true}')))
-    body = F.try_variant_get(whole, "$.body", "variant")
+    timing = timing.withColumn("__body", json_value("Payload"))
+    body = F.col("__body")
 
     def is_a(name: str, kind: str):
         return F.schema_of_variant(F.try_variant_get(body, f"$.{name}", "variant")) == kind
 
     fields = F.struct(*[F.try_variant_get(body, f"$.{n}", t).alias(n) for n, t in TIMING_PAYLOAD.items()])
-    alone = F.try_variant_get(whole, "$.complete", "boolean")
     return timing.withColumn("__p", fields).withColumn("__readable", F.coalesce(
-        alone & is_a("Code", "STRING") & is_a("Lap", "BIGINT") & F.col("__p.Lap").isNotNull(), F.lit(False)))
+        is_a("Code", "STRING") & is_a("Lap", "BIGINT") & F.col("__p.Lap").isNotNull(), F.lit(False))).drop("__body")
 
 
 def typed_timing(parsed: DataFrame) -> DataFrame:
