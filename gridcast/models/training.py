@@ -15,6 +15,7 @@ were fitted on (see :mod:`gridcast.models.versions`).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from functools import reduce
 
@@ -37,12 +38,14 @@ from gridcast.models.trees import predictions
 from gridcast.models.versions import digest, newest, remember
 from gridcast.operators import regression_metrics, stratified_split
 from gridcast.plans import scenarios as SC
+from gridcast.plans.calendar import DEFAULT_NOW
+from gridcast.plans.drivers import career_stats
 from gridcast.plans.incremental import ingest
 from gridcast.plans.race_table import build_race_table, standardise
 from gridcast.plans.results import classified
 from gridcast.plans.sprint_table import build_sprint_table
-from gridcast.schemas import RACE_FEATURES, RESULT_KEY, SPRINT_FEATURES
-from gridcast.sources import load, read_back, run_dir, write_table
+from gridcast.schemas import CURRENT_SEASON, NON_TRACK_FEATURES, RACE_FEATURES, RESULT_KEY, SPRINT_FEATURES
+from gridcast.sources import checkpointed, load, read_back, run_dir, write_table
 
 LABEL = "Position"
 SEED = 42
@@ -64,6 +67,14 @@ def metrics_by_split(model: StackedModel, table: DataFrame) -> DataFrame:
     return out.select("Split", "Rows", "MAE", "RMSE", "R2", "Hit1", "Hit2", "Hit3")
 
 
+def error_quantiles(model: StackedModel, table: DataFrame, steps: int = 200) -> DataFrame:
+    """Evenly spaced quantiles of how far test rows finished behind their prediction."""
+    error = F.col(LABEL) - clip("prediction")
+    shares = F.array(*[F.lit(i / steps) for i in range(steps + 1)])
+    made = model.transform(table.where("Split = 'test'")).agg(F.percentile(error, shares).alias("error"))
+    return made.select(F.posexplode("error").alias("step", "error"))
+
+
 def grid_baseline_mae(table: DataFrame, split: str = "test") -> float:
     """MAE of predicting the grid slot (11 when unknown) on one split."""
     guess = F.coalesce(F.col("GridPosition"), F.lit(11.0))
@@ -108,6 +119,7 @@ def _trained(spark: SparkSession, name: str, features: list[str], spec: StackSpe
         rows = table()
         model, path = train_stack(spark, rows, features, spec, name)
         write_table(metrics_by_split(model, rows).coalesce(1), f"{path}/metrics")
+        write_table(error_quantiles(model, rows).coalesce(1), f"{path}/errors")
         remember(spark, name, serves or fitted_on, fitted_on, path)
     return path
 
@@ -254,13 +266,30 @@ def score_scenarios(spark: SparkSession, root: str, model_path: str | None = Non
     out = run_dir(spark, "scenario_scores")
     write_table(SC.validate(req, drv, cal).where(F.col("Reason") != "ok"), f"{out}/rejected")
     entries, feats = SC.scenario_history_inputs(spark, root)
+    return read_back(spark, ranked_grids(model, entries, feats), f"{out}/ranked")
+
+
+def ranked_grids(model: StackedModel, entries: DataFrame, feats: DataFrame) -> DataFrame:
+    """Every entry with its predicted place and its rank within its grid."""
     ranked = SC.rank_scored(model.transform(feats.select("request_id", "DriverCode", *model.features)), entries)
-    table = ranked.select(
+    return ranked.select(
         "request_id", "Series", "DriverCode", "DriverNumber", "DriverName", "Team",
         F.col("GridPosition").cast("int").alias("GridPosition"), "PredictedPosition",
         F.col("FinalPosition").cast("int").alias("FinalPosition"),
         F.col("PositionChange").cast("int").alias("PositionChange"), "IntervalLow", "IntervalHigh")
-    return read_back(spark, table, f"{out}/ranked")
+
+
+def stats_model_scoring(spark: SparkSession, root: str, spec: StackSpec = RACE_STACK) -> DataFrame:
+    """Score every valid what-if grid from career and team statistics alone, whatever the race.
+
+    The model knows only those inputs. It is saved with its hold-out metrics
+    like the race model, and trained if none of the stored tables is saved.
+    """
+    path = _trained(spark, "stats_model", NON_TRACK_FEATURES, spec, _race_inputs(spark, root),
+                    lambda: race_training_table(spark, root))
+    entries = checkpointed(SC.valid_entries(*SC.request_inputs(spark, root)))
+    feats = SC.stats_features(entries, career_stats(load(spark, root, "race_results")), load(spark, root, "teams"))
+    return read_back(spark, ranked_grids(StackedModel.load(spark, path), entries, feats), run_dir(spark, "stats_scores"))
 
 
 def predicted_podium(spark: SparkSession, root: str, spec: StackSpec = RACE_STACK) -> DataFrame:
@@ -270,13 +299,14 @@ def predicted_podium(spark: SparkSession, root: str, spec: StackSpec = RACE_STAC
         "PredictedPosition")
 
 
-def retrain_after_ingest(spark: SparkSession, root: str, spec: StackSpec = RACE_STACK) -> DataFrame:
+def retrain_after_ingest(spark: SparkSession, root: str, spec: StackSpec = RACE_STACK, season: int = CURRENT_SEASON,
+                         now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Ingest newly available rounds and retrain the race model on all results; scoring uses it from then on.
 
     Without new rounds, or when a model of the same results is saved already, nothing is trained.
     """
     stored = _race_inputs(spark, root)
-    updated = read_back(spark, ingest(stored[0], load(spark, root, "round_feed"), load(spark, root, "calendar")),
+    updated = read_back(spark, ingest(stored[0], load(spark, root, "round_feed"), load(spark, root, "calendar"), season, now),
                         run_dir(spark, "race_results"), ["Year"])
     path = _trained(spark, "race_model", RACE_FEATURES, spec, [updated, *stored[1:]],
                     lambda: race_training_table(spark, root, results=updated),
@@ -286,6 +316,6 @@ def retrain_after_ingest(spark: SparkSession, root: str, spec: StackSpec = RACE_
 
 __all__ = [
     "boosted_trees_fit", "feature_importance_top15", "lasso_fit", "model_comparison", "random_forest_fit",
-    "predicted_podium", "retrain_after_ingest", "ridge_fit", "score_scenarios", "stacked_predictions", "stratified_split_job",
+    "predicted_podium", "retrain_after_ingest", "ridge_fit", "score_scenarios", "stacked_predictions", "stats_model_scoring", "stratified_split_job",
     "train_race_model", "train_sprint_model", "grid_baseline_mae",
 ]

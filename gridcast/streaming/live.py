@@ -7,12 +7,13 @@ message:
 
 * recording and parsing use the parquet file sink, which commits each
   micro-batch exactly once;
-* the leaderboard and the message counts keep one state row per key and, in
-  update mode, append the changed rows of each micro-batch to an update log.
-  The current view is the newest row per key of that log. Both aggregates
-  only grow (the latest message by event time, a count), so taking the
-  maximum per key makes a replayed micro-batch harmless, and late or
-  re-sent messages change nothing they should not.
+* the leaderboard and the message counts keep one state row per key. Each
+  micro-batch merges its changed rows into the table written by the one
+  before and writes the result to the other of two slots, so the table's size
+  follows the number of keys and readers always find a whole copy. The
+  aggregates only move one way (the latest and the first message by event time, a
+  count), so merging a row again changes nothing: a replayed micro-batch is
+  harmless, and both slots can be read together.
 
 No watermark is needed: the state is one row per driver and session (or per
 session and topic), and late messages are placed by their own event time.
@@ -20,12 +21,15 @@ session and topic), and late messages are placed by their own event time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from gridcast.functions import json_value
+from gridcast.functions import is_sprint_name, json_value, points_for_place
 from gridcast.schemas import LIVE_MESSAGES
-from gridcast.sources import run_dir, write_table
+from gridcast.sources import load, load_optional, read_back, run_dir, write_table
 from gridcast.sources.tables import table_path
 
 SESSION = ["Series", "Year", "Round", "Session"]
@@ -36,12 +40,12 @@ JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 TIMING_PAYLOAD = {"Utc": "string", "Num": "string", "Code": "string", "Lap": "int", "Position": "int", "Gap": "string"}
 UTC_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|\+00:00)$"
 
-# Update logs: changed rows of each micro-batch.
+# Current tables: one row per driver and session, or per topic and session.
 BOARD_LOG = (
-    "Round int, Session string, Code string, "
+    "Series bigint, Year int, Round int, Session string, Code string, "
     "latest struct<EventTime: timestamp, msg_id: bigint, Lap: int, Position: int>, "
-    "batch_id bigint, Series bigint, Year int")
-COUNT_LOG = "Round int, Session string, Topic string, Messages bigint, batch_id bigint, Series bigint, Year int"
+    "first struct<Lap: int, earlier: bigint, older: bigint, Position: int>")
+COUNT_LOG = "Series bigint, Year int, Round int, Session string, Topic string, Messages bigint"
 
 
 # ---------------------------------------------------------------------------
@@ -117,11 +121,15 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 
 
 def latest_positions(messages: DataFrame) -> DataFrame:
-    """Per session and driver, the newest usable timing message by event time (ties: larger msg_id)."""
+    """Per session and driver, the newest usable timing message and the one of the lowest lap.
+
+    Of equal laps or event times, the later message counts, then the larger msg_id.
+    """
     rows = typed_timing(parse_timing(messages)).where(
         F.col("Position").isNotNull() & F.col("EventTime").isNotNull())
+    first = F.struct("Lap", (-F.unix_micros("EventTime")).alias("earlier"), (-F.col("msg_id")).alias("older"), "Position")
     return rows.groupBy(*SESSION, F.col("DriverCode").alias("Code")).agg(
-        F.max(F.struct("EventTime", "msg_id", "Lap", "Position")).alias("latest"))
+        F.max(F.struct("EventTime", "msg_id", "Lap", "Position")).alias("latest"), F.min(first).alias("first"))
 
 
 def place_drivers(latest: DataFrame) -> DataFrame:
@@ -155,7 +163,7 @@ def record(messages: DataFrame, table: str, checkpoint: str, available_now: bool
     readable back with :func:`read_recording`).
     """
     writer = messages.writeStream.format(file_format).option("checkpointLocation", checkpoint) \
-        .option("timestampFormat", JSON_TIMESTAMP).partitionBy("Series", "Year").outputMode("append")
+        .option("timestampFormat", JSON_TIMESTAMP).partitionBy("Year").outputMode("append")
     return _triggered(writer, available_now).start(table)
 
 
@@ -178,63 +186,80 @@ def parse_to_tables(messages: DataFrame, parsed_table: str, quarantine_table: st
     return queries
 
 
-def _append_updates(spark: SparkSession, log: str, schema: str):
-    # An empty part makes the log readable before the first message arrives.
-    spark.createDataFrame([], schema).write.mode("append").partitionBy("Series", "Year").parquet(log)
+def merged_board(rows: DataFrame) -> DataFrame:
+    """One row per session and driver from rows of several micro-batches."""
+    return rows.groupBy(*SESSION, "Code").agg(F.max("latest").alias("latest"), F.min("first").alias("first"))
+
+
+def merged_counts(rows: DataFrame) -> DataFrame:
+    """One row per session and topic from rows of several micro-batches."""
+    return rows.groupBy(*SESSION, "Topic").agg(F.max("Messages").alias("Messages"))
+
+
+def _keep(changes: DataFrame, table: str, schema: str, merge: Callable[[DataFrame], DataFrame], checkpoint: str,
+          available_now: bool):
+    spark, columns = changes.sparkSession, T.StructType.fromDDL(schema)
+    # An empty part makes the table readable before the first message arrives.
+    spark.createDataFrame([], columns).write.mode("append").parquet(f"{table}/slot=0")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append") \
-            .partitionBy("Series", "Year").parquet(log)
-    return write
+        before = load_optional(batch.sparkSession, f"{table}/slot={(batch_id + 1) % 2}", columns)
+        merge(before.unionByName(batch.select(*columns.names))).write.mode("overwrite").parquet(f"{table}/slot={batch_id % 2}")
+
+    w = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _triggered(w, available_now).start()
 
 
 def keep_leaderboard(messages: DataFrame, log: str, checkpoint: str, available_now: bool = True):
-    """Keep the newest timing message per session and driver; changed rows go to the update log."""
-    w = latest_positions(messages).writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(_append_updates(messages.sparkSession, log, BOARD_LOG))
-    return _triggered(w, available_now).start()
+    """Keep the newest and the first timing message per session and driver in the table ``log``."""
+    return _keep(latest_positions(messages), log, BOARD_LOG, merged_board, checkpoint, available_now)
 
 
 def keep_counts(messages: DataFrame, log: str, checkpoint: str, available_now: bool = True):
-    """Keep running message counts per session and topic; changed counts go to the update log."""
-    w = message_counts(messages).writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(_append_updates(messages.sparkSession, log, COUNT_LOG))
-    return _triggered(w, available_now).start()
+    """Keep running message counts per session and topic in the table ``log``."""
+    return _keep(message_counts(messages), log, COUNT_LOG, merged_counts, checkpoint, available_now)
 
 
-def _read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(log)
+def _current(spark: SparkSession, log: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return merge(spark.read.schema(schema).parquet(log))
 
 
 def read_leaderboard(spark: SparkSession, log: str) -> DataFrame:
-    """The current leaderboard from the update log."""
-    updates = _read_log(spark, log, BOARD_LOG)
-    latest = updates.groupBy(*SESSION, "Code").agg(F.max("latest").alias("latest"))
-    return place_drivers(latest).select(*SESSION, "Code", "LastLap", "Position", "EventTime", "Place")
+    """The current leaderboard of a table kept by :func:`keep_leaderboard`."""
+    return place_drivers(_current(spark, log, BOARD_LOG, merged_board)).select(
+        *SESSION, "Code", "LastLap", "Position", "EventTime", "Place")
 
 
 def read_counts(spark: SparkSession, log: str) -> DataFrame:
-    """The current message counts from the update log."""
-    return _read_log(spark, log, COUNT_LOG).groupBy(*SESSION, "Topic").agg(F.max("Messages").alias("Messages"))
+    """The current message counts of a table kept by :func:`keep_counts`."""
+    return _current(spark, log, COUNT_LOG, merged_counts)
 
 
 def compact_updates(spark: SparkSession, log: str, out: str, kind: str = "leaderboard") -> str:
-    """Rewrite an update log as one row per key (its current view) at ``out``.
+    """Write one row per key of a kept table to ``out``, as a copy for other readers."""
+    schema, merge = (BOARD_LOG, merged_board) if kind == "leaderboard" else (COUNT_LOG, merged_counts)
+    return write_table(_current(spark, log, schema, merge), out)
+
 
-    The logs only grow; a compacted copy reads in time proportional to the
-    number of keys. Streams keep appending to their own log; readers can
-    switch to the compacted copy and read later updates from the log's new
-    batches (batch ids above the compacted ones), since taking the newest
-    row per key is unaffected by rows seen twice.
+def provisional_results(board: DataFrame, drivers: DataFrame, calendar: DataFrame, results: DataFrame) -> DataFrame:
+    """Race and sprint results as the feed has them, from a table kept by :func:`keep_leaderboard`.
+
+    ``Stored`` tells whether the results store has the session already.
     """
-    updates = _read_log(spark, log, BOARD_LOG if kind == "leaderboard" else COUNT_LOG)
-    if kind == "leaderboard":
-        current = updates.groupBy(*SESSION, "Code").agg(F.max("latest").alias("latest"))
-    else:
-        current = updates.groupBy(*SESSION, "Topic").agg(F.max("Messages").alias("Messages"))
-    batch = updates.agg(F.max("batch_id")).first()[0]
-    write_table(current.withColumn("batch_id", F.lit(batch)), out, ["Series", "Year"])
-    return out
+    placed = place_drivers(board).select(*SESSION, "Code", "LastLap", "Place").join(
+        board.select(*SESSION, "Code", F.col("first.Position").cast("double").alias("GridPosition")), [*SESSION, "Code"])
+    roster = drivers.dropDuplicates(["Series", "code"]).select("Series", F.col("code").alias("Code"), F.col("number").cast(
+        "string").alias("DriverNumber"), F.col("name").alias("DriverName"), F.col("team").alias("Team"))
+    races = calendar.dropDuplicates(["Series", "Year", "round"]).select("Series", "Year", F.col("round").alias("Round"), "name")
+    stored = results.select("Series", "Year", "Round", F.when(is_sprint_name("RaceName"), "S").otherwise("R").alias(
+        "Session")).distinct().withColumn("Stored", F.lit(True))
+    joined = placed.join(roster, ["Series", "Code"], "left").join(races, ["Series", "Year", "Round"], "left").join(
+        stored, SESSION, "left")
+    return joined.select(
+        *SESSION, F.when(F.col("Session") == "S", F.concat("name", F.lit(" - Sprint"))).otherwise(F.col("name")).alias("RaceName"),
+        F.col("Code").alias("DriverCode"), "DriverNumber", "DriverName", "Team", "GridPosition", F.col("Place").alias("Position"),
+        F.col("LastLap").alias("LapsCompleted"), points_for_place("Place").alias("Points"),
+        F.coalesce("Stored", F.lit(False)).alias("Stored"))
 
 
 def _await(queries) -> None:
@@ -270,6 +295,20 @@ def live_leaderboard(spark: SparkSession, root: str, out: str | None = None) ->
     return read_leaderboard(spark, f"{base}/updates")
 
 
+def live_provisional_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Provisional results of every live session; those that the store lacks are written as rows for it."""
+    base = out or run_dir(spark, "live_results")
+    _await(keep_leaderboard(message_stream(spark, root), f"{base}/board", f"{base}/_checkpoint"))
+    made = read_back(spark, provisional_results(
+        _current(spark, f"{base}/board", BOARD_LOG, merged_board), load(spark, root, "drivers"), load(spark, root, "calendar"),
+        load(spark, root, "race_results")), f"{base}/provisional")
+    new = made.where("not Stored").select("Series", "Year", "RaceName", "Round", "DriverNumber", "DriverCode", "DriverName", "Team",
+                                          "GridPosition", F.col("Position").cast("string").alias("Position"), "Points",
+                                          F.lit("Provisional").alias("Status"))
+    write_table(new, f"{base}/new_results")
+    return made
+
+
 def live_message_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Message counts per session and topic after the whole feed has been consumed."""
     base = out or run_dir(spark, "live_message_count")

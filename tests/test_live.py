@@ -78,6 +78,22 @@ def test_compacted_log_keeps_the_current_view(spark, sf001, scratch):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_provisional_results_ignore_the_order_of_arrival(spark, sf001, scratch):
+    made = LV.live_provisional_results(spark, sf001, f"{scratch}/a")
+    board = LV.live_leaderboard(spark, sf001)
+    assert made.count() == board.count() and made.where("GridPosition is null or DriverName is null or RaceName is null").count() == 0
+    # The same messages in four parts of another order, each a micro-batch; a part comes twice.
+    msgs = load(spark, sf001, "live_messages")
+    for i in (2, 0, 3, 1):
+        msgs.where(F.pmod(F.xxhash64("msg_id"), F.lit(4)) == i).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    LV.keep_leaderboard(LV.landing_stream(spark, f"{scratch}/landing", 1), f"{scratch}/board", f"{scratch}/ck").awaitTermination()
+    kept = LV.merged_board(spark.read.schema(LV.BOARD_LOG).parquet(f"{scratch}/board"))
+    again = LV.provisional_results(kept, *(load(spark, sf001, t) for t in ("drivers", "calendar", "race_results")))
+    assert made.exceptAll(again).count() == again.exceptAll(made).count() == 0
+    # The table holds no more than its two copies.
+    assert spark.read.parquet(f"{scratch}/board").count() <= 2 * made.count()
+
+
 def test_payloads_are_read_strictly(spark):
     # Made-up payloads, each with one fault or none.
     payloads = {
