@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from gridcast.models import training
+from gridcast.models import backtest, intervals, season, training
 from gridcast.plans import (
     calendar,
     drivers,
     evaluation,
+    form,
+    history,
     incremental,
     laps,
     qualifying,
@@ -90,6 +92,23 @@ JOBS = {
     "live_leaderboard": live.live_leaderboard,
     "live_message_count": live.live_message_count,
     "session_top10": live.session_top10,
+    # form and history
+    "driver_career_by_code": form.driver_career_by_code,
+    "race_pace": form.race_pace,
+    "wet_race_form": form.wet_race_form,
+    "round_audit": form.round_audit,
+    "history_backfill": history.history_backfill,
+    "results_corrections": history.results_corrections,
+    "live_provisional_results": live.live_provisional_results,
+    # forecasts
+    "walk_forward_backtest": backtest.walk_forward_backtest,
+    "training_options_test": backtest.training_options_test,
+    "bootstrap_intervals": intervals.bootstrap_intervals,
+    "stats_model_scoring": training.stats_model_scoring,
+    "season_update": season.season_update,
+    "championship_forecast": season.championship_forecast,
+    "title_odds": season.title_odds,
+    "race_weekend_forecast": season.race_weekend_forecast,
     # models
     "error_metrics": evaluation.error_metrics,
     "stratified_split": training.stratified_split_job,

@@ -43,8 +43,9 @@ def test_sprint_table_shape(spark, sf001):
     from gridcast.schemas import SPRINT_FEATURES
 
     t = S.sprint_feature_table(spark, sf001)
-    assert t.columns[7:24] == SPRINT_FEATURES and t.columns[-1] == "IsSprintRace"
-    assert t.where(F.col("IsSprintRace") != 1).count() == 0
+    assert t.columns[7:] == SPRINT_FEATURES and t.columns[5] == "IsSprintRace"
+    assert t.where((F.col("IsSprintRace") == 1) != F.lower("RaceName").contains("sprint")).count() == 0
+    assert {r[0] for r in t.select("IsSprintRace").distinct().collect()} == {0, 1}
     assert t.agg(*[F.count_if(F.col(c).isNull()) for c in SPRINT_FEATURES]).first() == tuple([0] * 17)
     assert t.count() > 0
 
