@@ -7,6 +7,9 @@ what the stage before it kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +18,29 @@ from gridcast.llm.text import documents, saved, small
 from gridcast.sources.tables import table_path
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _any_columns(stage: Stage) -> Stage:
+    """``stage`` for documents with any further columns: it sees them under names that nothing else uses."""
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+        other = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+        names = {c: f"column {i}" for i, c in enumerate(other)}
+        made = stage(spark, docs.withColumnsRenamed(names), tables)
+        return made.withColumnsRenamed({n: c for c, n in names.items()}).select(*[f"`{c}`" for c in docs.columns])
+
+    return run
+
+
+@_any_columns
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the graded-quality model selects."""
     ratings = graded_quality.ratings(spark, tables)
-    return graded_quality.grade_documents(docs, ratings, docs.columns).where("selected").select(*docs.columns)
+    return graded_quality.grade_documents(docs, ratings, docs.columns).where("selected").select(*[f"`{c}`" for c in docs.columns])
 
 
+@_any_columns
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near copies; a repeated row stays once.
 
@@ -35,14 +55,16 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
     repeated = small(saved(docs.where("doc_id is not null").groupBy("doc_id", F.xxhash64("text").alias("_text"))
                            .count().where("count > 1").select("doc_id", "_text"), "corpus_pipeline"))
     once = kept.join(repeated, ["doc_id", "_text"], "left_semi").dropDuplicates(["doc_id", "_text"])
-    return kept.join(repeated, ["doc_id", "_text"], "left_anti").unionByName(once).select(*docs.columns)
+    return kept.join(repeated, ["doc_id", "_text"], "left_anti").unionByName(once).drop("_text")
 
 
+@_any_columns
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     return benchmark_leaks.without_leaks(docs, spark.read.parquet(table_path(tables, "benchmark")))
 
 
+@_any_columns
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents with personal data replaced by its kind, and the new text length in ``n_chars``."""
     clean = personal_data.redact(docs)
