@@ -13,6 +13,7 @@ exactly. Each set is first compared with the most central member of each of its
 block groups; the groups that still hold several components are then searched in
 full, leaving out pairs already connected. So a group of copies costs a few
 comparisons per member, and no link between components is lost.
+Keys with the same members count once.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from gridcast.llm.text import Memo, documents, map_texts, saved, small
 
 SKETCH = tuple(f"s{i}" for i in range(8))  # 512 parity bits
 WIDE_FROM = 500  # larger sets fill those up, and get 8192 more
+FREQUENT_KEYS = 10_000  # at most so many block keys are broadcast
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -93,47 +95,58 @@ def block_keys(shingles: np.ndarray, percent: int, limits: np.ndarray) -> np.nda
     return np.concatenate(keys).view(np.int64)
 
 
-def sketch(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, set size ``n``, ``set_id`` (null for an empty set) and the parity sketch of every document."""
+def sketch(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id``, set size ``n``, ``set_id`` (null for an empty set), parity sketch and block ``keys`` of every document.
+
+    Of the copies within a task only the first has ``keys``, as they would all be the same.
+    """
     def setup():
-        shingles = shingler(size)
+        shingles, limits, seen = shingler(size), bands(percent, 1 << 34), set()
 
         def one(text: str | None) -> tuple:
             found = shingles(text)
             if not len(found):
-                return 0, None, None, *[0] * len(SKETCH)
+                return 0, None, None, None, *[0] * len(SKETCH)
             odd = np.bincount((found & np.uint64(511)).astype(np.int64), minlength=512).astype(np.uint8) & 1
-            wide = None
+            wide = keys = None
             if len(found) > WIDE_FROM:
                 places = (found >> np.uint64(20) & np.uint64(8191)).astype(np.int64)
                 wide = np.packbits(np.bincount(places, minlength=8192).astype(np.uint8) & 1).view(np.int64)
-            return (len(found), xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63), wide,
-                    *np.packbits(odd).view(np.int64).tolist())
+            name = xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
+            if name not in seen:
+                if len(seen) >= 1_000_000:
+                    seen.clear()
+                seen.add(name)
+                keys = block_keys(found, percent, limits)
+            return len(found), name, wide, keys, *np.packbits(odd).view(np.int64).tolist()
 
         return lambda texts: list(zip(*map(one, texts), strict=True))
 
-    return map_texts(docs, ["doc_id"], "n bigint, set_id bigint, wide array<bigint>, " + ", ".join(f"{s} bigint" for s in SKETCH), setup)
+    return map_texts(docs, ["doc_id"], "n bigint, set_id bigint, wide array<bigint>, keys array<bigint>, "
+                     + ", ".join(f"{s} bigint" for s in SKETCH), setup)
 
 
-def block_index(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(key, set_id) of every distinct set; copies within a task are indexed once."""
-    def setup():
-        shingles, limits, seen = shingler(size), bands(percent, 1 << 34), set()
-
-        def one(text: str | None) -> tuple:
-            found = shingles(text)
-            name = xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
-            if not len(found) or name in seen:
-                return None, None
-            if len(seen) >= 1_000_000:
-                seen.clear()
-            seen.add(name)
-            return name, block_keys(found, percent, limits)
-
-        return lambda texts: list(zip(*map(one, texts), strict=True))
+def block_groups(rows: DataFrame) -> DataFrame:
+    """(key, set_id, n) of the sets that share block keys; ``n`` is the weight of the group.
 
-    keyed = map_texts(docs.select("text", F.lit(0).alias("_")), ["_"], "set_id bigint, keys array<bigint>", setup)
-    return keyed.select("set_id", F.explode("keys").alias("key"))
+    Long copies agree in hundreds of blocks. Keys with the same members stand for
+    the same pairs, so one of them stays and carries the weight of all.
+    """
+    index = rows.where("keys is not null").select("set_id", F.explode("keys").alias("key"))
+    # The most frequent keys are known to be shared and need no window, so none of them fills a task.
+    # The sample only tells them apart: a frequent key that it misses takes the window like all others.
+    frequent = F.broadcast(saved(index.where("pmod(set_id, 64) = 0").groupBy("key").agg(
+        F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count(F.lit(1)).alias("n"))
+        .where("low <> high and n >= 100").orderBy(F.desc("n"), "key").limit(FREQUENT_KEYS).select("key"), "near_copies"))
+    span = Window.partitionBy("key")
+    others = index.join(frequent, "key", "left_anti").withColumns(
+        {"low": F.min("set_id").over(span), "high": F.max("set_id").over(span)}).where("low <> high")
+    shared = saved(others.select("key", "set_id").unionByName(
+        index.join(frequent, "key", "left_semi").select("key", "set_id")).distinct(), "near_copies")
+    groups = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("set_id").alias("low"),
+                                       F.max("set_id").alias("high"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
+    one = groups.groupBy("n", "low", "high", "members").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("keys"))
+    return saved(shared.join(one.select("key", (F.col("n") * F.col("keys")).alias("n")), "key"), "near_copies")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -175,6 +188,18 @@ def components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
             return label
 
 
+def _differing(a: str | Column, b: str | Column) -> Column:
+    """Number of differing bits of two wide sketches; null if one is lacking."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+
+
+def _folded(wide: str, parts: int = 4) -> Column:
+    """The parity sketch with a ``parts``-th of the bits: its parts laid over one another."""
+    size = 8192 // 64 // parts
+    return F.when(F.col(wide).isNotNull(), F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: reduce(
+        Column.bitwiseXOR, [F.get(wide, i + size * k) for k in range(parts)])))
+
+
 def _may_reach(a: str, b: str, percent: int) -> Column:
     """Whether sizes and parity sketches allow the similarity."""
     distance = reduce(add, [F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH])
@@ -188,9 +213,7 @@ def _filtered(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     wide = sketches.where("wide is not null")
     left = wide.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("wide").alias("wide_a"))
     right = wide.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("wide").alias("wide_b"))
-    distance = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                           F.lit(0), lambda s, x: s + x)
-    allowed = distance * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    allowed = _differing("wide_a", "wide_b") * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
     return pairs.join(left, "a", "left").join(right, "b", "left").where(
         F.coalesce(allowed, F.lit(True))).select("a", "b")
 
@@ -206,7 +229,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_pivots(shared: DataFrame) -> DataFrame:
-    """``shared`` (key, set_id, n members) with the pivot of every key: its most central member.
+    """``shared`` (key, set_id, weight n) with the pivot of every key: its most central member.
 
     Copies edited in different places have less in common with each other
     than with the text they come from, and that one shares the most blocks with the most sets.
@@ -224,12 +247,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     ``size``-word shingles; the component is named by its smallest doc_id.
     Texts without words, and null texts, link with nothing and name themselves.
     """
-    rows = saved(sketch(docs, size), "near_copies")
-    span = Window.partitionBy("key")
-    index = block_index(docs, size, percent).withColumns(
-        {"first": F.min("set_id").over(span), "last": F.max("set_id").over(span), "n": F.count(F.lit(1)).over(span)})
-    shared = saved(index.where("first <> last").select("key", "set_id", "n"), "near_copies")
-    shared = saved(_with_pivots(shared), "near_copies")
+    rows = saved(sketch(docs, size, percent), "near_copies")
+    shared = saved(_with_pivots(block_groups(rows)), "near_copies")
     known_sets = shared.select("set_id").distinct()
     sketches = saved(rows.join(known_sets, "set_id").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("wide").alias("wide"),
@@ -249,9 +268,13 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     members = shared.select("key", "set_id").join(label, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     several = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    mixed = saved(members.join(several.select("key"), "key").join(sketches.drop("doc_id", "wide"), "set_id"), "near_copies")
+    # Many long texts share passages and so some keys; the folded sketch tells them apart within the join.
+    mixed = saved(members.join(several.select("key"), "key").join(
+        sketches.withColumn("folded", _folded("wide")).drop("doc_id", "wide"), "set_id"), "near_copies")
+    allowed = _differing(F.col("x.folded"), F.col("y.folded")) * (100 + percent) <= (
+        F.col("x.n") + F.col("y.n")) * (100 - percent)
     rest = mixed.alias("x").join(mixed.alias("y"), (F.col("x.key") == F.col("y.key")) & (
-        F.col("x.component") < F.col("y.component")) & _may_reach("x", "y", percent))
+        F.col("x.component") < F.col("y.component")) & _may_reach("x", "y", percent) & F.coalesce(allowed, F.lit(True)))
     rest = saved(rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(), "near_copies")
     rest = saved(_filtered(rest, sketches, percent), "near_copies")
     if rest.limit(1).count():

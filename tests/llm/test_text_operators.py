@@ -218,6 +218,15 @@ def test_similar_sets_share_a_block_and_others_seldom_do(percent):
                 near_copies.block_keys(other, percent, limits))
 
 
+def test_frequent_and_equal_block_groups(spark):
+    # Made-up index: all sets share keys 1 and 2, every two sets a key of their own, and each has one for itself.
+    rows = spark.range(12_800).selectExpr("xxhash64(id) AS set_id", "array(1, 2, 10 + id div 2, -id - 1) AS keys")
+    sizes = {r["key"]: (r["count"], r["n"]) for r in near_copies.block_groups(rows).groupBy("key").agg(
+        F.count("*").alias("count"), F.max("n").alias("n")).collect()}
+    assert sizes.pop(1) == (12_800, 25_600)
+    assert sizes == {10 + i: (2, 2) for i in range(6_400)}
+
+
 def test_shards_are_even_and_gapless(docs, empty):
     rows = sharding.balanced_shards(docs, 4).collect()
     by = {s: sorted(r["slot"] for r in rows if r["shard"] == s) for s in range(4)}
