@@ -7,7 +7,8 @@ laid: at each from which enough of them follow within the item's length, and
 where the item would begin if its words stood in their own order.
 Each window gets a SimHash of its shingles. Fingerprints are cut into one block
 more than the allowed number of differing bits, so any two within that radius
-agree in a block and meet in an equality join; their weighted shingle
+agree in a block and meet in an equality join. A window meets only the item it
+was laid for, so pairs grow with the shared passages; their weighted shingle
 similarity is then computed exactly. Everything is a DataFrame expression.
 """
 
@@ -73,11 +74,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80, radius:
     give one result. Null ids are kept apart by the hash of the text.
     """
     items = saved(benchmark.select("item_id", shingles(F.col("text")).alias("hashes")).where(F.size("hashes") > 0)
+                  .withColumn("item", F.xxhash64("item_id", "hashes")).dropDuplicates(["item"])
                   .withColumn("fingerprint", simhash(F.col("hashes"))), "benchmark_leaks")
-    known = items.select("item_id", F.size("hashes").alias("m"), F.posexplode("hashes").alias("at", "hash"))
+    known = items.select("item", F.size("hashes").alias("m"), F.posexplode("hashes").alias("at", "hash"))
     text = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     places = text.select("doc_id", "text_hash", F.posexplode(shingles(F.col("text"))).alias("place", "hash"))
-    shared = places.join(small(known), "hash").groupBy("doc_id", "text_hash", "item_id", "m").agg(
+    shared = places.join(small(known), "hash").groupBy("doc_id", "text_hash", "item", "m").agg(
         F.sort_array(F.collect_set("place")).alias("places"), F.collect_set(F.col("place") - F.col("at")).alias("starts"))
     # A window that reaches the similarity can begin at its first shared shingle and loses none.
     last = F.ceil(percent * F.col("m") / 100).cast("int") - 1
@@ -85,21 +87,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80, radius:
     starts = shared.withColumn("dense", dense).where(F.size("dense") > 0).withColumn(
         "starts", F.array_union("starts", "dense"))
     wanted = saved(starts.groupBy("doc_id", "text_hash").agg(
-        F.collect_set(F.struct("m", "starts")).alias("laid")), "benchmark_leaks")
+        F.collect_set(F.struct("item", "m", "starts")).alias("laid")), "benchmark_leaks")
 
-    again = text.alias("t").join(small(wanted, 200_000).alias("w"), F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")) & (
-        F.col("t.text_hash") == F.col("w.text_hash")))
+    def same(a: str, b: str) -> Column:
+        return F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (F.col(f"{a}.text_hash") == F.col(f"{b}.text_hash"))
+
+    # Most texts go by their narrow keys, before the places join the few that stay.
+    hit = text.alias("t").join(small(wanted.select("doc_id", "text_hash")).alias("k"), same("t", "k"), "left_semi")
+    again = hit.alias("t").join(wanted.alias("w"), same("t", "w"))
     found = again.select("t.doc_id", "t.text_hash", shingles(F.col("text")).alias("all"), F.explode("laid").alias("laid"))
     begin = F.greatest(F.lit(0), F.least(F.col("start"), F.size("all") - F.col("m")))
-    windows = (found.select("doc_id", "text_hash", "all", "laid.m", F.explode("laid.starts").alias("start"))
-               .select("doc_id", "text_hash", "m", begin.alias("word"), F.slice("all", begin + 1, F.col("m")).alias("window"))
-               .dropDuplicates(["doc_id", "text_hash", "m", "word"]))
+    windows = (found.select("doc_id", "text_hash", "all", "laid.item", "laid.m", F.explode("laid.starts").alias("start"))
+               .select("doc_id", "text_hash", "item", begin.alias("word"), F.slice("all", begin + 1, F.col("m")).alias("window"))
+               .dropDuplicates(["doc_id", "text_hash", "item", "word"]))
     windows = saved(windows.withColumn("print", simhash(F.col("window"))), "benchmark_leaks")
 
     left = windows.select("*", F.inline(blocks(F.col("print"), radius)))
-    right = items.select("item_id", F.size("hashes").alias("m"), "hashes", "fingerprint",
+    right = items.select("item_id", "item", "hashes", "fingerprint",
                          F.inline(blocks(F.col("fingerprint"), radius)))
-    near = left.join(right, ["m", "block", "part"]).where(
+    near = left.join(right, ["item", "block", "part"]).where(
         F.bit_count(F.col("print").bitwiseXOR(F.col("fingerprint"))) <= radius)
     # A pair meets in every block it agrees in; the first one stands for all.
     agreed = F.filter(F.zip_with(blocks(F.col("print"), radius), blocks(F.col("fingerprint"), radius),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -155,6 +156,36 @@ def test_benchmark_items_in_another_order_are_found(spark):
         (1, 7, 100, 52 / 60)]
 
 
+def test_benchmark_leaks_against_all_windows(spark):
+    random = np.random.default_rng(8)
+    # Made-up items, two of them with a common half, and texts that hold them whole, edited or in part.
+    items = {i: list(random.choice(WORDS, 20 + 6 * i)) for i in range(6)}
+    items[6] = items[5][:25] + items[4][:25]
+    rows = []
+    for i in range(60):
+        part = list(items[i % 7])
+        for _ in range(i // 7 % 3):
+            part[random.integers(len(part))] = "new"
+        rows.append((i, " ".join([*random.choice(WORDS, i), *part[i % 3:], *random.choice(WORDS, 30)])))
+
+    def shingles(words):
+        return [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
+
+    best = {}
+    for i, text in rows:
+        every = shingles(text.split())
+        for item, words in items.items():
+            wanted = Counter(shingles(words))
+            size = wanted.total()
+            windows = [Counter(every[k:k + size]) for k in range(max(1, len(every) - size + 1))]
+            best[i, item] = max((w & wanted).total() / (w | wanted).total() for w in windows)
+    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in benchmark_leaks.find_leaks(
+        spark.createDataFrame(rows, "doc_id int, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()] * 2, "item_id int, text string")).collect()}
+    assert found == pytest.approx({pair: value for pair, value in best.items() if value >= 0.8})
+    assert len(found) > 20
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = [None, "", "nothing", "http://A.Example.ORG/es/x?y", "https://example.org/en/1#t", "http://x.com/de/",
             "http://org", "http://x.com/fr/a?b=c", "http://notexample.org/es/"] * 5
