@@ -10,7 +10,7 @@ of each passage only the first copy stays. The work is dealt out by content:
 2. Equal pieces are reduced to the first of them; all windows of the others
    repeat. Pieces whose key occurs nowhere else hold no repeated window.
 3. What is left, different pieces with one key, is dealt into shards by key.
-   Each shard's suffixes are sorted on disk (:mod:`gridcast.llm.suffix_sorting`);
+   Each shard's suffixes are sorted (:mod:`gridcast.llm.suffix_sorting`);
    neighbours that share ``length`` bytes start with the same window.
 """
 
@@ -21,12 +21,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from gridcast.llm.suffix_sorting import DiskQueue, on_disk, suffixes_downwards
+from gridcast.llm.suffix_sorting import sorted_suffixes
 from gridcast.llm.text import documents, saved, small
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -36,6 +36,7 @@ FIRST = -(1 << 63)  # where documents without an id stand
 # Bytes that no UTF-8 text holds: one ends a piece, one stands for the zero byte, as zero ends the shard.
 PIECE_END, ZERO = b"\xff", b"\xc0"
 PLACE = ["doc", "version", "start"]
+LISTS = 400_000  # most documents whose lists of pieces are broadcast
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -121,42 +122,32 @@ def common_strings(docs: DataFrame, length: int, sample: int = 2000, share: floa
     return marks
 
 
-def _repeats_in_shard(rows: list[tuple], length: int) -> Iterator[tuple[int, int, int]]:
-    """(piece, first, end) of the runs of windows that start earlier in another place of the shard.
-
-    ``rows`` holds the place and the bytes of every piece, in the order of their places.
-    """
-    starts = np.cumsum([0] + [len(text) + 1 for _, text in rows])
-    text = on_disk(part for _, piece in [*rows, (None, None)] for part in (
-        (piece.replace(b"\0", ZERO), PIECE_END) if piece is not None else (b"\0",)))
-    repeated, first = DiskQueue(), None
-
-    def place(at: int) -> tuple:
-        piece = int(np.searchsorted(starts, at, "right")) - 1
-        (doc, version, start), _ = rows[piece]
-        return (doc, version, start + at - int(starts[piece])), piece, at - int(starts[piece])
-
-    before = None
-    for at, shared in suffixes_downwards(text, length):
-        if shared >= length:
-            first = first or place(before)
-            here = place(at)
-            later, first = max(first, here), min(first, here)
-            if later[2] + length <= len(rows[later[1]][1]):
-                repeated.push(later[1:])
-        else:
-            first = None
-        before = at
-    open_run = None
-    for piece, at in repeated:
-        if open_run and open_run[0] == piece and open_run[2] == at:
-            open_run[2] = at + 1
-        else:
-            if open_run:
-                yield tuple(open_run)
-            open_run = [piece, at, at + 1]
-    if open_run:
-        yield tuple(open_run)
+def _repeats_in_shard(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece, start and end of the runs of windows that start earlier in the shard, whose pieces come in order of their places."""
+    text = b"".join(part for piece in texts for part in (piece.replace(b"\0", ZERO), PIECE_END)) + b"\0"
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    starts = np.cumsum(sizes) - sizes
+    repeated, first = np.ones(len(text), bool), None
+    for places, shared in sorted_suffixes(text, length):
+        # Equal windows are neighbours; the first group of an array may go on from the one before.
+        cuts = np.flatnonzero(shared < length)
+        if not len(cuts) or cuts[0]:
+            rest = places[:cuts[0] if len(cuts) else None].min()
+            repeated[max(first, rest)] = True
+            first = min(first, rest)
+            repeated[first] = False
+        if len(cuts):
+            firsts = np.minimum.reduceat(places, cuts)
+            repeated[firsts] = False
+            first = firsts[-1]
+    # Strings that reach beyond their piece are no windows, nor is the end of the text.
+    repeated[-1] = False
+    for end in (starts + sizes).tolist():
+        repeated[end - length:end] = False
+    edges = np.flatnonzero(np.diff(repeated.astype(np.int8), prepend=0, append=0))
+    first, end = edges[::2], edges[1::2]
+    piece = np.searchsorted(starts, first, "right") - 1
+    return piece, first - starts[piece], end - starts[piece]
 
 
 def _compare(shards: DataFrame, length: int) -> DataFrame:
@@ -165,11 +156,14 @@ def _compare(shards: DataFrame, length: int) -> DataFrame:
     arrow = to_arrow_schema(T.StructType.fromDDL(fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [((d, v, s), t) for batch in batches for d, v, s, t in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
-        if rows:
-            found = [(*rows[piece][0][:2], rows[piece][0][2] + a, b - a) for piece, a, b in _repeats_in_shard(rows, length)]
-            columns = zip(*found, strict=True) if found else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
+        held = list(batches)
+        if sum(batch.num_rows for batch in held):
+            rows = pa.Table.from_batches(held).sort_by([(c, "ascending") for c in PLACE])
+            piece, start, end = _repeats_in_shard(rows["text"].to_pylist(), length)
+            found = rows.select(PLACE).take(pa.array(piece))
+            columns = [found["doc"], found["version"], pa.array(found["start"].to_numpy() + start), pa.array(end - start)]
+            table = pa.table([c.cast(f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
+            yield from table.combine_chunks().to_batches()
 
     return shards.select(*PLACE, "text").mapInArrow(run, fields)
 
@@ -178,24 +172,20 @@ def repeated_windows(docs: DataFrame, length: int, shard_bytes: int) -> DataFram
     """(doc, version, start, count): stretches of ``count`` windows that all start earlier elsewhere."""
     marks = common_strings(docs, length)
     long = docs.where(F.octet_length("text") >= length)
-    every = saved(_flat(long, ["doc", "version"], "start bigint, count int, key bigint, content bigint, inside boolean",
-                        lambda text: pieces(text, length, marks) if len(text) >= length else None), "repeated_bytes")
-    keys = every.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high"),
-                                    F.max("inside").alias("inside"), F.count(F.lit(1)).alias("n"))
-    keys = saved(keys.where("n > 1 or inside").select("key", (F.col("inside") | (F.col("low") != F.col("high"))).alias("differ")),
-                 "repeated_bytes")
-    shared = saved(every.drop("inside").join(small(keys), "key"), "repeated_bytes")
-    firsts = saved(shared.groupBy("key", "content").agg(
-        F.min(F.struct(*PLACE)).alias("first"), F.first("count").alias("count"), F.first("differ").alias("differ")),
-        "repeated_bytes").select("key", "content", "first.*", "count", "differ")
-    later = shared.join(firsts.select("key", "content", *[F.col(c).alias(f"_{c}") for c in PLACE]), ["key", "content"]).where(
-        "doc <> _doc or version <> _version or start <> _start").select(*PLACE, "count")
-
-    unsure = saved(firsts.where("differ").groupBy("doc", "version").agg(
-        F.collect_list(F.struct("start", "count", "key")).alias("pieces"), F.sum(F.col("count") + length).alias("bytes")),
+    every = _flat(long, ["doc", "version"], "start bigint, count int, key bigint, content bigint, inside boolean",
+                  lambda text: pieces(text, length, marks) if len(text) >= length else None)
+    # Both windows use one shuffle by key and one sort. A document rarely has a key twice, so no key outweighs a task.
+    alike = Window.partitionBy("key")
+    found = every.withColumn("later", F.rank().over(Window.partitionBy("key", "content").orderBy(*PLACE)) > 1).withColumn(
+        "differ", F.max("inside").over(alike) | (F.min("content").over(alike) != F.max("content").over(alike)))
+    shared = saved(found.where("later or differ").select(*PLACE, "count", "key", "later"), "repeated_bytes")
+    later = shared.where("later").select(*PLACE, "count")
+
+    unsure = saved(shared.where("not later").groupBy("doc", "version").agg(
+        F.collect_set(F.struct("start", "count", "key")).alias("pieces"), F.sum(F.col("count") + length).alias("bytes")),
         "repeated_bytes")
     shards = 1 + (unsure.agg(F.sum("bytes")).first()[0] or 0) // shard_bytes
-    cut = docs.join(small(unsure.select("doc", "version", "pieces")), ["doc", "version"]).dropDuplicates(["doc", "version"]).select(
+    cut = docs.join(small(unsure.select("doc", "version", "pieces"), LISTS), ["doc", "version"]).dropDuplicates(["doc", "version"]).select(
         "doc", "version", "text", F.explode("pieces").alias("piece")).select(
         "doc", "version", "piece.start", "piece.key",
         F.expr(f"substring(text, cast(piece.start as int) + 1, piece.count + {length - 1})").alias("text"))
@@ -239,7 +229,7 @@ def without_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 1 <<
             yield pa.RecordBatch.from_arrays([batch.column(0), *(
                 pa.array(c, f.type) for c, f in zip(zip(*made, strict=True), list(arrow)[1:], strict=True))], schema=arrow)
 
-    return named.join(small(spans), ["doc", "version"], "left").select(
+    return named.join(small(spans, LISTS), ["doc", "version"], "left").select(
         F.col("doc_id").cast("bigint"), "text", "spans").mapInArrow(run, schema)
 
 

@@ -1,262 +1,181 @@
-"""Suffix sorting of byte strings larger than memory, by induction through queues on disk.
+"""Suffix sorting of byte strings by induction, in bulk, through queues that may wait on disk.
 
 Suffixes that start a rising stretch of the text, right after a falling one,
-split it into substrings. These are sorted and numbered, the sequence of their
-numbers is sorted the same way (a text at most half as long), and the order of
-all other suffixes follows: in order of the suffixes behind them, each enters
-a queue ordered by its first symbol. Falling suffixes follow upwards from the
-sorted ones, rising suffixes downwards from the falling ones.
-
-A suffix enters the queue together with the number of symbols it shares with
-the one before it: one more than the fewest shared by any two neighbours
-visited since. Counts stop at a given cap, so a few numbers hold all minima.
-
-Queues keep a bounded number of entries in memory and the others in sorted
-runs in unnamed temporary files of the task, which vanish with it.
+split it into substrings. These are sorted and numbered, and the sequence of
+their numbers (a text at most half as long) is sorted by ever longer stretches,
+each made of two that are sorted already. The order of all other suffixes
+follows: in order of the suffixes behind them, each enters the queue of its
+first symbol. Falling suffixes follow upwards from the sorted ones, rising
+suffixes downwards from the falling ones. A queue is taken as a whole, so the
+work is a few array operations per symbol and repeat of a symbol.
+
+Queues keep a bounded number of entries in memory and the others in an unnamed
+temporary file of the task, which vanishes with it.
 """
 
 from __future__ import annotations
 
-import mmap
-import pickle
 import tempfile
-from array import array
-from bisect import bisect_right
-from collections.abc import Iterator, Sequence
-from heapq import heappop, heappush
-from itertools import chain, islice
-
-IN_MEMORY = 200_000
-CHUNK = 4096
-
-
-class DiskQueue:
-    """A priority queue of tuples; entries beyond ``limit`` wait in sorted runs on disk."""
-
-    def __init__(self, limit: int = IN_MEMORY):
-        self.limit, self.heap, self.runs, self.files = limit, [], [], 0
-
-    def push(self, item: tuple) -> None:
-        heappush(self.heap, item)
-        if len(self.heap) > self.limit:
-            self.heap.sort()
-            file = tempfile.TemporaryFile()
-            for at in range(0, len(self.heap), CHUNK):
-                pickle.dump(self.heap[at:at + CHUNK], file, pickle.HIGHEST_PROTOCOL)
-            file.seek(0)
-            self.heap, self.files = [], self.files + 1
-            self._advance(self._read(file), self.files)
-
-    @staticmethod
-    def _read(file) -> Iterator[tuple]:
-        with file:
-            while True:
-                try:
-                    yield from pickle.load(file)
-                except EOFError:
-                    return
-
-    def _advance(self, run: Iterator[tuple], number: int) -> None:
-        head = next(run, None)
-        if head is not None:
-            heappush(self.runs, (head, number, run))
-
-    def first(self) -> tuple | None:
-        """The smallest entry, which stays."""
-        if self.runs and (not self.heap or self.runs[0][0] < self.heap[0]):
-            return self.runs[0][0]
-        return self.heap[0] if self.heap else None
-
-    def pop(self) -> tuple:
-        if self.runs and (not self.heap or self.runs[0][0] < self.heap[0]):
-            head, number, run = heappop(self.runs)
-            self._advance(run, number)
-            return head
-        return heappop(self.heap)
-
-    def __iter__(self) -> Iterator[tuple]:
-        while self.first() is not None:
-            yield self.pop()
-
-
-class DiskNumbers:
-    """Whole numbers written in order, read forwards, backwards or by place; mostly on disk."""
-
-    def __init__(self):
-        self.file, self.tail, self.size = tempfile.TemporaryFile(), array("q"), 0
-
-    def append(self, number: int) -> None:
-        self.tail.append(number)
-        self.size += 1
-        if len(self.tail) == CHUNK:
-            self.tail.tofile(self.file)
-            self.tail = array("q")
-
-    def _chunk(self, number: int) -> array:
-        if (number + 1) * CHUNK > self.size:
-            return self.tail
-        self.file.seek(number * CHUNK * 8)
-        found = array("q")
-        found.frombytes(self.file.read(CHUNK * 8))
-        return found
+from collections import defaultdict
+from collections.abc import Iterator
 
-    def __iter__(self) -> Iterator[int]:
-        for number in range(-(-self.size // CHUNK)):
-            yield from self._chunk(number)
+import numpy as np
 
-    def __reversed__(self) -> Iterator[int]:
-        for number in reversed(range(-(-self.size // CHUNK))):
-            yield from reversed(self._chunk(number))
+IN_MEMORY = 4_000_000
+SYMBOLS = 256
 
 
-def on_disk(parts: Iterator[bytes]) -> mmap.mmap:
-    """The parts, one after the other, in an unnamed file mapped into memory."""
-    with tempfile.TemporaryFile() as file:
-        for part in parts:
-            file.write(part)
-        file.flush()
-        return mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+class SymbolQueues:
+    """One queue of places per symbol; beyond ``limit`` places in all, those held so far wait on disk."""
 
-
-def _numbers_on_disk(numbers: Iterator[int]) -> memoryview:
-    def parts():
-        while chunk := array("q", islice(numbers, CHUNK)):
-            yield chunk.tobytes()
-
-    return memoryview(on_disk(parts())).cast("q")
-
-
-class _Shared:
-    """Fewest symbols shared by neighbours since a given step."""
-
-    def __init__(self, cap: int):
-        self.cap, self.steps, self.counts = cap, [], []
-
-    def add(self, step: int, count: int) -> None:
-        while self.counts and self.counts[-1] >= count:
-            self.steps.pop()
-            self.counts.pop()
-        self.steps.append(step)
-        self.counts.append(count)
-
-    def since(self, step: int) -> int:
-        return min(self.cap, 1 + self.counts[bisect_right(self.steps, step)])
-
-
-def _common(text: Sequence[int], a: int, b: int, cap: int) -> int:
-    """Symbols shared by the suffixes at ``a`` and ``b``, up to ``cap``."""
-    left, right = text[a:a + cap], text[b:b + cap]
-    size = min(len(left), len(right))
-    differ = int.from_bytes(left[:size], "big") ^ int.from_bytes(right[:size], "big")
-    return size - (differ.bit_length() + 7) // 8
-
-
-def _starts(text: Sequence[int]) -> Iterator[int]:
-    """Starts of rising stretches that follow falling ones, from the end; the last symbol is one."""
-    rising, after = True, text[len(text) - 1]
-    for at in range(len(text) - 2, -1, -1):
-        symbol = text[at]
-        if symbol > after and rising:
-            yield at + 1
-        if symbol != after:
-            rising = symbol < after
-        after = symbol
+    def __init__(self, limit: int = IN_MEMORY):
+        self.limit, self.held, self.waiting, self.size, self.file = limit, defaultdict(list), defaultdict(list), 0, None
+
+    def push(self, symbols: np.ndarray, places: np.ndarray) -> None:
+        """Add each place to the queue of its symbol, in the given order."""
+        if not len(places):
+            return
+        order = np.argsort(symbols, kind="stable")
+        symbols, places = symbols[order], places[order]
+        cuts = [0, *(np.flatnonzero(symbols[1:] != symbols[:-1]) + 1).tolist(), len(places)]
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            self.held[int(symbols[start])].append(places[start:end])
+        self.size += len(places)
+        if self.size > self.limit:
+            self._to_disk()
+
+    def _to_disk(self) -> None:
+        self.file = self.file or tempfile.TemporaryFile()
+        self.file.seek(0, 2)
+        for symbol, parts in self.held.items():
+            places = np.concatenate(parts)
+            self.waiting[symbol].append((self.file.tell(), len(places)))
+            self.file.write(places.tobytes())
+        self.held, self.size = defaultdict(list), 0
+
+    def pop(self, symbol: int) -> np.ndarray:
+        """The whole queue of ``symbol``, which is empty afterwards."""
+        parts = []
+        for at, count in self.waiting.pop(symbol, []):
+            self.file.seek(at)
+            parts.append(np.frombuffer(self.file.read(8 * count), np.int64))
+        held = self.held.pop(symbol, [])
+        self.size -= sum(map(len, held))
+        return np.concatenate([*parts, *held]) if parts or held else np.zeros(0, np.int64)
+
+
+def _starts(text: np.ndarray) -> np.ndarray:
+    """Starts of rising stretches that follow falling ones; the last symbol is one."""
+    change = np.flatnonzero(text[1:] != text[:-1])
+    rising = np.append(np.repeat(text[change] < text[change + 1], np.diff(change, prepend=-1)), True)
+    return np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
+
+
+def _refine(rank: np.ndarray, tied: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Set members of ``tied`` with one rank apart by ``key`` (below 2**32); returns those that still share a rank.
+
+    A rank is the number of smaller members.
+    """
+    both = rank[tied].astype(np.uint64) << np.uint64(32) | key.astype(np.uint64)
+    order = np.argsort(both)
+    tied, both = tied[order], both[order]
+    old, place = both >> np.uint64(32), np.arange(len(tied))
+    new = np.append(True, both[1:] != both[:-1])
+    group = np.maximum.accumulate(np.where(np.append(True, old[1:] != old[:-1]), place, 0))
+    rank[tied] = old.astype(np.int64) + np.maximum.accumulate(np.where(new, place, 0)) - group
+    return tied[~(new & np.append(new[1:], True))]
 
 
-def _sorted_starts(text: Sequence[int], limit: int) -> Iterator[int]:
+def _sorted_starts(text: np.ndarray) -> np.ndarray:
     """The starts of :func:`_starts` in the order of their suffixes."""
-    queue, places, end = DiskQueue(limit), DiskNumbers(), len(text) - 1
-    for start in _starts(text):
-        # A piece that goes on beyond the end of another falls there, so the ended one is larger.
-        piece = text[start:end + 1]
-        queue.push((piece + b"\xff" if isinstance(piece, bytes) else (*piece, len(text)), start))
-        places.append(start)
-        end = start
-    numbered, name, last, unique = DiskQueue(limit), 0, None, True
-    order = DiskNumbers()
-    for piece, start in queue:
-        if piece == last:
-            unique = False
-        else:
-            name, last = name + 1, piece
-        numbered.push((start, name))
-        order.append(start)
-    if unique:
-        yield from order
-        return
-    shorter = _numbers_on_disk(chain((n for _, n in numbered), [0]))
-    forward = _numbers_on_disk(reversed(places))
-    ranked = DiskNumbers()
-    for at, _ in suffixes_downwards(shorter, 0, limit):
-        ranked.append(at)
-    for at in reversed(ranked):
-        yield forward[at]
-
-
-def suffixes_downwards(text: Sequence[int], cap: int, limit: int = IN_MEMORY) -> Iterator[tuple[int, int]]:
-    """(start, symbols shared with the suffix before it) of all suffixes but the last, largest suffix first.
-
-    ``text`` ends in a symbol that is smaller than all others. Shared symbols are
-    counted up to ``cap``; with 0 they are not counted, and only then may the
-    symbols be numbers, from 0 to the text's length, instead of bytes.
+    starts = _starts(text)
+    size = np.diff(starts, append=starts[-1]) + 1
+    rank, tied, done = np.zeros(len(starts), np.int64), np.arange(len(starts)), 0
+    again = []
+    while len(tied):
+        key = np.zeros(len(tied), np.int64)
+        for i in range(done, done + 4):
+            # A substring that goes on beyond the end of another falls there, so the ended one is larger.
+            inside = i < size[tied]
+            key = key << 8 | np.where(inside, text[np.where(inside, starts[tied] + i, 0)], 255)
+        done += 4
+        tied = _refine(rank, tied, key)
+        ended = size[tied] < done
+        again.append(tied[ended])
+        tied = tied[~ended]
+    tied, span = np.concatenate(again), 1
+    while len(tied):
+        tied, span = _refine(rank, tied, rank[tied + span]), 2 * span
+    order = np.empty_like(starts)
+    order[rank] = starts
+    return order
+
+
+def _downwards(text: np.ndarray, limit: int) -> Iterator[np.ndarray]:
+    """All suffixes but the last, largest first, in one or more arrays per first symbol."""
+    starts = _sorted_starts(text)
+    bounds = np.searchsorted(text[starts], np.arange(SYMBOLS + 1))
+    queue, falling = SymbolQueues(limit), SymbolQueues(limit)
+    for symbol in range(SYMBOLS):
+        found = queue.pop(symbol)
+        while len(found):
+            falling.push(text[found], found)
+            before = found[found > 0] - 1
+            ahead = text[before]
+            queue.push(ahead[ahead > symbol], before[ahead > symbol])
+            found = before[ahead == symbol]
+        before = starts[bounds[symbol]:bounds[symbol + 1]] - 1
+        queue.push(text[before], before)
+
+    queue = SymbolQueues(limit)
+    for symbol in reversed(range(SYMBOLS)):
+        found = queue.pop(symbol)
+        while len(found):
+            yield found
+            before = found[found > 0] - 1
+            ahead = text[before]
+            queue.push(ahead[ahead < symbol], before[ahead < symbol])
+            found = before[ahead == symbol]
+        found = falling.pop(symbol)[::-1]
+        if len(found):
+            yield found
+            before = found[found > 0] - 1
+            before = before[text[before] < symbol]
+            queue.push(text[before], before)
+
+
+def _common(words: np.ndarray, a: np.ndarray, b: np.ndarray, cap: int) -> np.ndarray:
+    """Symbols shared by the suffixes at ``a`` and ``b``, up to ``cap``; ``words`` holds the 8 bytes from each place on."""
+    shared, same = np.zeros(len(a), np.int64), np.arange(len(a))
+    for done in range(0, cap, 8):
+        differ = words[a[same] + done] ^ words[b[same] + done]
+        shared[same] += np.bitwise_count(~differ & (differ - np.uint64(1))) // 8
+        same = same[differ == 0]
+        if not len(same):
+            break
+    return np.minimum(shared, cap)
+
+
+def sorted_suffixes(text: bytes, cap: int, limit: int = IN_MEMORY) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Arrays of starts, and of symbols shared with the suffix before, of all suffixes but the last, largest first.
+
+    ``text`` ends in a byte that is smaller than all others. Shared symbols are counted up to ``cap``.
     """
     if len(text) < 2:
         return
-    # Upwards: suffixes that fall from their first to their second symbol.
-    queue, falling, counts = DiskQueue(limit), DiskNumbers(), DiskNumbers()
-    shared, pushed = _Shared(cap), {}
-    starts = _sorted_starts(text, limit)
-    start, before, step, from_queue = next(starts, None), None, 0, False
-    while start is not None or queue.first() is not None:
-        head = queue.first()
-        taken = head is not None and (start is None or head[0] <= text[start])
-        if taken:
-            symbol, _, at, count = queue.pop()
-        else:
-            at, count = start, 0
-            start, symbol = next(starts, None), text[at]
-        step += 1
-        if cap:
-            if before is None or text[before] != symbol:
-                count = 0
-            elif not (taken and from_queue):
-                count = _common(text, before, at, cap)
-            shared.add(step, count)
-            before, from_queue = at, taken
-        if taken:
-            falling.append(at)
-            counts.append(count)
-        if at and text[at - 1] >= symbol:
-            ahead = text[at - 1]
-            queue.push((ahead, step, at - 1, shared.since(pushed[ahead]) if cap and ahead in pushed else 0))
-            if cap:
-                pushed[ahead] = step
-
-    # Downwards: all suffixes; the rising ones follow from those behind them.
-    queue, shared, pushed = DiskQueue(limit), _Shared(cap), {}
-    downwards, between = reversed(falling), reversed(counts)
-    fall, share = next(downwards, None), 0
-    before, step, from_queue = None, 0, False
-    while fall is not None or queue.first() is not None:
-        head = queue.first()
-        taken = head is not None and (fall is None or -head[0] >= text[fall])
-        if taken:
-            symbol, _, at, count = queue.pop()
-            symbol = -symbol
-        else:
-            at, count, symbol = fall, share, text[fall]
-            fall, share = next(downwards, None), next(between)
-        step += 1
-        if cap:
-            if before is None or text[before] != symbol:
-                count = 0
-            elif taken != from_queue:
-                count = _common(text, before, at, cap)
-            shared.add(step, count)
-            before, from_queue = at, taken
-        yield at, count
-        if at and (text[at - 1] < symbol or (taken and text[at - 1] == symbol)):
-            ahead = text[at - 1]
-            queue.push((-ahead, step, at - 1, shared.since(pushed[ahead]) if cap and ahead in pushed else 0))
-            if cap:
-                pushed[ahead] = step
+    padded = text + bytes(cap + 16)
+    words = np.ndarray(len(text) + cap + 8, "<u8", padded, strides=(1,))
+    last = None
+    for found in _downwards(np.frombuffer(text, np.uint8), limit):
+        before = np.append(found[0] if last is None else last, found[:-1])
+        shared = _common(words, before, found, cap)
+        if last is None:
+            shared[0] = 0
+        last = found[-1]
+        yield found, shared
+
+
+def suffixes_downwards(text: bytes, cap: int, limit: int = IN_MEMORY) -> Iterator[tuple[int, int]]:
+    """The pairs of :func:`sorted_suffixes` one by one."""
+    for found, shared in sorted_suffixes(text, cap, limit):
+        yield from zip(found.tolist(), shared.tolist(), strict=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -60,3 +61,12 @@ def test_repeated_rows_and_empty_tables(spark):
     assert sorted((r["doc_id"], r["n_removed"] == r["n_bytes"]) for r in without_repeats(df).collect()) == [
         (1, False), (1, False), (2, True)]
     assert without_repeats(df.limit(0)).count() == 0
+
+
+def test_sorting_takes_microseconds_a_byte():
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 9))) for _ in range(3000)]
+    text = " ".join(rng.choices(words, k=80_000)).encode() + b"\0"
+    began = time.process_time()
+    assert sum(1 for _ in suffixes_downwards(text, 100)) == len(text) - 1
+    assert time.process_time() - began < 8e-6 * len(text)
