@@ -192,3 +192,19 @@ def test_digest_sees_moved_nulls_and_repeats_but_not_order(spark):
 
     assert of((1, None), (2, 3)) == of((2, 3), (1, None))
     assert len({of((1, None)), of((None, 1)), of((1, None), (1, None)), of()}) == 4
+
+
+def test_prepared_trees_lead_each_row_to_its_leaf():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 4))
+    fitted = fit_trees(x, x[:, 0] * x[:, 1], np.ones(300), TreeSpec(trees=7, depth=6), seed=1)
+
+    def walk(row: np.ndarray) -> float:
+        total = fitted.base
+        for node in fitted.roots:
+            while fitted.feature[node] >= 0:
+                node = fitted.child[node] + (row[fitted.feature[node]] > fitted.cut[node])
+            total += fitted.value[node]
+        return total
+
+    assert np.allclose(fitted.ready().predict(x), [walk(row) for row in x])
