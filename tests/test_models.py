@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import shutil
+import uuid
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from gridcast.models import training as TR
 from gridcast.models.linear import moments_by, solve_lasso, solve_ridge
 from gridcast.models.stacking import StackedModel, StackSpec, fit_stack, out_of_fold
-from gridcast.models.trees import TreeSpec, fit_trees
+from gridcast.models.trees import TreeSpec, fit_trees, training_sample
 from gridcast.models.versions import digest
 from gridcast.operators import assign_folds
 from gridcast.schemas import RACE_FEATURES, RESULT_KEY
@@ -208,3 +209,18 @@ def test_prepared_trees_lead_each_row_to_its_leaf():
         return total
 
     assert np.allclose(fitted.ready().predict(x), [walk(row) for row in x])
+
+
+def test_training_sample_is_sorted_without_sampling_every_partition(spark):
+    rows = spark.range(0, 2000, 1, 8).selectExpr("cast(1999 - id as string) as k", "if(id % 7 = 0, null, id) as v")
+    context = spark.sparkContext
+
+    def jobs(run) -> int:
+        group = uuid.uuid4().hex
+        context.setJobGroup(group, "training sample")
+        run()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    made = []
+    assert jobs(lambda: made.append(training_sample(rows, ["v"], ["k"], 5000, 1))) == jobs(lambda: (rows.count(), rows.toArrow()))
+    assert made[0]["v"].to_pylist() == [r["v"] for r in rows.orderBy("k", "v").collect()]
