@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import shutil
+import tracemalloc
 import uuid
 
 import numpy as np
@@ -211,6 +212,16 @@ def test_prepared_trees_lead_each_row_to_its_leaf():
     assert np.allclose(fitted.ready().predict(x), [walk(row) for row in x])
 
 
+def test_deep_trees_hold_the_sums_of_one_input_at_a_time():
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(4000, 40)), rng.integers(1, 23, 4000).astype(float)
+    tracemalloc.start()
+    fit_trees(x, y, np.ones(4000), TreeSpec(trees=1, depth=12, step=0), seed=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * x.nbytes
+
+
 def test_training_sample_is_sorted_without_sampling_every_partition(spark):
     rows = spark.range(0, 2000, 1, 8).selectExpr("cast(1999 - id as string) as k", "if(id % 7 = 0, null, id) as v")
     context = spark.sparkContext
