@@ -222,6 +222,13 @@ def test_deep_trees_hold_the_sums_of_one_input_at_a_time():
     assert peak < 12 * x.nbytes
 
 
+def test_training_applies_the_new_model_to_each_row_once(spark, sf0001, monkeypatch):
+    applied, transform = [], StackedModel.transform
+    monkeypatch.setattr(StackedModel, "transform", lambda *args: applied.append(1) or transform(*args))
+    metrics = {r["Split"]: r for r in TR.train_sprint_model(spark, sf0001, TINY).collect()}
+    assert len(applied) == 1 and set(metrics) == {"train", "test"}
+
+
 def test_training_sample_is_sorted_without_sampling_every_partition(spark):
     rows = spark.range(0, 2000, 1, 8).selectExpr("cast(1999 - id as string) as k", "if(id % 7 = 0, null, id) as v")
     context = spark.sparkContext
