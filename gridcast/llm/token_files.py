@@ -57,7 +57,8 @@ def write_shard(ids: np.ndarray, doc_ids: list, ends: list[int]) -> bytes:
             before.append(before[-1] + int(np.bitwise_count(block).sum()))
             marks.append(add(block.tobytes()))
         planes.append({"ones": before, "marks": marks})
-        level = np.concatenate([level[~ones], level[ones]])
+        # Places are taken, as picking by a mask is slower on mixed bits.
+        level = np.concatenate([level.take(np.flatnonzero(~ones)), level.take(np.flatnonzero(ones))])
     head = zlib.compress(json.dumps({"tokens": len(ids), "documents": documents_end, "planes": planes}).encode())
     return b"".join([MAGIC, len(head).to_bytes(8, "little"), head, *parts])
 
