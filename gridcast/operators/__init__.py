@@ -1,5 +1,6 @@
 """DataFrame -> DataFrame building blocks used by the jobs."""
 
+from gridcast.operators.dealing import deal_by_key
 from gridcast.operators.dedup import drop_copies, latest_per_key
 from gridcast.operators.fill import fill_with_group_median
 from gridcast.operators.metrics import regression_metrics
@@ -9,6 +10,7 @@ from gridcast.operators.windows import expanding_past, rolling_mean
 
 __all__ = [
     "assign_folds",
+    "deal_by_key",
     "drop_copies",
     "expanding_past",
     "fill_with_group_median",

@@ -90,3 +90,12 @@ def test_race_table_has_no_nulls_after_fill(spark, sf001):
     assert t.columns[-30:] == RACE_FEATURES
     row = t.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in RACE_FEATURES]).first()
     assert all(v == 0 for v in row)
+
+
+def test_column_moments_skip_nulls_and_take_whole_numbers(spark):
+    from gridcast.operators.scale import column_moments
+
+    df = spark.createDataFrame([(1, 1.0, None), (3, None, None), (5, 4.0, None)], "a int, b double, c double")
+    found = column_moments(df, ["a", "b", "c"])
+    assert found["a"] == pytest.approx((3.0, (8 / 3) ** 0.5)) and found["b"] == pytest.approx((2.5, 1.5))
+    assert found["c"] == (None, None) and column_moments(df.where("a > 9"), ["a"]) == {"a": (None, None)}
