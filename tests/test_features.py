@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridcast.plans import drivers as D
 from gridcast.plans import teams as T
@@ -115,3 +116,15 @@ def test_groups_without_a_value_take_the_usual_median(spark):
     got = fill_with_group_median(df, ["Series"], ["seasons", "nothing"], fill_empty_groups=True)
     assert sorted(map(tuple, got.collect())) == [(1, 2.0, 0.0), (1, 2.0, 0.0), (2, 4.0, 0.0), (3, 6.0, 0.0)]
     assert fill_with_group_median(df, ["Series"], ["seasons"]).where("seasons is null").count() == 1
+
+
+def test_venue_records_meet_races_in_many_tasks(spark):
+    # Made-up rows: 40 drivers with one record each, few bytes in all.
+    ids = spark.range(40).select(F.col("id").alias("Series"), F.concat(F.lit("D"), "id").alias("DriverCode"), F.concat(
+        F.lit("Monaco "), F.col("id") % 2).alias("RaceName"))
+    sums = ids.select("*", F.lit(2).alias("n"), F.lit(6.0).alias("s"), F.lit(20.0).alias("ss"), F.lit(2.0).alias("lo"))
+    races = ids.dropDuplicates(["Series", "DriverCode"]).withColumn("__key", F.lit("Monaco"))
+    made = V._ladder_match(races, sums, "DriverCode")
+    found = made.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == 40 and found["task"].nunique() > 1
+    assert (found[["e_s", "l_s", "a_s"]] == 6).all(axis=None)
